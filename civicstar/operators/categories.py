@@ -87,3 +87,29 @@ def reconcile_categories(observed: DataFrame, seed: DataFrame) -> DataFrame:
     return joined.select(
         *[f"obs_{c}" for c in LABELS], *[f"seed_{c}" for c in schemas.SEED_COLUMNS],
         (F.col("_obs").isNotNull() & F.col("_seed").isNotNull()).alias("matched"))
+
+
+def with_standard_labels(rows: DataFrame, seed: DataFrame) -> DataFrame:
+    """Add ``std_type_name``, ``std_title`` and ``source`` to every row.
+
+    Mapped rows take the mapping's standard labels; unmapped rows keep their own
+    labels (source 'NEW', or NULL with a NULL subject). One broadcast join.
+    """
+    s = broadcast_if_small(seed.select(*[F.col(c).alias(f"_s_{c}") for c in schemas.SEED_COLUMNS]))
+    conds = [rows[c] == s[f"_s_{c}"] for c in LABELS]
+    joined = rows.join(s, reduce(lambda a, b: a & b, conds), "left")
+    matched = F.col("_s_subject_name").isNotNull()
+    return joined.select(
+        *rows.columns,
+        F.when(matched, F.col("_s_std_type_name")).otherwise(F.col("type_name"))
+        .alias("std_type_name"),
+        F.when(matched, F.col("_s_std_title")).otherwise(F.col("title")).alias("std_title"),
+        F.when(matched, F.col("_s_source"))
+        .when(F.col("subject_name").isNotNull(), F.lit("NEW")).alias("source"))
+
+
+def distinct_labels_by_first_load(rows: DataFrame, seed: DataFrame) -> DataFrame:
+    """Unmapped label tuples with the first load date they appear in."""
+    first = rows.groupBy(*LABELS).agg(F.min("load_date").alias("load_date"))
+    s = broadcast_if_small(seed.select(*LABELS))
+    return first.join(s, _label_match(first, s), "left_anti")

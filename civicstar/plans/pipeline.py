@@ -1,0 +1,225 @@
+"""Warehouse runs: full rebuild, incremental build, and the scheduled refresh.
+
+A refresh run:
+
+1. reads each year's recorded mark from the ledger and the feed's current
+   catalog, and keeps the years edited since (unchanged years get no ledger row);
+2. turns the fetched pages of those years into typed rows and keeps rows opened
+   or updated after the mark;
+3. lands them in the lake under a fresh run id, resets the raw staging table
+   and appends them;
+4. runs the data checks on the staged rows; an error-severity failure stops;
+5. upserts dimensions and fact, rebuilds the report, and publishes all five
+   tables in one step;
+6. appends the ledger rows last, so a run that stops anywhere before leaves the
+   ledger and the published tables as they were, and a rerun redoes the delta.
+"""
+
+from __future__ import annotations
+
+import time
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civicstar import schemas
+from civicstar.functions.calendar import utc_year
+from civicstar.plans import changes, checks, star
+from civicstar.session import use_utc
+from civicstar.sources import feed, lake, tables
+from civicstar.sources.warehouse import Warehouse
+
+STAR_SCHEMAS = {
+    "dim_categories": star.DIM_CATEGORY_COLUMNS,
+    "dim_dates": ["case_id", *star.DIM_DATE_COLUMNS],
+    "dim_geography": star.DIM_GEO_COLUMNS,
+    "fact": star.FACT_COLUMNS,
+    "report": star.REPORT_COLUMNS,
+}
+FULL_DATE_COLUMNS = star.DIM_DATE_COLUMNS
+
+
+@dataclass
+class Sources:
+    """The input tables of a run."""
+
+    request_rows: DataFrame
+    feed_pages: DataFrame
+    feed_meta: DataFrame
+    load_ledger: DataFrame
+    category_seed: DataFrame
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str) -> "Sources":
+        return cls(tables.read_request_rows(spark, root), tables.read_feed_pages(spark, root),
+                   tables.read_feed_meta(spark, root), tables.read_load_ledger(spark, root),
+                   tables.read_seed_table(spark, root))
+
+
+class RunStopped(RuntimeError):
+    """Raised when a run is asked to stop after staging (used to test recovery)."""
+
+
+# ------------------------------------------------------------------ star storage
+def write_star(wh: Warehouse, tables_: dict, run_id: str, full: bool = False) -> list[dict]:
+    """Write every table as an unpublished version; dates are partitioned by open year."""
+    versions = []
+    for name, df in tables_.items():
+        if name == "dim_dates":
+            df = df.withColumn("open_year", utc_year(F.col("open_datetime")))
+            versions.append(wh.write_version(name, df, run_id, ["open_year"]))
+        else:
+            versions.append(wh.write_version(name, df, run_id))
+    return versions
+
+
+def read_star(wh: Warehouse, full: bool = False) -> dict | None:
+    """The published star tables, or None before the first publish."""
+    published = wh.published()
+    if "fact" not in published:
+        return None
+    out = {}
+    for name, columns in STAR_SCHEMAS.items():
+        if full and name == "dim_dates":
+            columns = FULL_DATE_COLUMNS
+        out[name] = wh.spark.read.parquet(published[name]["path"]).select(*columns)
+    return out
+
+
+def build_full(wh: Warehouse, rows: DataFrame, seed: DataFrame) -> dict:
+    """Full rebuild of all five tables; each replaces its earlier version."""
+    run_id = wh.new_run_id()
+    wh.publish(write_star(wh, star.build_full(rows, seed), run_id, full=True))
+    return read_star(wh, full=True)
+
+
+def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) -> dict:
+    """Upsert ``delta_rows`` (one or more loads) into the published warehouse.
+
+    All tables are published together only after every one has been written.
+    """
+    prior = read_star(wh)
+    run_id = wh.new_run_id()
+    new = star.apply_delta(prior, delta_rows, seed)
+    # Report is rebuilt from the written tables, not from the lazy upsert plans.
+    staged = {k: v for k, v in new.items() if k != "report"}
+    versions = write_star(wh, staged, run_id)
+    written = {v["table_name"]: wh.spark.read.parquet(v["path"]) for v in versions}
+    report = star.category_month_report_incremental(
+        written["fact"].select(*star.FACT_COLUMNS),
+        written["dim_categories"].select(*star.DIM_CATEGORY_COLUMNS),
+        written["dim_dates"].select("case_id", *star.DIM_DATE_COLUMNS))
+    versions.append(wh.write_version("report", report, run_id))
+    wh.publish(versions)
+    return read_star(wh)
+
+
+def current_cases_view(star_tables: dict) -> DataFrame:
+    """Each case's current ids, status, times and standard type label."""
+    fact = star_tables["fact"].select("case_id", "object_id", "case_status", "category_id")
+    dates = star_tables["dim_dates"].select("case_id", *schemas.TIMES)
+    cats_ = star_tables["dim_categories"].select("category_id", "type_name")
+    return (fact.join(dates, "case_id").join(cats_, "category_id")
+            .select("case_id", "object_id", "case_status", *schemas.TIMES, "type_name"))
+
+
+# ---------------------------------------------------------------------- refresh
+@dataclass
+class RunResult:
+    run_id: str
+    changed_years: list[int]
+    delta_rows: int
+    tables: dict
+    ledger_rows: DataFrame
+
+    def current_cases(self) -> DataFrame:
+        return current_cases_view(self.tables)
+
+
+class Pipeline:
+    """Scheduled refresh runs over one warehouse root."""
+
+    def __init__(self, spark: SparkSession, root: str, clock=time.time):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.wh = Warehouse(spark, f"{self.root}/warehouse")
+        self.lake_root = f"{self.root}/lake"
+        self.raw_path = f"{self.root}/raw"
+        self.ledger_path = f"{self.root}/ledger"
+        self.clock = clock
+
+    def ledger(self) -> DataFrame:
+        return lake.read_ledger(self.spark, self.ledger_path)
+
+    def bootstrap(self, src: Sources) -> None:
+        """Create the ledger and the initial warehouse from landed rows, once."""
+        lake.ledger_init(self.spark, self.ledger_path, src.load_ledger)
+        if read_star(self.wh) is None:
+            build_incremental(self.wh, src.request_rows, src.category_seed)
+
+    def refresh(self, src: Sources, stop_after_stage: bool = False) -> RunResult:
+        use_utc(self.spark)
+        self.bootstrap(src)
+        job_start = Decimal(repr(self.clock()))
+        run_id = Warehouse.new_run_id()
+        catalog = feed.feed_catalog(src.feed_meta)
+        changed = changes.changed_years(catalog, self.ledger())
+        # One row per yearly dataset: a small, bounded list.
+        changed_list = [r.asDict() for r in changed.collect()]
+        ingested = feed.ingest_pages(src.feed_pages)
+        delta = changes.changed_rows(ingested, changed)
+
+        lake.lake_write(delta, self.lake_root, run_id)
+        landed = lake.read_lake(self.spark, self.lake_root).where(F.col("run_id") == run_id) \
+            .select(*schemas.LANDED_COLUMNS)
+        lake.stage_reset(self.spark, self.raw_path)
+        lake.stage_append(landed, self.raw_path)
+        staged = lake.read_raw(self.spark, self.raw_path)
+        checks.assert_gate_passes(staged.withColumn("load_date", F.lit(None).cast("string")),
+                                  src.category_seed)
+        if stop_after_stage:
+            raise RunStopped(f"run {run_id} stopped after staging")
+
+        per_year = {r["source_year"]: r["count"]
+                    for r in landed.groupBy("source_year").count().collect()}
+        star_tables = (build_incremental(self.wh, landed, src.category_seed)
+                       if changed_list else read_star(self.wh))
+        job_end = Decimal(repr(self.clock()))
+        ledger_rows = self._ledger_rows(changed_list, per_year, run_id, landed, job_start, job_end)
+        lake.ledger_append(ledger_rows, self.ledger_path)
+        return RunResult(run_id, [r["year"] for r in changed_list], sum(per_year.values()),
+                         star_tables, ledger_rows)
+
+    def _ledger_rows(self, changed_list, per_year, run_id, landed, job_start, job_end):
+        load_dates = {}
+        if changed_list:
+            load_dates = {r["source_year"]: r["load_date"] for r in
+                          landed.groupBy("source_year").agg(F.max("load_date").alias("load_date"))
+                          .collect()}
+        rows = []
+        for item in changed_list:
+            year = item["year"]
+            folder = (f"{self.lake_root}/load_date={load_dates.get(year, '')}/"
+                      f"source_year={year}/run_id={run_id}")
+            rows.append((job_start, job_end, job_end - job_start, year, item["max_record_count"],
+                         per_year.get(year, 0), Decimal(item["data_last_edit_date"]), folder))
+        return self.spark.createDataFrame(rows, schemas.LEDGER_SCHEMA)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when both hold the same multiset of rows."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def compare_tables(spark: SparkSession, first: dict, second: dict,
+                   labels=("rows_after_first", "rows_after_second")) -> DataFrame:
+    """Row counts of each warehouse table in two states, and whether they agree."""
+    out = []
+    names = {"fact": "fact"}
+    for name in star.StarTables.NAMES:
+        a, b = first[name], second[name]
+        out.append((names.get(name, name), a.count(), b.count(), same_rows(a, b)))
+    schema = f"table_name string, {labels[0]} bigint, {labels[1]} bigint, same boolean"
+    return spark.createDataFrame(out, schema)
