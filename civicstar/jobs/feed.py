@@ -101,3 +101,73 @@ def load_stamps(spark: SparkSession, root: str) -> DataFrame:
         "pq_path", "year", epoch_seconds_to_yyyymmdd(F.col("job_start")).alias("run_date"),
         runtime.cast(schemas.DEC).alias("runtime"),
         (runtime.cast(schemas.DEC) == F.col("job_runtime")).alias("runtime_ok"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names).
+
+FEED_CATALOG_SQL = """
+SELECT dataset_year, maxRecordCount AS max_record_count,
+       editingInfo.dataLastEditDate AS data_last_edit_date, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset_year ORDER BY fetched_at DESC) AS rn
+      FROM feed_meta
+      WHERE maxRecordCount IS NOT NULL AND editingInfo.dataLastEditDate IS NOT NULL)
+WHERE rn = 1
+"""
+
+PAGE_RANGES_SQL = """
+SELECT DISTINCT pq_path, year, CAST(o AS BIGINT) AS result_offset
+FROM (SELECT DISTINCT * FROM load_ledger) l,
+     unnest(range(0, l.record_cnt, l.max_record_cnt)) AS t(o)
+WHERE l.year IS NOT NULL AND l.pq_path IS NOT NULL AND l.record_cnt > 0
+  AND l.max_record_cnt > 0
+"""
+
+HIGH_WATER_MARKS_SQL = """
+SELECT y.year, CAST(coalesce(m.mark, 0) AS DECIMAL(38, 9)) AS mark
+FROM (SELECT DISTINCT dataset_year AS year FROM feed_meta WHERE dataset_year IS NOT NULL) y
+LEFT JOIN (SELECT year, max(data_last_edit_date) AS mark FROM load_ledger GROUP BY year) m
+  USING (year)
+"""
+
+CHANGED_YEARS_SQL = f"""
+WITH c AS ({FEED_CATALOG_SQL}),
+     m AS (SELECT year, max(data_last_edit_date) AS mark FROM load_ledger GROUP BY year)
+SELECT c.dataset_year AS year, c.data_last_edit_date,
+       CAST(coalesce(m.mark, 0) AS DECIMAL(38, 9)) AS mark
+FROM c LEFT JOIN m ON c.dataset_year = m.year
+WHERE c.data_last_edit_date > coalesce(m.mark, 0)
+"""
+
+MARK_TO_TIMESTAMP_SQL = """
+SELECT year, data_last_edit_date,
+       to_timestamp(CAST(floor(data_last_edit_date / 1000) AS BIGINT)) AS mark_time,
+       strftime(to_timestamp(CAST(floor(data_last_edit_date / 1000) AS BIGINT))
+                AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS mark_text
+FROM (SELECT DISTINCT year, data_last_edit_date FROM load_ledger
+      WHERE data_last_edit_date IS NOT NULL)
+"""
+
+LOAD_STAMPS_SQL = """
+SELECT pq_path, year,
+       strftime(to_timestamp(CAST(floor(job_start) AS BIGINT)) AT TIME ZONE 'UTC', '%Y%m%d')
+         AS run_date,
+       CAST(job_end - job_start AS DECIMAL(38, 9)) AS runtime,
+       CAST(job_end - job_start AS DECIMAL(38, 9)) = job_runtime AS runtime_ok
+FROM (SELECT DISTINCT * FROM load_ledger)
+WHERE job_start IS NOT NULL AND job_end IS NOT NULL
+"""
+
+PAGED_SCAN_SQL = """
+WITH p AS (SELECT page_id, dataset_year, result_offset, fetched_at,
+                  CASE WHEN json_valid(body) AND json_type(body, '$.features') = 'ARRAY'
+                       THEN CAST(json_array_length(body, '$.features') AS BIGINT) END
+                    AS feature_count
+           FROM feed_pages)
+SELECT p.page_id, p.dataset_year, p.result_offset, p.fetched_at,
+       p.feature_count IS NOT NULL AS valid, p.feature_count,
+       EXISTS (SELECT 1 FROM p q WHERE q.dataset_year = p.dataset_year
+               AND q.result_offset = p.result_offset AND q.feature_count IS NOT NULL
+               AND q.fetched_at > p.fetched_at) AS superseded
+FROM p
+"""

@@ -242,3 +242,151 @@ def seed_remap_relabel(spark: SparkSession, root: str) -> DataFrame:
         "old_type_name", F.col("type_name").alias("new_type_name"), "old_source",
         F.col("source").alias("new_source"),
         F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names) stating what the
+# jobs above return; the tests compare each job with its statement.
+
+_UTC = "(open_datetime AT TIME ZONE 'UTC')"
+_MINUTES = "((epoch_us(closed_datetime) - epoch_us(open_datetime)) // 60000000)"
+
+
+def _rounded_sql(minutes: str, divisor: int) -> str:
+    return (f"CAST(((abs({minutes}) * 200 + {divisor}) // {2 * divisor}) * sign({minutes})"
+            f" AS DOUBLE) / 100.0")
+
+
+# Current version of each case: newest load, then latest update, then object id.
+CURRENT_CASES_SQL = """
+SELECT case_id, object_id, subject_name, reason_name, type_name, title, open_datetime,
+       case_status, closed_datetime, last_update_datetime, coord_x, coord_y,
+       geometry_x, geometry_y, load_date
+FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY load_date DESC,
+             last_update_datetime DESC NULLS LAST, object_id DESC NULLS LAST) AS rn
+      FROM request_rows WHERE case_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+STAGE_REQUESTS_SQL = """
+SELECT case_id, object_id, subject_name, reason_name, type_name, title, open_datetime,
+       closed_datetime, last_update_datetime, case_status, coord_x, coord_y,
+       geometry_x, geometry_y
+FROM request_rows
+"""
+
+# The raw table's own column order.
+RAW_ROWS_SQL = """
+SELECT case_id, object_id, subject_name, reason_name, type_name, title, open_datetime,
+       case_status, closed_datetime, coord_x, coord_y, last_update_datetime,
+       geometry_x, geometry_y
+FROM request_rows
+"""
+
+DURATION_MINUTES_SQL = f"SELECT object_id, load_date, {_MINUTES} AS duration_minutes FROM request_rows"
+
+DURATION_HOURS_DAYS_SQL = f"""
+SELECT object_id, load_date, {_rounded_sql(_MINUTES, 60)} AS duration_hours,
+       {_rounded_sql(_MINUTES, 1440)} AS duration_days
+FROM request_rows
+"""
+
+OPEN_YEAR_MONTH_SQL = f"""
+SELECT object_id, load_date, CAST(year({_UTC}) AS BIGINT) AS open_year,
+       CAST(month({_UTC}) AS BIGINT) AS open_month
+FROM request_rows
+"""
+
+DISTINCT_CATEGORIES_SQL = """
+SELECT DISTINCT subject_name, reason_name, type_name, title FROM request_rows
+"""
+
+DISTINCT_DATE_TRIPLES_SQL = """
+SELECT DISTINCT open_datetime, closed_datetime, last_update_datetime FROM request_rows
+"""
+
+DISTINCT_LOCATIONS_SQL = """
+SELECT DISTINCT coord_x, coord_y, geometry_x, geometry_y FROM request_rows
+"""
+
+MONTHLY_COUNTS_SQL = f"""
+SELECT CAST(year({_UTC}) AS BIGINT) AS open_year, CAST(month({_UTC}) AS BIGINT) AS open_month,
+       subject_name, reason_name, type_name, title, count(*) AS row_count
+FROM request_rows GROUP BY ALL
+"""
+
+STANDARDIZE_LABELS_SQL = """
+WITH o AS (SELECT DISTINCT subject_name, reason_name, type_name, title FROM request_rows)
+SELECT o.subject_name, o.reason_name, o.type_name, o.title,
+       CASE WHEN s.subject_name IS NOT NULL THEN s.std_type_name ELSE o.type_name END AS std_type_name,
+       CASE WHEN s.subject_name IS NOT NULL THEN s.std_title ELSE o.title END AS std_title,
+       CASE WHEN s.subject_name IS NOT NULL THEN s.source
+            WHEN o.subject_name IS NOT NULL THEN 'NEW' END AS source
+FROM o LEFT JOIN category_seed s
+  ON o.subject_name = s.subject_name AND o.reason_name = s.reason_name
+ AND o.type_name = s.type_name AND o.title = s.title
+"""
+
+RECONCILE_CATEGORIES_SQL = """
+WITH o AS (SELECT DISTINCT subject_name, reason_name, type_name, title, true AS present
+           FROM request_rows),
+     s AS (SELECT *, true AS present FROM category_seed)
+SELECT o.subject_name AS obs_subject_name, o.reason_name AS obs_reason_name,
+       o.type_name AS obs_type_name, o.title AS obs_title,
+       s.subject_name AS seed_subject_name, s.reason_name AS seed_reason_name,
+       s.type_name AS seed_type_name, s.title AS seed_title,
+       s.std_type_name AS seed_std_type_name, s.std_title AS seed_std_title,
+       s.source AS seed_source,
+       coalesce(o.present AND s.present, false) AS matched
+FROM o FULL OUTER JOIN s
+  ON o.subject_name = s.subject_name AND o.reason_name = s.reason_name
+ AND o.type_name = s.type_name AND o.title = s.title
+"""
+
+UNMAPPED_REQUESTS_SQL = """
+SELECT r.object_id, r.case_id, r.subject_name, r.reason_name, r.type_name, r.title
+FROM request_rows r
+WHERE NOT EXISTS (SELECT 1 FROM category_seed s
+                  WHERE s.subject_name = r.subject_name AND s.reason_name = r.reason_name
+                    AND s.type_name = r.type_name AND s.type_name = r.title)
+"""
+
+SEED_SCAN_SQL = """
+SELECT subject_name, reason_name, type_name, title, std_type_name, std_title,
+       nullif(source, '') AS source
+FROM category_seed
+"""
+
+CATEGORY_MONTH_REPORT_FULL_SQL = f"""
+SELECT CAST(year({_UTC}) AS BIGINT) AS OpenYear, CAST(month({_UTC}) AS BIGINT) AS OpenMonth,
+       r.subject_name, r.reason_name, s.std_type_name AS type_name, s.std_title AS title,
+       count(*) AS RecCount
+FROM request_rows r JOIN category_seed s
+  ON r.subject_name = s.subject_name AND r.reason_name = s.reason_name
+ AND r.type_name = s.type_name AND r.title = s.title
+GROUP BY ALL
+"""
+
+STAR_JOIN_HASHED_SQL = f"""
+SELECT r.object_id, r.case_id, s.std_type_name AS type_name, {_MINUTES} AS duration_minutes,
+       r.geometry_x, r.geometry_y
+FROM request_rows r JOIN category_seed s
+  ON r.subject_name = s.subject_name AND r.reason_name = s.reason_name
+ AND r.type_name = s.type_name AND r.title = s.title
+"""
+
+REPORT_JOIN_SQL = f"""
+WITH c AS ({CURRENT_CASES_SQL})
+SELECT c.case_id, c.open_datetime, c.subject_name, c.reason_name,
+       CASE WHEN s.subject_name IS NOT NULL THEN s.std_type_name ELSE c.type_name END AS type_name,
+       CASE WHEN s.subject_name IS NOT NULL THEN s.std_title ELSE c.title END AS title
+FROM c LEFT JOIN category_seed s
+  ON c.subject_name = s.subject_name AND c.reason_name = s.reason_name
+ AND c.type_name = s.type_name AND c.title = s.title
+"""
+
+CATEGORY_MONTH_REPORT_INCREMENTAL_SQL = f"""
+SELECT CAST(year({_UTC}) AS BIGINT) AS OpenYear, CAST(month({_UTC}) AS BIGINT) AS OpenMonth,
+       subject_name, reason_name, type_name, title, count(*) AS RecCount
+FROM ({REPORT_JOIN_SQL}) GROUP BY ALL
+"""

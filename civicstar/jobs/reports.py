@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from civicstar import schemas
 from civicstar.functions.calendar import utc_month, utc_year
 from civicstar.plans import reports
+from civicstar.jobs.models import CATEGORY_MONTH_REPORT_INCREMENTAL_SQL as _REPORT
+from civicstar.jobs.models import CURRENT_CASES_SQL as _CURRENT
 from civicstar.session import use_utc
 from civicstar.sources import tables
 
@@ -82,3 +84,81 @@ def approx_distinct_cases_by_month(spark: SparkSession, root: str) -> DataFrame:
                            utc_month(F.col("open_datetime")).alias("open_month"))
             .agg(F.approx_count_distinct("case_id", APPROX_RSD).cast("double")
                  .alias("approx_cases")))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names).
+
+
+CATEGORY_CATALOG_SQL = f"""
+SELECT subject_name, count(DISTINCT type_name) AS type_count,
+       CAST(sum(RecCount) AS BIGINT) AS requests
+FROM ({_REPORT}) GROUP BY subject_name
+"""
+
+CATEGORY_BREAKDOWN_SQL = f"""
+WITH r AS ({_REPORT}), t AS (SELECT sum(RecCount) AS a FROM r)
+SELECT 'minor' AS level, subject_name, type_name, CAST(sum(RecCount) AS BIGINT) AS total,
+       sum(RecCount) / any_value(t.a) AS share
+FROM r, t GROUP BY subject_name, type_name
+UNION ALL
+SELECT 'major', subject_name, NULL, CAST(sum(RecCount) AS BIGINT),
+       sum(RecCount) / any_value(t.a)
+FROM r, t GROUP BY subject_name
+"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, subject_name ASC NULLS FIRST,
+            reason_name ASC NULLS FIRST, type_name ASC NULLS FIRST) AS BIGINT) AS rank,
+       subject_name, reason_name, type_name, total
+FROM (SELECT subject_name, reason_name, type_name, CAST(sum(RecCount) AS BIGINT) AS total
+      FROM ({_REPORT}) GROUP BY ALL)
+ORDER BY rank LIMIT 10
+"""
+
+CATEGORY_SEASONALITY_SQL = f"""
+WITH r AS (SELECT * FROM ({_REPORT}) WHERE OpenMonth IS NOT NULL),
+     m AS (SELECT subject_name, OpenMonth, sum(RecCount) AS total FROM r GROUP BY ALL
+           UNION ALL
+           SELECT '(all)', OpenMonth, sum(RecCount) FROM r GROUP BY ALL)
+SELECT subject_name, OpenMonth, CAST(total AS BIGINT) AS total,
+       total / sum(total) OVER (PARTITION BY subject_name) AS share_of_year
+FROM m
+"""
+
+YEARLY_SUBJECT_VOLUME_SQL = f"""
+WITH y AS (SELECT OpenYear, subject_name, CAST(sum(RecCount) AS BIGINT) AS total
+           FROM ({_REPORT}) WHERE OpenYear IS NOT NULL GROUP BY ALL)
+SELECT a.OpenYear, a.subject_name, a.total, b.total AS prior_total, a.total - b.total AS change
+FROM y a LEFT JOIN y b
+  ON b.OpenYear = a.OpenYear - 1 AND b.subject_name IS NOT DISTINCT FROM a.subject_name
+"""
+
+_CLOSED = f"""
+SELECT c.subject_name,
+       CASE WHEN s.subject_name IS NOT NULL THEN s.std_type_name ELSE c.type_name END AS type_name,
+       (epoch_us(c.closed_datetime) - epoch_us(c.open_datetime)) // 60000000 AS m
+FROM ({_CURRENT}) c LEFT JOIN category_seed s
+  ON c.subject_name = s.subject_name AND c.reason_name = s.reason_name
+ AND c.type_name = s.type_name AND c.title = s.title
+WHERE c.case_status = 0
+"""
+
+RESOLUTION_TIME_BY_CATEGORY_SQL = f"""
+SELECT subject_name, type_name, count(*) AS closed_cases, avg(m / 60.0) AS mean_hours,
+       max(m) AS max_minutes
+FROM ({_CLOSED}) WHERE m >= 0 GROUP BY ALL
+"""
+
+OPEN_BACKLOG_BY_MONTH_SQL = f"""
+WITH c AS (SELECT open_datetime AT TIME ZONE 'UTC' AS o, closed_datetime AT TIME ZONE 'UTC' AS cl
+           FROM ({_CURRENT}) WHERE open_datetime IS NOT NULL),
+     months AS (SELECT unnest(range(date_trunc('month', min(o)), date_trunc('month', max(o))
+                                    + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS m FROM c)
+SELECT timezone('UTC', months.m) AS month_start,
+       (SELECT count(*) FROM c WHERE c.o < months.m + INTERVAL 1 MONTH
+          AND (c.cl IS NULL OR c.cl >= months.m + INTERVAL 1 MONTH)) AS open_cases,
+       (SELECT count(*) FROM c WHERE date_trunc('month', c.o) = months.m) AS opened,
+       (SELECT count(*) FROM c WHERE date_trunc('month', c.cl) = months.m) AS closed
+FROM months
+"""
