@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicstar.operators import categories as cats
 from civicstar.plans import audits, pipeline
 from civicstar.jobs.models import CURRENT_CASES_SQL as _CURRENT
+from civicstar.jobs.models import VERSION_ORDER_SQL as _ORDER
 from civicstar.session import new_run_dir, use_utc
 from civicstar.sources import tables
 from civicstar.sources.warehouse import Warehouse
@@ -124,15 +125,14 @@ SELECT y.case_id, c.current_year,
 FROM y JOIN c USING (case_id)
 """
 
-TOUCHED_PARTITIONS_SQL = """
+TOUCHED_PARTITIONS_SQL = f"""
 WITH prior AS (
-       SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY load_date DESC,
-                      last_update_datetime DESC NULLS LAST, object_id DESC NULLS LAST) AS rn
+       SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id
+                      ORDER BY load_date DESC, {_ORDER}) AS rn
                       FROM request_rows WHERE case_id IS NOT NULL AND load_date < '20231201')
        WHERE rn = 1),
      delta AS (
-       SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY
-                      last_update_datetime DESC NULLS LAST, object_id DESC NULLS LAST) AS rn
+       SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY {_ORDER}) AS rn
                       FROM request_rows WHERE case_id IS NOT NULL AND load_date = '20231201')
        WHERE rn = 1),
      d AS (SELECT DISTINCT CAST(year(open_datetime AT TIME ZONE 'UTC') AS BIGINT) AS open_year
@@ -144,10 +144,10 @@ UNION ALL
 SELECT open_year, 'left' FROM l WHERE open_year NOT IN (SELECT open_year FROM d)
 """
 
-REPLAY_LOAD_HISTORY_SQL = """
+REPLAY_LOAD_HISTORY_SQL = f"""
 WITH loads AS (SELECT DISTINCT load_date FROM request_rows),
-     v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id, load_date ORDER BY
-                 last_update_datetime DESC NULLS LAST, object_id DESC NULLS LAST) AS rn
+     v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id, load_date
+                 ORDER BY {_ORDER}) AS rn
                  FROM request_rows WHERE case_id IS NOT NULL) WHERE rn = 1),
      firsts AS (SELECT case_id, min(load_date) AS first_load FROM v GROUP BY case_id),
      state AS (SELECT l.load_date, v.case_id, v.case_status,

@@ -257,13 +257,20 @@ def _rounded_sql(minutes: str, divisor: int) -> str:
             f" AS DOUBLE) / 100.0")
 
 
-# Current version of each case: newest load, then latest update, then object id.
-CURRENT_CASES_SQL = """
+# Version order: latest update (NULL last), then object id, then, for rows still
+# tied, the greatest remaining values (the same pick the Spark jobs make).
+VERSION_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "last_update_datetime", "object_id", "subject_name", "reason_name", "type_name", "title",
+    "open_datetime", "case_status", "closed_datetime", "coord_x", "coord_y", "geometry_x",
+    "geometry_y"])
+
+# Current version of each case: newest load first, then the version order.
+CURRENT_CASES_SQL = f"""
 SELECT case_id, object_id, subject_name, reason_name, type_name, title, open_datetime,
        case_status, closed_datetime, last_update_datetime, coord_x, coord_y,
        geometry_x, geometry_y, load_date
-FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY load_date DESC,
-             last_update_datetime DESC NULLS LAST, object_id DESC NULLS LAST) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY case_id
+                                   ORDER BY load_date DESC, {VERSION_ORDER_SQL}) AS rn
       FROM request_rows WHERE case_id IS NOT NULL)
 WHERE rn = 1
 """

@@ -102,13 +102,13 @@ def replay_load_history(rows: DataFrame, seed: DataFrame) -> DataFrame:
     """
     per_load = current_in_load_by_date(rows)
     by_case = Window.partitionBy("case_id").orderBy("load_date")
+    is_open = F.coalesce(F.col("case_status") == 1, F.lit(False)).cast("int")
     # A case has at most one row per load here, so each window holds few rows.
     steps = per_load.select(
         "case_id", "load_date",
         (F.row_number().over(by_case) == 1).alias("is_new"),
-        (F.col("case_status") == 1).cast("int").alias("open_now"),
-        F.coalesce(F.lag((F.col("case_status") == 1).cast("int")).over(by_case), F.lit(0))
-        .alias("open_before"))
+        is_open.alias("open_now"),
+        F.coalesce(F.lag(is_open).over(by_case), F.lit(0)).alias("open_before"))
     per_date = steps.groupBy("load_date").agg(
         F.count_if("is_new").alias("new_cases"),
         F.count_if(~F.col("is_new")).alias("updated_cases"),
