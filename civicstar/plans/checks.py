@@ -80,7 +80,7 @@ def check_new_categories(rows: DataFrame, seed: DataFrame,
     return cats.unmapped_rows(observed, seed)
 
 
-def _summary_rows(counts: DataFrame, keys: list[str]) -> DataFrame:
+def summary_rows(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Turn one wide row of failure counts (per key) into one row per check."""
     stack = ", ".join(f"'{name}', `{name}`" for name, _ in CHECKS)
     long = counts.select(*keys, F.expr(f"stack({len(CHECKS)}, {stack}) as (check_name, failures)"))
@@ -136,7 +136,7 @@ def _overall_counts(rows: DataFrame, seed: DataFrame) -> DataFrame:
 
 def check_summary(rows: DataFrame, seed: DataFrame) -> DataFrame:
     """One row per check with failures, severity and status (pass/warn/error)."""
-    return _summary_rows(_overall_counts(rows, seed), [])
+    return summary_rows(_overall_counts(rows, seed), [])
 
 
 def blocking() -> Column:
@@ -152,7 +152,7 @@ def quality_gate(rows: DataFrame, seed: DataFrame, keys: list[str] | None = None
     """The checks per load date; ``blocked`` marks every row of a load with an error."""
     keys = keys or ["load_date"]
     counts = check_counts(rows, seed, keys).withColumn("blocked", blocking())
-    return _summary_rows(counts, keys + ["blocked"]).select(
+    return summary_rows(counts, keys + ["blocked"]).select(
         *keys, "check_name", "severity", "failures", "status", "blocked")
 
 
