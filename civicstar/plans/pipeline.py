@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from civicstar import schemas
 from civicstar.functions.calendar import utc_year
+from civicstar.operators.latest import current_case_state
+from civicstar.operators.upsert import keyed_upsert
 from civicstar.plans import changes, checks, star
 from civicstar.session import use_utc
 from civicstar.sources import feed, lake, tables
@@ -63,13 +65,23 @@ class RunStopped(RuntimeError):
 
 
 # ------------------------------------------------------------------ star storage
+# Stored layout: fact and dates partitioned by the UTC year a case was opened, so a
+# delta rewrites only the years it touches; locations grow by appended segments
+# (a location row never changes, its key being a hash of its values); categories
+# and the report are small and replaced whole.
+YEAR = "open_year"
+
+
+def _with_year(df: DataFrame) -> DataFrame:
+    return df.withColumn(YEAR, utc_year(F.col("open_datetime")))
+
+
 def write_star(wh: Warehouse, tables_: dict, run_id: str, full: bool = False) -> list[dict]:
-    """Write every table as an unpublished version; dates are partitioned by open year."""
+    """Write every table as an unpublished whole version (first build or full mode)."""
     versions = []
     for name, df in tables_.items():
         if name == "dim_dates":
-            df = df.withColumn("open_year", utc_year(F.col("open_datetime")))
-            versions.append(wh.write_version(name, df, run_id, ["open_year"]))
+            versions.append(wh.write_version(name, _with_year(df), run_id, [YEAR]))
         else:
             versions.append(wh.write_version(name, df, run_id))
     return versions
@@ -77,14 +89,13 @@ def write_star(wh: Warehouse, tables_: dict, run_id: str, full: bool = False) ->
 
 def read_star(wh: Warehouse, full: bool = False) -> dict | None:
     """The published star tables, or None before the first publish."""
-    published = wh.published()
-    if "fact" not in published:
+    if "fact" not in wh.published():
         return None
     out = {}
     for name, columns in STAR_SCHEMAS.items():
         if full and name == "dim_dates":
             columns = FULL_DATE_COLUMNS
-        out[name] = wh.spark.read.parquet(published[name]["path"]).select(*columns)
+        out[name] = wh.read(name).select(*columns)
     return out
 
 
@@ -95,22 +106,70 @@ def build_full(wh: Warehouse, rows: DataFrame, seed: DataFrame) -> dict:
     return read_star(wh, full=True)
 
 
+def _touched_years(prior_keys: DataFrame, delta: DataFrame) -> list:
+    """Open years a delta rewrites: its own years and those its cases leave.
+
+    Only two columns of the stored table are scanned; the result is a short list
+    of calendar years.
+    """
+    left = prior_keys.join(delta.select("case_id"), "case_id", "left_semi").select(YEAR)
+    years = delta.select(YEAR).union(left).distinct().collect()
+    return [r[0] for r in years]
+
+
+def _upsert_by_year(wh: Warehouse, table: str, delta: DataFrame, run_id: str) -> dict:
+    """Rewrite only the open-year partitions the delta touches."""
+    if wh.published().get(table) is None:
+        return wh.write_version(table, delta, run_id, [YEAR])
+    prior_keys = wh.read(table).select("case_id", YEAR)
+    touched = _touched_years(prior_keys, delta)
+    if not touched:
+        return {"table_name": table, "run_id": run_id, "path": None, "partition_by": YEAR,
+                "rows": []}
+    prior = wh.read(table, partitions=touched)
+    kept = prior.join(delta.select("case_id"), "case_id", "left_anti")
+    rewritten = kept.unionByName(delta.select(*prior.columns))
+    return wh.write_partitions(table, rewritten, run_id, YEAR, touched)
+
+
 def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) -> dict:
-    """Upsert ``delta_rows`` (one or more loads) into the published warehouse.
+    """Upsert ``delta_rows`` (one or more loads, newest wins) into the warehouse.
 
-    All tables are published together only after every one has been written.
+    Fact and dates rewrite only touched open-year partitions, locations gain an
+    appended segment of unseen tuples, categories are upserted whole (they are
+    bounded by the number of label tuples) and the report is rebuilt. All
+    tables are published together only after every one has been written.
     """
-    prior = read_star(wh)
     run_id = wh.new_run_id()
-    new = star.apply_delta(prior, delta_rows, seed)
-    # Report is rebuilt from the written tables, not from the lazy upsert plans.
-    staged = {k: v for k, v in new.items() if k != "report"}
-    versions = write_star(wh, staged, run_id)
-    written = {v["table_name"]: wh.spark.read.parquet(v["path"]) for v in versions}
+    current = current_case_state(delta_rows)
+    year_of_case = current.select("case_id", utc_year(F.col("open_datetime")).alias(YEAR))
+    fact_delta = star.fact_incremental(current).join(year_of_case, "case_id")
+    dates_delta = _with_year(star.dim_dates_incremental(current))
+    prior_categories = wh.read("dim_categories")
+    categories = keyed_upsert(prior_categories,
+                                   star.dim_categories_incremental(delta_rows, seed),
+                                   ["category_id"])
+    locations = star.dim_geography(delta_rows)
+    prior_locations = wh.read("dim_geography")
+    versions = [
+        _upsert_by_year(wh, "fact", fact_delta, run_id),
+        _upsert_by_year(wh, "dim_dates", dates_delta, run_id),
+        wh.write_version("dim_categories", categories, run_id),
+    ]
+    if prior_locations is None:
+        versions.append(wh.write_version("dim_geography", locations, run_id))
+    else:
+        unseen = locations.join(prior_locations.select("geography_id"), "geography_id",
+                                "left_anti")
+        # Skip empty segments so reruns do not accumulate empty folders.
+        if not unseen.isEmpty():
+            versions.append(wh.write_append("dim_geography", unseen, run_id))
+    # The report is rebuilt from the tables as they will be once published.
+    ahead = wh.state_after(versions)
     report = star.category_month_report_incremental(
-        written["fact"].select(*star.FACT_COLUMNS),
-        written["dim_categories"].select(*star.DIM_CATEGORY_COLUMNS),
-        written["dim_dates"].select("case_id", *star.DIM_DATE_COLUMNS))
+        wh.read("fact", state=ahead).select(*star.FACT_COLUMNS),
+        wh.read("dim_categories", state=ahead).select(*star.DIM_CATEGORY_COLUMNS),
+        wh.read("dim_dates", state=ahead).select("case_id", *star.DIM_DATE_COLUMNS))
     versions.append(wh.write_version("report", report, run_id))
     wh.publish(versions)
     return read_star(wh)

@@ -1,11 +1,19 @@
-"""Warehouse tables with atomic publish.
-
-Each table version is written to its own folder (``<root>/<table>/v=<run id>``)
-and never modified. A run makes its versions visible by appending one small
-record per table to the publish log (``<root>/_published``) in a single write,
-so a run that stops early publishes nothing and readers keep seeing the last
-complete version. Replacing a table therefore never deletes its input while it
-is being read, and a failed replacement leaves the previous version whole.
+"""Warehouse tables with atomic publish and partition-level versions.
+
+Data is written to fresh folders (``<root>/<table>/v=<run id>/...``) and never
+modified in place. A table is a set of *segments*: the whole table, one open-year
+partition, or an appended part. A run makes its segments visible by appending
+one small record per segment to the publish log (``<root>/_published``) in a
+single write, so a run that stops early publishes nothing and readers keep the
+last complete state.
+
+* ``replace`` publishes a whole new version of a table;
+* ``publish_partitions`` swaps in rewritten partitions (and drops emptied ones),
+  leaving every other partition's files untouched;
+* ``append`` adds a segment of new rows.
+
+Reading a table lists the visible segment folders and reads them in one scan,
+with ``basePath`` at the table folder so partition columns come from the paths.
 """
 
 from __future__ import annotations
@@ -20,11 +28,14 @@ from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
+    T.StructField("segment", T.StringType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField("path", T.StringType()),
     T.StructField("partition_by", T.StringType()),
 ])
+WHOLE = "*"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,50 +59,147 @@ class Warehouse:
     def new_run_id() -> str:
         return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
-    def published(self) -> dict[str, dict]:
-        """Latest published version of each table: {table: {path, run_id, partition_by}}."""
+    # ------------------------------------------------------------------ log
+    def _log_rows(self) -> list:
         if not path_exists(self.spark, self.log_path):
-            return {}
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        latest = log.groupBy("table_name").agg(
-            F.max(F.struct("seq", "run_id", "path", "partition_by")).alias("v"))
-        return {r["table_name"]: r["v"].asDict() for r in latest.collect()}
-
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The published version of ``table``, or None before its first publish."""
-        entry = self.published().get(table)
+            return []
+        # The log holds one small row per published segment.
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+
+    def published(self) -> dict[str, dict]:
+        """Visible state of each table: {table: {run_id, path, partition_by, segments}}.
+
+        ``segments`` maps segment name to folder; ``path``/``run_id`` are those of
+        the newest segment.
+        """
+        by_table: dict[str, list] = {}
+        for row in self._log_rows():
+            by_table.setdefault(row["table_name"], []).append(row)
+        out = {}
+        for table, rows in by_table.items():
+            rows.sort(key=lambda r: (r["seq"], r["segment"] != WHOLE))
+            segments: dict[str, str] = {}
+            last = None
+            for r in rows:
+                if r["segment"] == WHOLE:
+                    segments = {}
+                if r["path"] is None:
+                    segments.pop(r["segment"], None)
+                else:
+                    segments[r["segment"]] = r["path"]
+                last = r
+            out[table] = {"run_id": last["run_id"], "path": last["path"],
+                          "partition_by": last["partition_by"], "segments": segments}
+        return out
+
+    def _append_log(self, rows: list[tuple]) -> None:
+        seq = time.time_ns()
+        full = [(t, s, run, seq, p, parts) for t, s, run, p, parts in rows]
+        (self.spark.createDataFrame(full, LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.log_path))
+
+    # ---------------------------------------------------------------- read
+    def read(self, table: str, schema: T.StructType | None = None,
+             partitions: list | None = None, state: dict | None = None) -> DataFrame | None:
+        """The visible rows of ``table`` (None before its first publish).
+
+        ``partitions`` limits a partitioned table to those partition values, by
+        choosing folders, before anything is read. ``state`` reads a table as it
+        would be after a pending publish (see :meth:`state_after`).
+        """
+        entry = (state if state is not None else self.published()).get(table)
         if entry is None:
             return None
-        reader = self.spark.read
-        if schema is not None and not entry["partition_by"]:
-            reader = reader.schema(schema)
-        df = reader.parquet(entry["path"])
+        paths = list(entry["segments"].values())
+        if partitions is not None and entry["partition_by"]:
+            wanted = {_segment(entry["partition_by"], v) for v in partitions}
+            paths = [p for s, p in entry["segments"].items() if s in wanted]
+        table_root = f"{self.root}/{table}"
+        if not paths:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        df = self.spark.read.option("basePath", table_root).parquet(*paths).drop("v")
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return df
 
+    # --------------------------------------------------------------- write
     def write_version(self, table: str, df: DataFrame, run_id: str,
                       partition_by: list[str] | None = None) -> dict:
-        """Write ``df`` as a new, unpublished version of ``table``."""
+        """Write ``df`` as a new, unpublished whole version of ``table``."""
         path = f"{self.root}/{table}/v={run_id}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return {"table_name": table, "run_id": run_id, "path": path,
-                "partition_by": ",".join(partition_by or [])}
+        parts = ",".join(partition_by or [])
+        if partition_by:
+            segs = self._written_partitions(path, partition_by[0])
+            return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
+                    "rows": [(table, WHOLE, run_id, None, parts)]
+                    + [(table, s, run_id, p, parts) for s, p in segs.items()]}
+        return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
+                "rows": [(table, WHOLE, run_id, path, parts)]}
+
+    def write_partitions(self, table: str, df: DataFrame, run_id: str, column: str,
+                         touched: list) -> dict:
+        """Write rewritten partitions ``touched`` of ``table`` (unpublished).
+
+        Touched partitions that end up with no rows are dropped on publish.
+        """
+        path = f"{self.root}/{table}/v={run_id}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        written = self._written_partitions(path, column)
+        rows = [(table, _segment(column, v), run_id, written.get(_segment(column, v)), column)
+                for v in touched]
+        return {"table_name": table, "run_id": run_id, "path": path, "partition_by": column,
+                "rows": rows}
+
+    def write_append(self, table: str, df: DataFrame, run_id: str) -> dict:
+        """Write new rows of ``table`` as an extra segment (unpublished)."""
+        path = f"{self.root}/{table}/v={run_id}"
+        df.write.mode("errorifexists").parquet(path)
+        return {"table_name": table, "run_id": run_id, "path": path, "partition_by": "",
+                "rows": [(table, f"append-{run_id}", run_id, path, "")]}
+
+    def _written_partitions(self, path: str, column: str) -> dict[str, str]:
+        """Partition folders present under ``path`` (from the file listing)."""
+        try:
+            files = self.spark.read.parquet(path).inputFiles()
+        except AnalysisException:
+            return {}
+        out = {}
+        for f in files:
+            for part in f.split("/"):
+                if part.startswith(f"{column}="):
+                    out[part] = f"{path}/{part}"
+        return out
+
+    def state_after(self, versions: list[dict]) -> dict:
+        """The visible state once ``versions`` are published (to read ahead)."""
+        state = {t: dict(v, segments=dict(v["segments"])) for t, v in self.published().items()}
+        for v in versions:
+            for table, segment, run_id, path, parts in v["rows"]:
+                entry = state.setdefault(table, {"run_id": run_id, "path": path,
+                                                 "partition_by": parts, "segments": {}})
+                if segment == WHOLE:
+                    entry["segments"] = {}
+                if path is None:
+                    entry["segments"].pop(segment, None)
+                else:
+                    entry["segments"][segment] = path
+                entry.update(run_id=run_id, partition_by=parts)
+        return state
 
     def publish(self, versions: list[dict]) -> None:
         """Make all ``versions`` visible at once (one append to the publish log)."""
-        seq = time.time_ns()
-        rows = [(v["table_name"], v["run_id"], seq, v["path"], v["partition_by"])
-                for v in versions]
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.log_path))
+        self._append_log([row for v in versions for row in v["rows"]])
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                 run_id: str | None = None) -> DataFrame:
         """Write and publish a new version of one table; returns it read back."""
-        version = self.write_version(table, df, run_id or self.new_run_id(), partition_by)
-        self.publish([version])
-        return self.spark.read.parquet(version["path"])
+        self.publish([self.write_version(table, df, run_id or self.new_run_id(), partition_by)])
+        return self.read(table)
+
+
+def _segment(column: str, value) -> str:
+    return f"{column}={NULL_PARTITION if value is None else value}"

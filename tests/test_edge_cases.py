@@ -119,8 +119,9 @@ def test_case_moving_year_leaves_old_partition(spark, seed, scratch):
     second = rows_df(spark, [REQUESTS[0][:-1] + ("20230703",)])
     pipeline.build_incremental(wh, first, seed)
     tables = pipeline.build_incremental(wh, second, seed)
-    path = wh.published()["dim_dates"]["path"]
-    by_year = spark.read.parquet(path).select("case_id", "open_year").collect()
+    segments = wh.published()["dim_dates"]["segments"]
+    assert sorted(segments) == ["open_year=2023"]
+    by_year = wh.read("dim_dates").select("case_id", "open_year").collect()
     assert [(r.case_id, r.open_year) for r in by_year] == [(1, 2023)]
     assert tables["fact"].first().object_id == 1
 
