@@ -57,6 +57,13 @@ def open_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.open_backlog_by_month(tables.read_request_rows(spark, root))
 
 
+def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of current cases per subject by intake channel."""
+    use_utc(spark)
+    return reports.channel_mix_by_month(tables.read_request_rows(spark, root),
+                                        tables.read_seed_table(spark, root))
+
+
 def suggest_label_mappings(spark: SparkSession, root: str) -> DataFrame:
     return reports.suggest_label_mappings(tables.read_request_rows(spark, root),
                                           tables.read_seed_table(spark, root))
@@ -162,3 +169,20 @@ SELECT timezone('UTC', months.m) AS month_start,
        (SELECT count(*) FROM c WHERE date_trunc('month', c.cl) = months.m) AS closed
 FROM months
 """
+
+CHANNEL_MIX_BY_MONTH_SQL = f"""
+WITH c AS ({_CURRENT}),
+     l AS (SELECT CAST(year(c.open_datetime AT TIME ZONE 'UTC') AS BIGINT) AS OpenYear,
+                  CAST(month(c.open_datetime AT TIME ZONE 'UTC') AS BIGINT) AS OpenMonth,
+                  c.subject_name,
+                  coalesce(CASE WHEN s.subject_name IS NOT NULL THEN s.source
+                                WHEN c.subject_name IS NOT NULL THEN 'NEW' END, 'none') AS channel
+           FROM c LEFT JOIN category_seed s
+             ON c.subject_name = s.subject_name AND c.reason_name = s.reason_name
+            AND c.type_name = s.type_name AND c.title = s.title),
+     g AS (SELECT OpenYear, OpenMonth, subject_name, channel, count(*) AS requests
+           FROM l GROUP BY ALL)
+SELECT OpenYear, OpenMonth, subject_name, channel, requests,
+       requests / sum(requests) OVER (PARTITION BY OpenYear, OpenMonth, subject_name) AS share
+FROM g
+"""

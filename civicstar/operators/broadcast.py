@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count broadcast to every executor by :func:`broadcast_if_small`.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Size decisions already made, by (plan hash, input files, bound).
+_decisions: OrderedDict = OrderedDict()
+_MAX_DECISIONS = 256
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
 
-    The count is one cheap action on a (usually tiny) side; above the bound the
-    side is left to the planner, which shuffles both sides instead.
+    The check counts at most ``max_rows + 1`` rows of a (usually tiny) side; above
+    the bound the side is left to the planner, which shuffles both sides instead.
+    The decision is remembered for the same plan over the same input files.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _decisions.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _decisions[key] = small
+        if len(_decisions) > _MAX_DECISIONS:
+            _decisions.popitem(last=False)
+    return F.broadcast(df) if small else df

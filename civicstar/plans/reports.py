@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicstar.functions.calendar import date_to_instant, utc_date
+from civicstar.functions.calendar import date_to_instant, utc_date, utc_month, utc_year
 from civicstar.operators import categories as cats
 from civicstar.operators.latest import current_case_state
 from civicstar.plans import star
@@ -181,3 +181,24 @@ def suggest_label_mappings(rows: DataFrame, seed: DataFrame) -> DataFrame:
     joined = keyed.join(s, [f"_n{i}" for i in range(len(labels))])
     return joined.select(*labels, "matched_type_name", "std_type_name", "std_title",
                          F.col("rows").cast("bigint").alias("rows"))
+
+
+def channel_mix_by_month(rows: DataFrame, seed: DataFrame) -> DataFrame:
+    """Share of each month's current cases per subject by intake channel.
+
+    The channel is the mapping's source of the case's label tuple ('App', 'Web',
+    ...), 'none' for mapped tuples without one, and 'NEW' for unmapped tuples.
+    """
+    current = current_case_state(rows).select("case_id", "open_datetime", *star.LABELS)
+    labelled = cats.with_standard_labels(current, seed)
+    keys = [utc_year(F.col("open_datetime")).alias("OpenYear"),
+            utc_month(F.col("open_datetime")).alias("OpenMonth"), F.col("subject_name")]
+    counts = (labelled.groupBy(*keys, F.coalesce("source", F.lit("none")).alias("channel"))
+              .agg(F.count(F.lit(1)).alias("requests")))
+    totals = counts.groupBy(F.col("OpenYear").alias("_y"), F.col("OpenMonth").alias("_m"),
+                            F.col("subject_name").alias("_s")).agg(F.sum("requests").alias("_t"))
+    joined = counts.join(totals, counts["OpenYear"].eqNullSafe(totals["_y"])
+                         & counts["OpenMonth"].eqNullSafe(totals["_m"])
+                         & counts["subject_name"].eqNullSafe(totals["_s"]))
+    return joined.select("OpenYear", "OpenMonth", "subject_name", "channel", "requests",
+                         (F.col("requests") / F.col("_t")).alias("share"))

@@ -54,6 +54,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_published"
+        self._log_cache: list | None = None
 
     @staticmethod
     def new_run_id() -> str:
@@ -61,10 +62,16 @@ class Warehouse:
 
     # ------------------------------------------------------------------ log
     def _log_rows(self) -> list:
-        if not path_exists(self.spark, self.log_path):
-            return []
-        # The log holds one small row per published segment.
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+        """Rows of the publish log, cached until this instance publishes again.
+
+        One instance is meant to be the single writer of its warehouse during a run.
+        """
+        if self._log_cache is None:
+            if not path_exists(self.spark, self.log_path):
+                return []
+            # The log holds one small row per published segment.
+            self._log_cache = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+        return self._log_cache
 
     def published(self) -> dict[str, dict]:
         """Visible state of each table: {table: {run_id, path, partition_by, segments}}.
@@ -95,6 +102,7 @@ class Warehouse:
     def _append_log(self, rows: list[tuple]) -> None:
         seq = time.time_ns()
         full = [(t, s, run, seq, p, parts) for t, s, run, p, parts in rows]
+        self._log_cache = None
         (self.spark.createDataFrame(full, LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
 
