@@ -7,7 +7,6 @@ timestamps read the same everywhere.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,14 +64,6 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable shared folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(shared_dir(spark), "rdd-checkpoints"))
-    return sc.getCheckpointDir()
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job run's output."""
     return f"{shared_dir(spark)}/civicstar/{label}-{uuid.uuid4().hex[:12]}"

@@ -152,3 +152,49 @@ def ingest_pages(pages: DataFrame, fail_fast: bool = True) -> DataFrame:
         *schemas.RAW_COLUMNS,
         F.col("dataset_year").alias("source_year"),
         yyyymmdd(F.col("fetched_at")).alias("load_date"))
+
+
+FETCHED_SCHEMA = "dataset_year bigint, result_offset bigint, fetched_at timestamp, " \
+                 "attempts bigint, body string"
+
+
+def fetch_pages(plan: DataFrame, fetch, max_attempts: int = 3) -> DataFrame:
+    """Fetch every planned page on the executors.
+
+    ``plan`` has one row per page to request (``dataset_year``, ``result_offset``,
+    ``page_size`` and the change ``mark_text``), for example from
+    :func:`page_offsets`. ``fetch(year, offset, size, mark_text)`` returns the
+    response body as text; it runs inside the tasks, so pages are requested in
+    parallel and never pass through the driver. A body without a ``features``
+    array is retried up to ``max_attempts`` times and then kept as it is, so the
+    inventory and quarantine see it.
+    """
+    import datetime as dt
+    import json
+
+    import pandas as pd
+
+    def valid(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body).get("features"), list)
+        except (ValueError, AttributeError):
+            return False
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for row in batch.itertuples(index=False):
+                body, attempts = None, 0
+                while attempts < max_attempts:
+                    attempts += 1
+                    body = fetch(int(row.dataset_year), int(row.result_offset),
+                                 int(row.page_size), row.mark_text)
+                    if valid(body):
+                        break
+                out.append((row.dataset_year, row.result_offset,
+                            pd.Timestamp(dt.datetime.now(dt.timezone.utc)), attempts, body))
+            yield pd.DataFrame(out, columns=["dataset_year", "result_offset", "fetched_at",
+                                             "attempts", "body"])
+
+    columns = plan.select("dataset_year", "result_offset", "page_size", "mark_text")
+    return columns.mapInPandas(run, FETCHED_SCHEMA)

@@ -105,3 +105,26 @@ def test_change_detection(spark, pages):
     # Mark 1672531250000 ms floors to 00:00:50; rows updated at 00:01:40 are newer.
     kept = changes.changed_rows(feed.ingest_pages(pages), changed)
     assert sorted(r.object_id for r in kept.collect()) == [10, 10, 11, 12]
+
+
+def test_fetch_pages_runs_on_executors_and_retries(spark):
+    # A made-up feed: the first request for offset 2 fails once, then succeeds.
+    calls = {}
+
+    def fake_fetch(year, offset, size, mark_text):
+        calls[(year, offset)] = calls.get((year, offset), 0) + 1
+        if offset == 2 and calls[(year, offset)] == 1:
+            return json.dumps({"error": {"code": 500}})
+        count = min(size, 3 - offset)
+        return json.dumps({"features": [feature(year * 10 + offset + i, offset + i)
+                                        for i in range(count)]})
+
+    plan = spark.createDataFrame([(2023, 3, 2)], "dataset_year bigint, cnt bigint, page_size bigint")
+    offsets = feed.page_offsets(plan, "dataset_year", "cnt", "page_size") \
+        .withColumn("mark_text", F.lit("2023-01-01 00:00:00"))
+    fetched = feed.fetch_pages(offsets, fake_fetch).collect()
+    assert sorted((r.result_offset, r.attempts) for r in fetched) == [(0, 1), (2, 2)]
+    as_pages = spark.createDataFrame(
+        [(i, r.dataset_year, r.result_offset, r.fetched_at, r.body) for i, r in enumerate(fetched)],
+        schemas.FEED_PAGES_SCHEMA)
+    assert sorted(r.object_id for r in feed.ingest_pages(as_pages).collect()) == [0, 1, 2]
