@@ -18,6 +18,7 @@ A refresh run:
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -76,15 +77,27 @@ def _with_year(df: DataFrame) -> DataFrame:
     return df.withColumn(YEAR, utc_year(F.col("open_datetime")))
 
 
+def in_parallel(tasks: list) -> list:
+    """Run independent write jobs concurrently; Spark schedules their tasks together.
+
+    Results come back in order; the first failure is raised after all finish, so
+    nothing is published from a partly failed step.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def write_star(wh: Warehouse, tables_: dict, run_id: str, full: bool = False) -> list[dict]:
     """Write every table as an unpublished whole version (first build or full mode)."""
-    versions = []
-    for name, df in tables_.items():
+    def task(name, df):
         if name == "dim_dates":
-            versions.append(wh.write_version(name, _with_year(df), run_id, [YEAR]))
-        else:
-            versions.append(wh.write_version(name, df, run_id))
-    return versions
+            return lambda: wh.write_version(name, _with_year(df), run_id, [YEAR])
+        return lambda: wh.write_version(name, df, run_id)
+    return in_parallel([task(name, df) for name, df in tables_.items()])
 
 
 def read_star(wh: Warehouse, full: bool = False) -> dict | None:
@@ -151,19 +164,22 @@ def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) ->
                                    ["category_id"])
     locations = star.dim_geography(delta_rows)
     prior_locations = wh.read("dim_geography")
-    versions = [
-        _upsert_by_year(wh, "fact", fact_delta, run_id),
-        _upsert_by_year(wh, "dim_dates", dates_delta, run_id),
-        wh.write_version("dim_categories", categories, run_id),
-    ]
-    if prior_locations is None:
-        versions.append(wh.write_version("dim_geography", locations, run_id))
-    else:
+    def write_locations():
+        if prior_locations is None:
+            return wh.write_version("dim_geography", locations, run_id)
         unseen = locations.join(prior_locations.select("geography_id"), "geography_id",
                                 "left_anti")
         # Skip empty segments so reruns do not accumulate empty folders.
-        if not unseen.isEmpty():
-            versions.append(wh.write_append("dim_geography", unseen, run_id))
+        return None if unseen.isEmpty() else wh.write_append("dim_geography", unseen, run_id)
+
+    wh.published()
+    written = in_parallel([
+        lambda: _upsert_by_year(wh, "fact", fact_delta, run_id),
+        lambda: _upsert_by_year(wh, "dim_dates", dates_delta, run_id),
+        lambda: wh.write_version("dim_categories", categories, run_id),
+        write_locations,
+    ])
+    versions = [v for v in written if v is not None]
     # The report is rebuilt from the tables as they will be once published.
     ahead = wh.state_after(versions)
     report = star.category_month_report_incremental(
