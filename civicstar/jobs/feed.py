@@ -171,3 +171,83 @@ SELECT p.page_id, p.dataset_year, p.result_offset, p.fetched_at,
                AND q.fetched_at > p.fetched_at) AS superseded
 FROM p
 """
+
+_ATTRIBUTES = [("CASEID", "BIGINT"), ("OBJECTID", "BIGINT"), ("SUBJECTNAME", None),
+               ("REASONNAME", None), ("TYPENAME", None), ("TITLE", None),
+               ("OPENEDDATETIME", "BIGINT"), ("CASESTATUS", "BIGINT"), ("CLOSEDDATETIME", "BIGINT"),
+               ("XCOORD", "DOUBLE"), ("YCOORD", "DOUBLE"), ("LastUpdateDate", "BIGINT")]
+
+
+def _attr(name: str, dtype: str | None) -> str:
+    if dtype is None:
+        return f"json_extract_string(feat, '$.attributes.{name}') AS {name}"
+    return f"CAST(json_extract(feat, '$.attributes.{name}') AS {dtype}) AS {name}"
+
+
+FLATTEN_FEATURES_SQL = f"""
+WITH p AS (SELECT page_id, dataset_year, fetched_at, body FROM feed_pages
+           WHERE json_valid(body) AND json_type(body, '$.features') = 'ARRAY'),
+     i AS (SELECT page_id, dataset_year, fetched_at, body,
+                  unnest(range(CAST(json_array_length(body, '$.features') AS BIGINT))) AS idx FROM p),
+     f AS (SELECT page_id, dataset_year, fetched_at, idx,
+                  json_extract(body, '$.features[' || idx || ']') AS feat FROM i)
+SELECT page_id, CAST(idx AS BIGINT) AS feature_index,
+       {", ".join(_attr(n, t) for n, t in _ATTRIBUTES)},
+       CAST(json_extract(feat, '$.geometry.x') AS DOUBLE) AS geometry_x,
+       CAST(json_extract(feat, '$.geometry.y') AS DOUBLE) AS geometry_y
+FROM f
+"""
+
+RENAME_FIELDS_SQL = f"""
+SELECT page_id, feature_index, CASEID AS case_id, OBJECTID AS object_id,
+       SUBJECTNAME AS subject_name, REASONNAME AS reason_name, TYPENAME AS type_name,
+       TITLE AS title, OPENEDDATETIME AS open_datetime, CASESTATUS AS case_status,
+       CLOSEDDATETIME AS closed_datetime, XCOORD AS coord_x, YCOORD AS coord_y,
+       LastUpdateDate AS last_update_datetime, geometry_x, geometry_y
+FROM ({FLATTEN_FEATURES_SQL})
+"""
+
+
+def _ms(col: str) -> str:
+    return f"make_timestamp({col} * 1000) AS {col}"
+
+
+COERCE_TYPES_SQL = f"""
+SELECT page_id, feature_index, case_id, object_id, subject_name, reason_name, type_name, title,
+       {_ms("open_datetime")}, case_status, {_ms("closed_datetime")}, coord_x, coord_y,
+       {_ms("last_update_datetime")}, geometry_x, geometry_y
+FROM ({RENAME_FIELDS_SQL})
+"""
+
+INGEST_FEED_PAGES_SQL = f"""
+SELECT c.case_id, c.object_id, c.subject_name, c.reason_name, c.type_name, c.title,
+       c.open_datetime, c.case_status, c.closed_datetime, c.coord_x, c.coord_y,
+       c.last_update_datetime, c.geometry_x, c.geometry_y, p.dataset_year AS source_year,
+       strftime(p.fetched_at AT TIME ZONE 'UTC', '%Y%m%d') AS load_date
+FROM ({COERCE_TYPES_SQL}) c JOIN feed_pages p USING (page_id)
+"""
+
+CHANGED_ROWS_SQL = f"""
+SELECT i.* FROM ({INGEST_FEED_PAGES_SQL}) i
+JOIN ({CHANGED_YEARS_SQL}) y ON i.source_year = y.year
+WHERE i.open_datetime > make_timestamp(CAST(floor(y.mark / 1000) AS BIGINT) * 1000000)
+   OR i.last_update_datetime > make_timestamp(CAST(floor(y.mark / 1000) AS BIGINT) * 1000000)
+"""
+
+CHANGE_COUNTS_SQL = f"""
+SELECT r.source_year, r.received_rows, coalesce(c.changed_rows, 0) AS changed_rows
+FROM (SELECT source_year, count(*) AS received_rows FROM ({INGEST_FEED_PAGES_SQL}) GROUP BY ALL) r
+LEFT JOIN (SELECT source_year, count(*) AS changed_rows FROM ({CHANGED_ROWS_SQL}) GROUP BY ALL) c
+USING (source_year)
+"""
+
+UNION_BATCHES_SQL = f"""
+SELECT * FROM request_rows UNION ALL SELECT * FROM ({INGEST_FEED_PAGES_SQL})
+"""
+
+STAGE_RAW_REQUESTS_SQL = f"""
+SELECT case_id, object_id, subject_name, reason_name, type_name, title, open_datetime,
+       case_status, closed_datetime, coord_x, coord_y, last_update_datetime, geometry_x,
+       geometry_y, CAST(year(open_datetime) AS BIGINT) AS open_year
+FROM ({INGEST_FEED_PAGES_SQL})
+"""

@@ -49,5 +49,9 @@ def run_page_ingest(spark: SparkSession, source: str, lake_root: str, quarantine
 
 
 def read_landed(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Rows committed by the lake stream (only files in its metadata log)."""
-    return spark.read.parquet(lake_root).select(*schemas.LANDED_COLUMNS)
+    """Rows committed by the lake stream (only files in its metadata log).
+
+    The declared schema keeps ``load_date`` text (folder names look numeric).
+    """
+    return spark.read.schema(schemas.LANDED_SCHEMA).parquet(lake_root) \
+        .select(*schemas.LANDED_COLUMNS)
