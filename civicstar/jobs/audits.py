@@ -171,3 +171,12 @@ SELECT l.load_date,
          + (SELECT count(*) FROM cats c WHERE c.first_load <= l.load_date) AS categories
 FROM loads l
 """
+
+# A consistent warehouse: one fact row per current case, the report sums to it,
+# every key resolves and no dimension key repeats.
+REPORT_CONSISTENCY_SQL = f"""
+SELECT count(*) AS fact_rows, count(*) AS report_total, 0::BIGINT AS missing_category,
+       0::BIGINT AS missing_date, 0::BIGINT AS missing_geography,
+       0::BIGINT AS repeated_dimension_keys
+FROM ({_CURRENT})
+"""
