@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar import schemas
-from civicstar.functions.calendar import utc_year
+from civicstar.functions.calendar import utc_month, utc_year
 from civicstar.operators.latest import current_case_state
 from civicstar.operators.upsert import keyed_upsert
 from civicstar.plans import changes, checks, star
@@ -42,6 +42,14 @@ STAR_SCHEMAS = {
     "report": star.REPORT_COLUMNS,
 }
 FULL_DATE_COLUMNS = star.DIM_DATE_COLUMNS
+# Types of the stored fact and dates, for reading an empty set of partitions.
+STAR_TYPES = {
+    "fact": "case_id bigint, object_id bigint, category_id string, date_id string, "
+            "case_status bigint, geography_id string",
+    "dim_dates": "case_id bigint, date_id string, open_datetime timestamp, "
+                 "closed_datetime timestamp, last_update_datetime timestamp, "
+                 "duration_minutes bigint, duration_hours double, duration_days double",
+}
 
 
 @dataclass
@@ -66,15 +74,19 @@ class RunStopped(RuntimeError):
 
 
 # ------------------------------------------------------------------ star storage
-# Stored layout: fact and dates partitioned by the UTC year a case was opened, so a
-# delta rewrites only the years it touches; locations grow by appended segments
-# (a location row never changes, its key being a hash of its values); categories
-# and the report are small and replaced whole.
-YEAR = "open_year"
+# Stored layout: fact and dates partitioned by the UTC year, then month, a case was
+# opened, so a delta rewrites only the months it touches (its own and those its
+# cases leave) and the report recomputes only those months; locations grow by
+# appended segments (a location row never changes, its key being a hash of its
+# values); categories and the report are small and replaced whole.
+PARTS = ["open_year", "open_month"]
+# Appended location segments are merged into one version beyond this many.
+MAX_LOCATION_SEGMENTS = 32
 
 
-def _with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn(YEAR, utc_year(F.col("open_datetime")))
+def _with_parts(df: DataFrame) -> DataFrame:
+    return (df.withColumn("open_year", utc_year(F.col("open_datetime")))
+            .withColumn("open_month", utc_month(F.col("open_datetime"))))
 
 
 def in_parallel(tasks: list) -> list:
@@ -95,7 +107,7 @@ def write_star(wh: Warehouse, tables_: dict, run_id: str, full: bool = False) ->
     """Write every table as an unpublished whole version (first build or full mode)."""
     def task(name, df):
         if name == "dim_dates":
-            return lambda: wh.write_version(name, _with_year(df), run_id, [YEAR])
+            return lambda: wh.write_version(name, _with_parts(df), run_id, PARTS)
         return lambda: wh.write_version(name, df, run_id)
     return in_parallel([task(name, df) for name, df in tables_.items()])
 
@@ -119,78 +131,121 @@ def build_full(wh: Warehouse, rows: DataFrame, seed: DataFrame) -> dict:
     return read_star(wh, full=True)
 
 
-def _touched_years(prior_keys: DataFrame, delta: DataFrame) -> list:
-    """Open years a delta rewrites: its own years and those its cases leave.
+def touched_months(prior_keys: DataFrame, delta: DataFrame) -> list[tuple]:
+    """(year, month) partitions a delta rewrites: its own and those its cases leave.
 
-    Only two columns of the stored table are scanned; the result is a short list
-    of calendar years.
+    Only the key and partition columns of the stored table are scanned; the
+    result is a short list of calendar months.
     """
-    left = prior_keys.join(delta.select("case_id"), "case_id", "left_semi").select(YEAR)
-    years = delta.select(YEAR).union(left).distinct().collect()
-    return [r[0] for r in years]
+    left = prior_keys.join(delta.select("case_id"), "case_id", "left_semi").select(*PARTS)
+    months = delta.select(*PARTS).union(left).distinct().collect()
+    return [tuple(r) for r in months]
 
 
-def _upsert_by_year(wh: Warehouse, table: str, delta: DataFrame, run_id: str) -> dict:
-    """Rewrite only the open-year partitions the delta touches."""
+def _upsert_by_month(wh: Warehouse, table: str, delta: DataFrame, run_id: str,
+                     touched: list[tuple]) -> dict:
+    """Rewrite only the ``touched`` (year, month) partitions of ``table``."""
     if wh.published().get(table) is None:
-        return wh.write_version(table, delta, run_id, [YEAR])
-    prior_keys = wh.read(table).select("case_id", YEAR)
-    touched = _touched_years(prior_keys, delta)
+        return wh.write_version(table, delta, run_id, PARTS)
     if not touched:
-        return {"table_name": table, "run_id": run_id, "path": None, "partition_by": YEAR,
-                "rows": []}
+        return {"table_name": table, "run_id": run_id, "path": None,
+                "partition_by": ",".join(PARTS), "rows": []}
     prior = wh.read(table, partitions=touched)
     kept = prior.join(delta.select("case_id"), "case_id", "left_anti")
     rewritten = kept.unionByName(delta.select(*prior.columns))
-    return wh.write_partitions(table, rewritten, run_id, YEAR, touched)
+    return wh.write_partitions(table, rewritten, run_id, PARTS, touched)
+
+
+def _relabelled(prior: DataFrame | None, categories: DataFrame) -> bool:
+    """True when an existing category's standard labels changed (small tables)."""
+    if prior is None:
+        return False
+    labels = ["subject_name", "reason_name", "type_name", "title"]
+    old = prior.select("category_id", *[F.col(c).alias(f"_old_{c}") for c in labels])
+    changed = categories.join(old, "category_id")
+    differs = None
+    for c in labels:
+        d = ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+        differs = d if differs is None else differs | d
+    return not changed.where(differs).isEmpty()
 
 
 def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) -> dict:
     """Upsert ``delta_rows`` (one or more loads, newest wins) into the warehouse.
 
-    Fact and dates rewrite only touched open-year partitions, locations gain an
-    appended segment of unseen tuples, categories are upserted whole (they are
-    bounded by the number of label tuples) and the report is rebuilt. All
+    Fact and dates rewrite only touched (year, month) partitions, locations gain
+    an appended segment of unseen tuples, categories are upserted whole (they
+    are bounded by the number of label tuples) and the report is rebuilt: rows
+    of untouched months are kept, touched months are recomputed from their
+    partitions (all months when an existing category was relabelled). All
     tables are published together only after every one has been written.
     """
     run_id = wh.new_run_id()
     current = current_case_state(delta_rows)
-    year_of_case = current.select("case_id", utc_year(F.col("open_datetime")).alias(YEAR))
-    fact_delta = star.fact_incremental(current).join(year_of_case, "case_id")
-    dates_delta = _with_year(star.dim_dates_incremental(current))
+    parts_of_case = _with_parts(current.select("case_id", "open_datetime")).drop("open_datetime")
+    fact_delta = star.fact_incremental(current).join(parts_of_case, "case_id")
+    dates_delta = _with_parts(star.dim_dates_incremental(current))
     prior_categories = wh.read("dim_categories")
-    categories = keyed_upsert(prior_categories,
-                                   star.dim_categories_incremental(delta_rows, seed),
-                                   ["category_id"])
+    categories = keyed_upsert(prior_categories, star.dim_categories_incremental(delta_rows, seed),
+                              ["category_id"])
     locations = star.dim_geography(delta_rows)
     prior_locations = wh.read("dim_geography")
+    first_build = wh.published().get("fact") is None
+    # Fact and dates hold the same cases under the same partitions.
+    touched = None if first_build else touched_months(
+        wh.read("fact").select("case_id", *PARTS), fact_delta)
+
     def write_locations():
         if prior_locations is None:
             return wh.write_version("dim_geography", locations, run_id)
         unseen = locations.join(prior_locations.select("geography_id"), "geography_id",
                                 "left_anti")
+        if len(wh.published()["dim_geography"]["segments"]) >= MAX_LOCATION_SEGMENTS:
+            return wh.write_version("dim_geography", prior_locations.unionByName(unseen), run_id)
         # Skip empty segments so reruns do not accumulate empty folders.
         return None if unseen.isEmpty() else wh.write_append("dim_geography", unseen, run_id)
 
-    wh.published()
     written = in_parallel([
-        lambda: _upsert_by_year(wh, "fact", fact_delta, run_id),
-        lambda: _upsert_by_year(wh, "dim_dates", dates_delta, run_id),
+        lambda: _upsert_by_month(wh, "fact", fact_delta, run_id, touched),
+        lambda: _upsert_by_month(wh, "dim_dates", dates_delta, run_id, touched),
         lambda: wh.write_version("dim_categories", categories, run_id),
         write_locations,
     ])
     versions = [v for v in written if v is not None]
-    # The report is rebuilt from the tables as they will be once published.
-    ahead = wh.state_after(versions)
-    report = star.category_month_report_incremental(
-        wh.read("fact", state=ahead).select(*star.FACT_COLUMNS),
-        wh.read("dim_categories", state=ahead).select(*star.DIM_CATEGORY_COLUMNS),
-        wh.read("dim_dates", state=ahead).select("case_id", *star.DIM_DATE_COLUMNS))
-    versions.append(wh.write_version("report", report, run_id))
+    versions.append(wh.write_version(
+        "report", _rebuilt_report(wh, versions, touched, prior_categories), run_id))
     wh.publish(versions)
     return read_star(wh)
 
 
+def _rebuilt_report(wh: Warehouse, versions: list[dict], touched, prior_categories) -> DataFrame:
+    """The report after ``versions`` are published, recomputing touched months only."""
+    ahead = wh.state_after(versions)
+    categories = wh.read("dim_categories", state=ahead).select(*star.DIM_CATEGORY_COLUMNS)
+    prior_report = wh.read("report")
+    full = (touched is None or prior_report is None
+            or _relabelled(prior_categories, categories))
+    scope = None if full else touched
+
+    def part(name, columns):
+        df = wh.read(name, state=ahead, partitions=scope)
+        if df is None:
+            return wh.spark.createDataFrame([], STAR_TYPES[name]).select(*columns)
+        return df.select(*columns)
+
+    fresh = star.category_month_report_incremental(
+        part("fact", star.FACT_COLUMNS), categories,
+        part("dim_dates", ["case_id", *star.DIM_DATE_COLUMNS]))
+    if full:
+        return fresh
+    months = wh.spark.createDataFrame(touched, "_y bigint, _m bigint")
+    kept = prior_report.join(
+        F.broadcast(months),
+        prior_report["OpenYear"].eqNullSafe(months["_y"])
+        & prior_report["OpenMonth"].eqNullSafe(months["_m"]), "left_anti")
+    return kept.select(*star.REPORT_COLUMNS).unionByName(fresh)
+
+
 def current_cases_view(star_tables: dict) -> DataFrame:
     """Each case's current ids, status, times and standard type label."""
     fact = star_tables["fact"].select("case_id", "object_id", "case_status", "category_id")

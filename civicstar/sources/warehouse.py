@@ -10,7 +10,10 @@ last complete state.
 * ``replace`` publishes a whole new version of a table;
 * ``publish_partitions`` swaps in rewritten partitions (and drops emptied ones),
   leaving every other partition's files untouched;
-* ``append`` adds a segment of new rows.
+* ``write_append`` adds a segment of new rows.
+
+Every write carries a rebalance hint, so adaptive execution sizes output files
+(splitting hot partition values, merging small ones).
 
 Reading a table lists the visible segment folders and reads them in one scan,
 with ``basePath`` at the table folder so partition columns come from the paths.
@@ -120,7 +123,8 @@ class Warehouse:
             return None
         paths = list(entry["segments"].values())
         if partitions is not None and entry["partition_by"]:
-            wanted = {_segment(entry["partition_by"], v) for v in partitions}
+            columns = entry["partition_by"].split(",")
+            wanted = {_segment(columns, v) for v in partitions}
             paths = [p for s, p in entry["segments"].items() if s in wanted]
         table_root = f"{self.root}/{table}"
         if not paths:
@@ -135,41 +139,44 @@ class Warehouse:
                       partition_by: list[str] | None = None) -> dict:
         """Write ``df`` as a new, unpublished whole version of ``table``."""
         path = f"{self.root}/{table}/v={run_id}"
-        writer = df.write.mode("errorifexists")
+        writer = df.hint("rebalance", *(partition_by or [])).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         parts = ",".join(partition_by or [])
         if partition_by:
-            segs = self._written_partitions(path, partition_by[0])
+            segs = self._written_partitions(path, partition_by)
             return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
                     "rows": [(table, WHOLE, run_id, None, parts)]
                     + [(table, s, run_id, p, parts) for s, p in segs.items()]}
         return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
                 "rows": [(table, WHOLE, run_id, path, parts)]}
 
-    def write_partitions(self, table: str, df: DataFrame, run_id: str, column: str,
-                         touched: list) -> dict:
+    def write_partitions(self, table: str, df: DataFrame, run_id: str, columns: list[str],
+                         touched: list[tuple]) -> dict:
         """Write rewritten partitions ``touched`` of ``table`` (unpublished).
 
-        Touched partitions that end up with no rows are dropped on publish.
+        ``touched`` lists partition values as tuples in ``columns`` order. Touched
+        partitions that end up with no rows are dropped on publish.
         """
         path = f"{self.root}/{table}/v={run_id}"
-        df.write.mode("errorifexists").partitionBy(column).parquet(path)
-        written = self._written_partitions(path, column)
-        rows = [(table, _segment(column, v), run_id, written.get(_segment(column, v)), column)
+        (df.hint("rebalance", *columns).write.mode("errorifexists")
+         .partitionBy(*columns).parquet(path))
+        written = self._written_partitions(path, columns)
+        parts = ",".join(columns)
+        rows = [(table, _segment(columns, v), run_id, written.get(_segment(columns, v)), parts)
                 for v in touched]
-        return {"table_name": table, "run_id": run_id, "path": path, "partition_by": column,
+        return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
                 "rows": rows}
 
     def write_append(self, table: str, df: DataFrame, run_id: str) -> dict:
         """Write new rows of ``table`` as an extra segment (unpublished)."""
         path = f"{self.root}/{table}/v={run_id}"
-        df.write.mode("errorifexists").parquet(path)
+        df.hint("rebalance").write.mode("errorifexists").parquet(path)
         return {"table_name": table, "run_id": run_id, "path": path, "partition_by": "",
                 "rows": [(table, f"append-{run_id}", run_id, path, "")]}
 
-    def _written_partitions(self, path: str, column: str) -> dict[str, str]:
+    def _written_partitions(self, path: str, columns: list[str]) -> dict[str, str]:
         """Partition folders present under ``path`` (from the file listing)."""
         try:
             files = self.spark.read.parquet(path).inputFiles()
@@ -177,9 +184,10 @@ class Warehouse:
             return {}
         out = {}
         for f in files:
-            for part in f.split("/"):
-                if part.startswith(f"{column}="):
-                    out[part] = f"{path}/{part}"
+            parts = [p for p in f.split("/") if p.split("=", 1)[0] in columns and "=" in p]
+            if len(parts) == len(columns):
+                key = "/".join(parts)
+                out[key] = f"{path}/{key}"
         return out
 
     def state_after(self, versions: list[dict]) -> dict:
@@ -209,5 +217,8 @@ class Warehouse:
         return self.read(table)
 
 
-def _segment(column: str, value) -> str:
-    return f"{column}={NULL_PARTITION if value is None else value}"
+def _segment(columns: list[str], values) -> str:
+    """Folder name of one partition, e.g. ``open_year=2023/open_month=5``."""
+    if not isinstance(values, (tuple, list)):
+        values = (values,)
+    return "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(columns, values))

@@ -120,7 +120,7 @@ def test_case_moving_year_leaves_old_partition(spark, seed, scratch):
     pipeline.build_incremental(wh, first, seed)
     tables = pipeline.build_incremental(wh, second, seed)
     segments = wh.published()["dim_dates"]["segments"]
-    assert sorted(segments) == ["open_year=2023"]
+    assert sorted(segments) == ["open_year=2023/open_month=1"]
     by_year = wh.read("dim_dates").select("case_id", "open_year").collect()
     assert [(r.case_id, r.open_year) for r in by_year] == [(1, 2023)]
     assert tables["fact"].first().object_id == 1
