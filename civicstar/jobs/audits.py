@@ -65,15 +65,24 @@ def snapshot_delta_equivalence(spark: SparkSession, root: str,
     rows, seed = tables.read_request_rows(spark, root), tables.read_seed_table(spark, root)
     seed = cats.validate_seed(seed)
     folder = new_run_dir(spark, "equivalence")
-    stepwise = Warehouse(spark, f"{folder}/stepwise")
-    state = pipeline.build_incremental(stepwise, rows.where(F.col("load_date") <= snapshot_last),
-                                       seed)
-    later = rows.where(F.col("load_date") > snapshot_last)
     # The list of load dates is small: one entry per landed fetch.
-    for (load_date,) in later.select("load_date").distinct().orderBy("load_date").collect():
-        state = pipeline.build_incremental(stepwise, rows.where(F.col("load_date") == load_date),
+    later = [r[0] for r in rows.where(F.col("load_date") > snapshot_last)
+             .select("load_date").distinct().orderBy("load_date").collect()]
+
+    def stepwise():
+        wh = Warehouse(spark, f"{folder}/stepwise")
+        state = pipeline.build_incremental(wh, rows.where(F.col("load_date") <= snapshot_last),
                                            seed)
-    onepass = pipeline.build_incremental(Warehouse(spark, f"{folder}/onepass"), rows, seed)
+        for load_date in later:
+            state = pipeline.build_incremental(wh, rows.where(F.col("load_date") == load_date),
+                                               seed)
+        return state
+
+    def onepass():
+        return pipeline.build_incremental(Warehouse(spark, f"{folder}/onepass"), rows, seed)
+
+    state, onepass_state = pipeline.in_parallel([stepwise, onepass])
+    onepass = onepass_state
     return pipeline.compare_tables(spark, state, onepass, ("rows_stepwise", "rows_onepass"))
 
 

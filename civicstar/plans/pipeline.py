@@ -338,18 +338,31 @@ class Pipeline:
         return self.spark.createDataFrame(rows, schemas.LEDGER_SCHEMA)
 
 
+def table_difference(a: DataFrame, b: DataFrame) -> tuple[int, int, int]:
+    """(rows of a, rows of b, distinct rows whose counts differ), in one job.
+
+    Rows are tagged +1 / -1 and summed per distinct row; equal multisets leave
+    every sum at zero. The grouping aggregates map-side, so repeated rows cost
+    nothing extra in the shuffle.
+    """
+    tagged = a.withColumn("_t", F.lit(1)).unionByName(b.select(*a.columns).withColumn("_t", F.lit(-1)))
+    per_row = tagged.groupBy(*a.columns).agg(F.sum("_t").alias("_d"),
+                                              F.count_if(F.col("_t") == 1).alias("_a"),
+                                              F.count_if(F.col("_t") == -1).alias("_b"))
+    out = per_row.agg(F.sum("_a"), F.sum("_b"), F.count_if(F.col("_d") != 0)).first()
+    return int(out[0] or 0), int(out[1] or 0), int(out[2] or 0)
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when both hold the same multiset of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return table_difference(a, b)[2] == 0
 
 
 def compare_tables(spark: SparkSession, first: dict, second: dict,
                    labels=("rows_after_first", "rows_after_second")) -> DataFrame:
     """Row counts of each warehouse table in two states, and whether they agree."""
-    out = []
-    names = {"fact": "fact"}
-    for name in star.StarTables.NAMES:
-        a, b = first[name], second[name]
-        out.append((names.get(name, name), a.count(), b.count(), same_rows(a, b)))
+    names = list(star.StarTables.NAMES)
+    diffs = in_parallel([lambda n=n: table_difference(first[n], second[n]) for n in names])
+    out = [(n, a, b, d == 0) for n, (a, b, d) in zip(names, diffs)]
     schema = f"table_name string, {labels[0]} bigint, {labels[1]} bigint, same boolean"
     return spark.createDataFrame(out, schema)
