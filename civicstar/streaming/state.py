@@ -3,7 +3,9 @@
 Each micro-batch is handled with ``foreachBatch``: the batch is reduced to one
 version per key (a map-side partial aggregate, so a hot key is never gathered in
 one task), merged with the stored state of the keys it touches, and the new
-state versions are published together under the batch id. A batch whose id is
+state versions are published together under the batch id. Current rows are
+stored by open year and month, so a batch rewrites only the months its cases
+enter or leave. A batch whose id is
 already published is skipped, so a restart that replays it changes nothing;
 a batch that fails before publishing leaves the previous state in place.
 
@@ -18,14 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar import schemas
+from civicstar.functions.calendar import utc_month, utc_year
 from civicstar.operators import categories as cats
 from civicstar.operators.latest import current_case_state
-from civicstar.operators.upsert import keyed_upsert
 from civicstar.plans import checks, reports, star
 from civicstar.sources.warehouse import Warehouse
 from civicstar.streaming import file_stream
 
-ROWS = "rows"
+# Stored current rows are partitioned like the warehouse's fact and dates.
+PARTS = ["open_year", "open_month"]
 
 
 def row_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -42,23 +45,66 @@ class BatchState:
         runs = [v["run_id"] for v in self.wh.published().values()]
         return max((int(r.split("-")[1]) for r in runs if r.startswith("batch-")), default=-1)
 
-    def read(self, name: str) -> DataFrame | None:
-        entry = self.wh.published().get(name)
-        return None if entry is None else self.wh.spark.read.parquet(entry["path"])
+    def read(self, name: str, partitions: list | None = None) -> DataFrame | None:
+        return self.wh.read(name, partitions=partitions)
 
-    def publish(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        run_id = f"batch-{batch_id:012d}-{Warehouse.new_run_id()}"
-        self.wh.publish([self.wh.write_version(n, df, run_id) for n, df in tables.items()])
+    def run_id(self, batch_id: int) -> str:
+        return f"batch-{batch_id:012d}-{Warehouse.new_run_id()}"
 
+    def publish(self, batch_id: int, tables: dict[str, DataFrame], extra: list | None = None,
+                run_id: str | None = None) -> None:
+        run_id = run_id or self.run_id(batch_id)
+        versions = [self.wh.write_version(n, df, run_id) for n, df in tables.items()]
+        self.wh.publish(versions + (extra or []))
 
-def merge_current(prior: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """New current rows of the cases in ``batch``, and their previous rows."""
-    incoming = batch.where(F.col("case_id").isNotNull()).select(*schemas.CURRENT_COLUMNS)
-    if prior is None:
-        return current_case_state(incoming), None
-    touched = incoming.select("case_id").distinct()
-    before = prior.join(touched, "case_id", "left_semi").select(*schemas.CURRENT_COLUMNS)
-    return current_case_state(incoming.unionByName(before)), before
+
+class CurrentRows:
+    """Current row of every case, stored by open year and month.
+
+    A batch touches only the months its cases enter or leave; other months'
+    files are never rewritten. Rows arriving late or out of order win only by
+    the version order, because the merge re-ranks the stored row of each
+    touched case together with the batch's rows.
+    """
+
+    TABLE = "current"
+
+    def __init__(self, state: BatchState):
+        self.state = state
+
+    def merge(self, batch: DataFrame, run_id: str):
+        """(version to publish, new current rows, their previous rows) for a batch."""
+        wh = self.state.wh
+        incoming = current_case_state(
+            batch.where(F.col("case_id").isNotNull()).select(*schemas.CURRENT_COLUMNS))
+        stored = self.state.read(self.TABLE)
+        if stored is None:
+            winners = incoming
+            return (wh.write_version(self.TABLE, _with_parts(winners), run_id, PARTS),
+                    winners, None)
+        keys = incoming.select("case_id")
+        # Months holding the stored rows of this batch's cases (two columns scanned).
+        held = [tuple(r) for r in stored.select("case_id", *PARTS)
+                .join(keys, "case_id", "left_semi").select(*PARTS).distinct().collect()]
+        before = (self.state.read(self.TABLE, partitions=held)
+                  .join(keys, "case_id", "left_semi").select(*schemas.CURRENT_COLUMNS)
+                  if held else None)
+        winners = incoming if before is None else current_case_state(incoming.unionByName(before))
+        new_months = [tuple(r) for r in _with_parts(winners).select(*PARTS).distinct().collect()]
+        touched = sorted(set(held) | set(new_months), key=repr)
+        prior = self.state.read(self.TABLE, partitions=touched)
+        kept = prior.join(keys, "case_id", "left_anti")
+        rewritten = kept.unionByName(_with_parts(winners).select(*prior.columns))
+        return wh.write_partitions(self.TABLE, rewritten, run_id, PARTS, touched), winners, before
+
+    def rows(self) -> DataFrame | None:
+        current = self.state.read(self.TABLE)
+        return None if current is None else current.select(*schemas.CURRENT_COLUMNS)
+
+
+def _with_parts(df: DataFrame) -> DataFrame:
+    return (df.withColumn("open_year", utc_year(F.col("open_datetime")))
+            .withColumn("open_month", utc_month(F.col("open_datetime"))))
 
 
 def _month_groups(current_rows: DataFrame, seed: DataFrame, sign: int) -> DataFrame:
@@ -77,18 +123,17 @@ class CurrentStateSink:
 
     def __init__(self, spark: SparkSession, root: str):
         self.state = BatchState(spark, root)
+        self.current = CurrentRows(self.state)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.state.last_batch():
             return
-        prior = self.state.read("current")
-        winners, _ = merge_current(prior, batch)
-        merged = keyed_upsert(prior, winners, ["case_id"]) if prior is not None else winners
-        self.state.publish(batch_id, {"current": merged})
+        run_id = self.state.run_id(batch_id)
+        version, _, _ = self.current.merge(batch, run_id)
+        self.state.publish(batch_id, {}, [version], run_id)
 
     def result(self) -> DataFrame | None:
-        current = self.state.read("current")
-        return None if current is None else current.select(*schemas.CURRENT_COLUMNS)
+        return self.current.rows()
 
 
 class MonthlyCountsSink:
@@ -100,20 +145,19 @@ class MonthlyCountsSink:
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame):
         self.state = BatchState(spark, root)
+        self.current = CurrentRows(self.state)
         self.seed = seed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.state.last_batch():
             return
-        prior = self.state.read("current")
-        winners, before = merge_current(prior, batch)
+        run_id = self.state.run_id(batch_id)
+        version, winners, before = self.current.merge(batch, run_id)
         delta = _month_groups(winners, self.seed, 1)
         if before is not None:
             delta = delta.unionByName(_month_groups(before, self.seed, -1))
-        counts = _add_counts(self.state.read("report"), delta, star.REPORT_KEYS,
-                             "RecCount")
-        merged = keyed_upsert(prior, winners, ["case_id"]) if prior is not None else winners
-        self.state.publish(batch_id, {"current": merged, "report": counts})
+        counts = _add_counts(self.state.read("report"), delta, star.REPORT_KEYS, "RecCount")
+        self.state.publish(batch_id, {"report": counts}, [version], run_id)
 
     def result(self) -> DataFrame | None:
         report = self.state.read("report")
