@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.operators import categories as cats
-from civicstar.plans import audits, pipeline
+from civicstar.plans import audits, loads
 from civicstar.jobs.models import CURRENT_CASES_SQL as _CURRENT
 from civicstar.jobs.models import VERSION_ORDER_SQL as _ORDER
 from civicstar.session import new_run_dir, use_utc
@@ -54,7 +54,7 @@ def report_consistency(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     rows, seed = tables.read_request_rows(spark, root), tables.read_seed_table(spark, root)
     wh = Warehouse(spark, new_run_dir(spark, "consistency"))
-    star_tables = pipeline.build_incremental(wh, rows, cats.validate_seed(seed))
+    star_tables = loads.build_incremental(wh, rows, cats.validate_seed(seed))
     return audits.star_consistency(star_tables)
 
 
@@ -71,19 +71,19 @@ def snapshot_delta_equivalence(spark: SparkSession, root: str,
 
     def stepwise():
         wh = Warehouse(spark, f"{folder}/stepwise")
-        state = pipeline.build_incremental(wh, rows.where(F.col("load_date") <= snapshot_last),
+        state = loads.build_incremental(wh, rows.where(F.col("load_date") <= snapshot_last),
                                            seed)
         for load_date in later:
-            state = pipeline.build_incremental(wh, rows.where(F.col("load_date") == load_date),
+            state = loads.build_incremental(wh, rows.where(F.col("load_date") == load_date),
                                                seed)
         return state
 
     def onepass():
-        return pipeline.build_incremental(Warehouse(spark, f"{folder}/onepass"), rows, seed)
+        return loads.build_incremental(Warehouse(spark, f"{folder}/onepass"), rows, seed)
 
-    state, onepass_state = pipeline.in_parallel([stepwise, onepass])
+    state, onepass_state = loads.in_parallel([stepwise, onepass])
     onepass = onepass_state
-    return pipeline.compare_tables(spark, state, onepass, ("rows_stepwise", "rows_onepass"))
+    return loads.compare_tables(spark, state, onepass, ("rows_stepwise", "rows_onepass"))
 
 
 # ----------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from civicstar.functions.durations import duration_minutes as minutes_between, r
 from civicstar.operators import categories as cats
 from civicstar.operators.latest import current_case_state as latest_case_versions
 from civicstar.operators.latest import current_in_load
-from civicstar.plans import pipeline, reports, star
+from civicstar.plans import loads, reports, star
 from civicstar.session import new_run_dir, use_utc
 from civicstar.sources import tables
 from civicstar.sources.warehouse import Warehouse
@@ -137,7 +137,7 @@ def build_star_full(spark: SparkSession, root: str) -> DataFrame:
     """Full rebuild of all five tables; returns the stored report."""
     rows, seed = _inputs(spark, root)
     wh = Warehouse(spark, new_run_dir(spark, "star_full"))
-    return pipeline.build_full(wh, rows, cats.validate_seed(seed))["report"]
+    return loads.build_full(wh, rows, cats.validate_seed(seed))["report"]
 
 
 def star_join_hashed(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +188,7 @@ def build_star_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def _incremental(spark: SparkSession, rows: DataFrame, seed: DataFrame) -> dict:
     wh = Warehouse(spark, new_run_dir(spark, "star_incremental"))
-    return pipeline.build_incremental(wh, rows, cats.validate_seed(seed))
+    return loads.build_incremental(wh, rows, cats.validate_seed(seed))
 
 
 def star_join_by_case(spark: SparkSession, root: str,
@@ -222,14 +222,14 @@ def seed_remap_relabel(spark: SparkSession, root: str) -> DataFrame:
     rows, seed = _inputs(spark, root)
     seed = cats.validate_seed(seed)
     wh = Warehouse(spark, new_run_dir(spark, "seed_remap"))
-    before = pipeline.build_incremental(wh, rows, seed)
+    before = loads.build_incremental(wh, rows, seed)
     suggestions = reports.suggest_label_mappings(rows, seed)
     extra = suggestions.groupBy(*schemas.LABELS).agg(
         F.min(F.struct("std_type_name", "std_title")).alias("m")).select(
         *schemas.LABELS, F.col("m.std_type_name").alias("std_type_name"),
         F.col("m.std_title").alias("std_title"), F.lit(None).cast("string").alias("source"))
     new_seed = seed.unionByName(extra)
-    after = pipeline.build_incremental(wh, rows.where(F.lit(False)), new_seed)
+    after = loads.build_incremental(wh, rows.where(F.lit(False)), new_seed)
     old = before["dim_categories"].select(
         "category_id", F.col("type_name").alias("old_type_name"),
         F.col("source").alias("old_source"))

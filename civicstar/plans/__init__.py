@@ -1 +1 @@
-"""Models, checks, reports and pipelines composed from the operators."""
+"""Models, checks, reports and load runs composed from the operators."""

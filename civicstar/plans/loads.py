@@ -268,7 +268,7 @@ class RunResult:
         return current_cases_view(self.tables)
 
 
-class Pipeline:
+class LoadRunner:
     """Scheduled refresh runs over one warehouse root."""
 
     def __init__(self, spark: SparkSession, root: str, clock=time.time):

@@ -1,4 +1,4 @@
-"""Declared schemas of every table the pipeline reads or writes.
+"""Declared schemas of every table the loads read or write.
 
 Reading with a declared schema (never inference) keeps types stable when a batch
 happens to hold only NULLs in a column, and lets the Parquet reader prune columns.

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicstar.operators.latest import current_case_state
-from civicstar.plans import checks, pipeline, star
+from civicstar.plans import checks, loads, star
 from civicstar.sources.warehouse import Warehouse
 from tests.builders import request, rows_df, seed_df
 
@@ -117,8 +117,8 @@ def test_case_moving_year_leaves_old_partition(spark, seed, scratch):
     wh = Warehouse(spark, scratch)
     first = rows_df(spark, [REQUESTS[6]])
     second = rows_df(spark, [REQUESTS[0][:-1] + ("20230703",)])
-    pipeline.build_incremental(wh, first, seed)
-    tables = pipeline.build_incremental(wh, second, seed)
+    loads.build_incremental(wh, first, seed)
+    tables = loads.build_incremental(wh, second, seed)
     segments = wh.published()["dim_dates"]["segments"]
     assert sorted(segments) == ["open_year=2023/open_month=1"]
     by_year = wh.read("dim_dates").select("case_id", "open_year").collect()

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from civicstar.operators.latest import current_case_state
-from civicstar.plans import checks, pipeline, reports
+from civicstar.plans import checks, loads, reports
 from civicstar.sources import feed, tables
 from civicstar.streaming import pages, state
 
@@ -40,13 +40,13 @@ def test_current_state_and_counts_any_order(spark, data_dir, scratch):
     os.makedirs(landing)
     cur = state.CurrentStateSink(spark, f"{scratch}/cur")
     stream_folders(spark, parts, cur, f"{scratch}/ck_cur", landing)
-    assert pipeline.same_rows(cur.result(), current_case_state(rows))
+    assert loads.same_rows(cur.result(), current_case_state(rows))
     counts = state.MonthlyCountsSink(spark, f"{scratch}/rep", seed)
     state.run_row_stream(spark, landing, counts, f"{scratch}/ck_rep")
-    assert pipeline.same_rows(counts.result(), reports.incremental_report(rows, seed))
+    assert loads.same_rows(counts.result(), reports.incremental_report(rows, seed))
     summary = state.CheckCountsSink(spark, f"{scratch}/chk", seed)
     state.run_row_stream(spark, landing, summary, f"{scratch}/ck_chk")
-    assert pipeline.same_rows(summary.result(), checks.check_summary(rows, seed))
+    assert loads.same_rows(summary.result(), checks.check_summary(rows, seed))
 
 
 def test_replayed_batch_is_skipped(spark, data_dir, scratch):
@@ -54,7 +54,7 @@ def test_replayed_batch_is_skipped(spark, data_dir, scratch):
     sink = state.CurrentStateSink(spark, f"{scratch}/s")
     sink(rows, 0)
     sink(rows.where("load_date = '20231201'").withColumn("object_id", F.lit(-1).cast("bigint")), 0)
-    assert pipeline.same_rows(sink.result(), current_case_state(rows))
+    assert loads.same_rows(sink.result(), current_case_state(rows))
 
 
 def test_page_ingest_restart(spark, data_dir, scratch):
@@ -64,7 +64,7 @@ def test_page_ingest_restart(spark, data_dir, scratch):
     pages.run_page_ingest(spark, source, *args)
     landed = pages.read_landed(spark, f"{scratch}/lake")
     expected = feed.ingest_pages(tables.read_feed_pages(spark, f"{data_dir}/sf0.01"))
-    assert pipeline.same_rows(landed, expected)
+    assert loads.same_rows(landed, expected)
     bad = spark.read.parquet(f"{scratch}/quarantine")
     assert bad.count() == feed.quarantined_pages(
         tables.read_feed_pages(spark, f"{data_dir}/sf0.01")).count()

@@ -1,10 +1,10 @@
-"""Publishing, upserts, and whole pipeline runs: rerun, recovery, equivalence."""
+"""Publishing, upserts, and whole load runs: rerun, recovery, equivalence."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from civicstar.operators.upsert import keyed_upsert
-from civicstar.plans import pipeline, star
+from civicstar.plans import loads, star
 from civicstar.sources import lake
 from civicstar.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def test_raw_reset_keeps_schema(spark, scratch):
 
 @pytest.fixture(scope="module")
 def src(spark, data_dir):
-    return pipeline.Sources.from_folder(spark, f"{data_dir}/sf0.001")
+    return loads.Sources.from_folder(spark, f"{data_dir}/sf0.001")
 
 
 def test_stepwise_equals_one_pass(spark, src, scratch):
@@ -44,18 +44,18 @@ def test_stepwise_equals_one_pass(spark, src, scratch):
     step = Warehouse(spark, f"{scratch}/step")
     dates = [r[0] for r in rows.select("load_date").distinct().orderBy("load_date").collect()]
     for d in dates:
-        state = pipeline.build_incremental(step, rows.where(F.col("load_date") == d), seed)
-    once = pipeline.build_incremental(Warehouse(spark, f"{scratch}/once"), rows, seed)
+        state = loads.build_incremental(step, rows.where(F.col("load_date") == d), seed)
+    once = loads.build_incremental(Warehouse(spark, f"{scratch}/once"), rows, seed)
     for name in star.StarTables.NAMES:
-        assert pipeline.same_rows(state[name], once[name]), name
+        assert loads.same_rows(state[name], once[name]), name
     fact_rows = once["fact"].count()
     assert once["report"].agg(F.sum("RecCount")).first()[0] == fact_rows
 
 
 def test_refresh_rerun_and_resume(spark, src, scratch):
     clock = iter(range(1_700_000_000, 1_700_001_000, 7))
-    run = pipeline.Pipeline(spark, f"{scratch}/a", clock=lambda: next(clock))
-    with pytest.raises(pipeline.RunStopped):
+    run = loads.LoadRunner(spark, f"{scratch}/a", clock=lambda: next(clock))
+    with pytest.raises(loads.RunStopped):
         run.refresh(src, stop_after_stage=True)
     ledger_before = run.ledger().count()
     assert ledger_before == src.load_ledger.count()
@@ -65,9 +65,9 @@ def test_refresh_rerun_and_resume(spark, src, scratch):
     assert second.changed_years == [] and second.ledger_rows.count() == 0
     assert run.ledger().count() == ledger_before + len(first.changed_years)
     for name in star.StarTables.NAMES:
-        assert pipeline.same_rows(first.tables[name], second.tables[name]), name
-    fresh = pipeline.Pipeline(spark, f"{scratch}/b").refresh(src)
-    assert pipeline.same_rows(first.current_cases(), fresh.current_cases())
+        assert loads.same_rows(first.tables[name], second.tables[name]), name
+    fresh = loads.LoadRunner(spark, f"{scratch}/b").refresh(src)
+    assert loads.same_rows(first.current_cases(), fresh.current_cases())
     ledger = {r.year: r for r in first.ledger_rows.collect()}
     for r in ledger.values():
         assert r.job_runtime == r.job_end - r.job_start and r.pq_path.endswith(first.run_id)
