@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicstar.operators import categories as cats
 from civicstar.plans import audits, loads
+from civicstar.plans.parallel import in_parallel
 from civicstar.jobs.models import CURRENT_CASES_SQL as _CURRENT
 from civicstar.jobs.models import VERSION_ORDER_SQL as _ORDER
 from civicstar.session import new_run_dir, use_utc
@@ -81,7 +82,7 @@ def snapshot_delta_equivalence(spark: SparkSession, root: str,
     def onepass():
         return loads.build_incremental(Warehouse(spark, f"{folder}/onepass"), rows, seed)
 
-    state, onepass_state = loads.in_parallel([stepwise, onepass])
+    state, onepass_state = in_parallel([stepwise, onepass])
     onepass = onepass_state
     return loads.compare_tables(spark, state, onepass, ("rows_stepwise", "rows_onepass"))
 

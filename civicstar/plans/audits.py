@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicstar import schemas
 from civicstar.functions.calendar import utc_year
 from civicstar.operators import categories as cats
+from civicstar.plans.parallel import in_parallel
 from civicstar.operators.latest import (
     current_case_state, current_in_load, latest_per_key, version_order)
 
@@ -116,10 +117,11 @@ def replay_load_history(rows: DataFrame, seed: DataFrame) -> DataFrame:
     loads = rows.select("load_date").distinct()
     first_seen = (cats.distinct_labels_by_first_load(rows, seed)
                   .groupBy("load_date").agg(F.count(F.lit(1)).alias("new_categories")))
-    seed_rows = seed.agg(F.count(F.lit(1)).alias("_seed_rows")).withColumn("_k", F.lit(1))
+    # The mapping is a small, validated table: its size is one number.
+    seed_rows = seed.count()
     table = (loads.join(per_date, "load_date", "left").join(first_seen, "load_date", "left")
              .fillna(0, ["new_cases", "updated_cases", "open_change", "new_categories"])
-             .withColumn("_k", F.lit(1)).join(seed_rows, "_k"))
+             .withColumn("_seed_rows", F.lit(seed_rows)))
     # One row per load date reaches these running sums.
     upto = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return table.select(
@@ -139,33 +141,39 @@ def current_in_load_by_date(rows: DataFrame) -> DataFrame:
 
 
 def star_consistency(star_tables: dict) -> DataFrame:
-    """One row: fact rows, report total, unresolved fact keys, repeated dimension keys."""
+    """One row: fact rows, report total, unresolved fact keys, repeated dimension keys.
+
+    Each figure is a one-row aggregate over the stored tables. They run as
+    concurrent jobs and come back as six numbers, so no join combines them.
+    """
     fact = star_tables["fact"]
-    one = F.lit(1).alias("_k")
+    names = ["fact_rows", "report_total", "missing_category", "missing_date",
+             "missing_geography", "repeated_dimension_keys"]
+
+    def metric(df: DataFrame, name: str, value=None) -> DataFrame:
+        value = F.count(F.lit(1)) if value is None else value
+        return df.agg(value.cast("bigint").alias("value")).select(
+            F.lit(name).alias("metric"), "value")
 
-    def missing(dim: DataFrame, key: str, name: str) -> DataFrame:
-        return (fact.select(key).join(dim.select(key), key, "left_anti")
-                .agg(F.count(F.lit(1)).alias(name)).select("*", one))
+    def missing(dim: DataFrame, key: str) -> DataFrame:
+        return fact.select(key).join(dim.select(key), key, "left_anti")
 
     def repeated(dim: DataFrame, key: str) -> DataFrame:
-        return dim.groupBy(key).count().where("count > 1").select(F.col(key).alias("_key"))
+        return dim.groupBy(key).count().where("count > 1").select(
+            F.col(key).cast("string").alias("_key"))
 
     parts = [
-        fact.agg(F.count(F.lit(1)).alias("fact_rows")).select("*", one),
-        star_tables["report"].agg(F.sum("RecCount").cast("bigint").alias("report_total"))
-        .select("*", one),
-        missing(star_tables["dim_categories"], "category_id", "missing_category"),
-        missing(star_tables["dim_dates"], "case_id", "missing_date"),
-        missing(star_tables["dim_geography"], "geography_id", "missing_geography"),
-        repeated(star_tables["dim_categories"], "category_id")
-        .unionByName(repeated(star_tables["dim_dates"], "case_id").select(
-            F.col("_key").cast("string").alias("_key")))
-        .unionByName(repeated(star_tables["dim_geography"], "geography_id"))
-        .agg(F.count(F.lit(1)).alias("repeated_dimension_keys")).select("*", one),
+        metric(fact, "fact_rows"),
+        metric(star_tables["report"], "report_total",
+               F.coalesce(F.sum("RecCount"), F.lit(0))),
+        metric(missing(star_tables["dim_categories"], "category_id"), "missing_category"),
+        metric(missing(star_tables["dim_dates"], "case_id"), "missing_date"),
+        metric(missing(star_tables["dim_geography"], "geography_id"), "missing_geography"),
+        metric(repeated(star_tables["dim_categories"], "category_id")
+               .unionByName(repeated(star_tables["dim_dates"], "case_id"))
+               .unionByName(repeated(star_tables["dim_geography"], "geography_id")),
+               "repeated_dimension_keys"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, "_k")
-    return out.select("fact_rows", F.coalesce("report_total", F.lit(0)).cast("bigint")
-                      .alias("report_total"), "missing_category", "missing_date",
-                      "missing_geography", "repeated_dimension_keys")
+    values = in_parallel([lambda p=p: p.first()["value"] for p in parts])
+    schema = ", ".join(f"{n} bigint" for n in names)
+    return fact.sparkSession.createDataFrame([tuple(int(v or 0) for v in values)], schema)

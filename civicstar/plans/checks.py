@@ -115,28 +115,47 @@ def check_counts(rows: DataFrame, seed: DataFrame, keys: list[str]) -> DataFrame
     return out.fillna(0)
 
 
-def _overall_counts(rows: DataFrame, seed: DataFrame) -> DataFrame:
-    """One row holding the overall failure count of every check.
+def summary_from_counts(parts: list[DataFrame]) -> DataFrame:
+    """One row per check from one-row count frames ``(check_name, failures)``.
 
-    Every part is a global aggregate (exactly one row), so they combine on a
-    constant key.
+    The parts are stacked with a union (no join), then severity and status added.
     """
-    one = F.lit(1).alias("_k")
-    row_level = rows.agg(
-        F.count_if(F.col("case_id").isNull()).alias("not_null_case_id"),
-        F.count_if(status_mismatch()).alias("case_status_closed_date_mismatch"),
-        F.count_if(opened_after_closed()).alias("open_date_after_closed_date")).select("*", one)
-    unique = check_unique(rows).agg(F.count(F.lit(1)).alias("unique_case_id")).select("*", one)
-    accepted = check_accepted_values(rows).agg(
-        F.count(F.lit(1)).alias("accepted_values_case_status")).select("*", one)
-    new = check_new_categories(rows, seed).agg(
-        F.count(F.lit(1)).alias("category_new")).select("*", one)
-    return row_level.join(unique, "_k").join(accepted, "_k").join(new, "_k").drop("_k")
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    severity = F.create_map(*[x for name, sev in CHECKS for x in (F.lit(name), F.lit(sev))])
+    return long.select(
+        "check_name", severity[F.col("check_name")].alias("severity"),
+        F.col("failures").cast("bigint").alias("failures"),
+        F.when(F.col("failures") == 0, F.lit("pass"))
+        .otherwise(severity[F.col("check_name")]).alias("status"))
+
+
+def counted(df: DataFrame, name: str) -> DataFrame:
+    """``(check_name, failures)`` for the rows of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(name).alias("check_name"), "failures")
 
 
 def check_summary(rows: DataFrame, seed: DataFrame) -> DataFrame:
     """One row per check with failures, severity and status (pass/warn/error)."""
-    return summary_rows(_overall_counts(rows, seed), [])
+    row_level = rows.agg(
+        F.count_if(F.col("case_id").isNull()).alias("not_null_case_id"),
+        F.count_if(status_mismatch()).alias("case_status_closed_date_mismatch"),
+        F.count_if(opened_after_closed()).alias("open_date_after_closed_date"))
+    names = ["not_null_case_id", "case_status_closed_date_mismatch",
+             "open_date_after_closed_date"]
+    stacked = row_level.select(F.expr(
+        f"stack(3, {', '.join(f'{chr(39)}{n}{chr(39)}, {n}' for n in names)})"
+        " as (check_name, failures)"))
+    parts = {
+        "unique_case_id": counted(check_unique(rows), "unique_case_id"),
+        "accepted_values_case_status": counted(check_accepted_values(rows),
+                                               "accepted_values_case_status"),
+        "category_new": counted(check_new_categories(rows, seed), "category_new"),
+    }
+    ordered = [parts.get(name) for name, _ in CHECKS if name in parts]
+    return summary_from_counts([*ordered, stacked])
 
 
 def blocking() -> Column:

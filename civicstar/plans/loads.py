@@ -18,7 +18,6 @@ A refresh run:
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -30,6 +29,7 @@ from civicstar.functions.calendar import utc_month, utc_year
 from civicstar.operators.latest import current_case_state
 from civicstar.operators.upsert import keyed_upsert
 from civicstar.plans import changes, checks, star
+from civicstar.plans.parallel import in_parallel
 from civicstar.session import use_utc
 from civicstar.sources import feed, lake, tables
 from civicstar.sources.warehouse import Warehouse
@@ -89,20 +89,6 @@ def _with_parts(df: DataFrame) -> DataFrame:
             .withColumn("open_month", utc_month(F.col("open_datetime"))))
 
 
-def in_parallel(tasks: list) -> list:
-    """Run independent write jobs concurrently; Spark schedules their tasks together.
-
-    Results come back in order; the first failure is raised after all finish, so
-    nothing is published from a partly failed step.
-    """
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        wait(futures)
-    return [f.result() for f in futures]
-
-
 def write_star(wh: Warehouse, tables_: dict, run_id: str, full: bool = False) -> list[dict]:
     """Write every table as an unpublished whole version (first build or full mode)."""
     def task(name, df):

@@ -36,10 +36,6 @@ def incremental_report(rows: DataFrame, seed: DataFrame) -> DataFrame:
     return report_from_current(current_case_state(rows), seed)
 
 
-def _with_constant_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
 def category_catalog(report: DataFrame) -> DataFrame:
     return (report.groupBy("subject_name")
             .agg(F.count_distinct("type_name").alias("type_count"),
@@ -51,8 +47,9 @@ def category_breakdown(report: DataFrame) -> DataFrame:
     rolled = (report.rollup("subject_name", "type_name")
               .agg(F.sum("RecCount").cast("bigint").alias("total"),
                    F.grouping_id().alias("_g")))
-    grand = rolled.where("_g = 3").select(F.col("total").alias("_all"), F.lit(1).alias("_k"))
-    parts = _with_constant_key(rolled.where("_g < 3")).join(grand, "_k")
+    # The grand total is one number.
+    grand = report.agg(F.sum("RecCount")).first()[0] or 0
+    parts = rolled.where("_g < 3").withColumn("_all", F.lit(grand))
     return parts.select(
         F.when(F.col("_g") == 0, F.lit("minor")).otherwise(F.lit("major")).alias("level"),
         "subject_name", F.when(F.col("_g") == 0, F.col("type_name")).alias("type_name"),

@@ -205,20 +205,17 @@ class CheckCountsSink:
         row_level = self.state.read("row_level")
         if row_level is None:
             return None
-        one = F.lit(1).alias("_k")
-        parts = [
-            row_level.select("*", one),
-            self.state.read("case_counts").where("n > 1")
-            .agg(F.count(F.lit(1)).alias("unique_case_id")).select("*", one),
-            self.state.read("statuses")
-            .agg(F.count(F.lit(1)).alias("accepted_values_case_status")).select("*", one),
-            self.state.read("new_tuples")
-            .agg(F.count(F.lit(1)).alias("category_new")).select("*", one),
-        ]
-        counts = parts[0]
-        for p in parts[1:]:
-            counts = counts.join(p, "_k")
-        return checks.summary_rows(counts.drop("_k"), [])
+        names = ["not_null_case_id", "case_status_closed_date_mismatch",
+                 "open_date_after_closed_date"]
+        stacked = row_level.select(F.expr(
+            f"stack(3, {', '.join(f'{chr(39)}{n}{chr(39)}, {n}' for n in names)})"
+            " as (check_name, failures)"))
+        return checks.summary_from_counts([
+            checks.counted(self.state.read("case_counts").where("n > 1"), "unique_case_id"),
+            checks.counted(self.state.read("statuses"), "accepted_values_case_status"),
+            checks.counted(self.state.read("new_tuples"), "category_new"),
+            stacked,
+        ])
 
 
 def run_row_stream(spark: SparkSession, source: str, sink, checkpoint: str,
