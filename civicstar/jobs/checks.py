@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicstar.plans import checks
+from civicstar.plans.parallel import in_parallel
 from civicstar.session import new_run_dir, use_utc
 from civicstar.sources import tables
 
@@ -65,8 +66,8 @@ def keep_offending_rows(rows: DataFrame, seed: DataFrame, folder: str,
         "open_date_after_closed_date": rows.where(checks.opened_after_closed()),
         "category_new": checks.check_new_categories(rows, seed, keys),
     }
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    in_parallel([lambda n=n, df=df: df.write.mode("errorifexists").parquet(f"{folder}/{n}")
+                 for n, df in outputs.items()])
 
 
 # ----------------------------------------------------------------------------
