@@ -94,7 +94,9 @@ def snapshot_delta_equivalence(spark: SparkSession, root: str,
 LOAD_RECONCILIATION_SQL = """
 WITH l AS (SELECT load_date, source_year AS year, count(*) AS landed_rows
            FROM request_rows GROUP BY ALL),
-     r AS (SELECT nullif(regexp_extract(pq_path, '(?:^|/)(\\d{8})/[^/]*$', 1), '') AS load_date,
+     r AS (SELECT coalesce(nullif(regexp_extract(pq_path, '(?:^|/)(\\d{8})/[^/]*$', 1), ''),
+                           nullif(regexp_extract(pq_path, '(?:^|/)load_date=(\\d{8})(?:/|$)', 1),
+                                  '')) AS load_date,
                   year, CAST(sum(record_cnt) AS BIGINT) AS reported_rows
            FROM (SELECT DISTINCT * FROM load_ledger) GROUP BY ALL)
 SELECT coalesce(l.load_date, r.load_date) AS load_date, coalesce(l.year, r.year) AS year,

@@ -17,7 +17,11 @@ def load_reconciliation(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows landed per (load date, year) against the counts the ledger recorded."""
     landed = (rows.groupBy("load_date", F.col("source_year").alias("year"))
               .agg(F.count(F.lit(1)).alias("landed_rows")))
-    folder = F.regexp_extract(F.col("pq_path"), r"(?:^|/)(\d{8})/[^/]*$", 1)
+    # The load date is the yyyyMMdd folder holding the file, or the lake's
+    # load_date=yyyyMMdd partition folder.
+    folder = F.coalesce(
+        F.nullif(F.regexp_extract(F.col("pq_path"), r"(?:^|/)(\d{8})/[^/]*$", 1), F.lit("")),
+        F.regexp_extract(F.col("pq_path"), r"(?:^|/)load_date=(\d{8})(?:/|$)", 1))
     reported = (ledger.distinct()
                 .select(F.when(folder != "", folder).alias("load_date"), "year", "record_cnt")
                 .groupBy("load_date", "year")
