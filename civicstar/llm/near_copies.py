@@ -7,9 +7,12 @@ one prefix. Regions start at a prefix of four values. Where more than ``REGION_R
 sets meet, eight and then sixteen values are used, so depth follows density. What still
 shares all sixteen is dealt over pieces that all hold the region's smallest set.
 
-Within a region, signatures estimate each pair's similarity; pairs that may reach the
-threshold are confirmed on the full sets, and confirmed links are joined to components.
-A pair at similarity 0.85 meets in none of the sixteen orders once in 100,000 times.
+Within a region, signatures estimate each pair's similarity. Pairs that may reach the
+threshold tie their sets to one *cluster*; a tie is reported only where it joins two groups,
+so reports grow with the sets and not with their pairs. Each cluster's full sets then meet
+once, which confirms every link exactly. Clusters with very many shingles are cut into
+blocks, and every two blocks meet. Confirmed links are joined to components. A pair at
+similarity 0.85 meets in none of the sixteen orders once in 100,000 times.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicstar.llm.bpe import gather
 from civicstar.llm.components import connected_components
 from civicstar.llm.stored import store
 from civicstar.llm.words import mix, shingle_set, text_slices, word_hashes
@@ -32,6 +36,9 @@ DEPTHS = (4, 8, 16)
 VALUES = ORDERS * DEPTHS[-1]
 REGION_ROWS = 2000
 
+# Shingles of one block of a cluster; two blocks are held in memory together.
+BLOCK_SHINGLES = 1_000_000
+
 FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -120,54 +127,63 @@ def _regions(nodes: DataFrame) -> DataFrame:
             F.xxhash64("region", "piece")).alias("region"))
 
 
+def _join(labels: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+    """Give the groups of ``others`` the label of ``row``; one member of each group that was apart."""
+    found, first = np.unique(labels[others], return_index=True)
+    apart = found != labels[row]
+    if apart.any():
+        labels[np.isin(labels, found[apart])] = labels[row]
+    return others[first[apart]]
+
+
+def _by_group(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Rows sorted by a column, as tables that never cut a group of equal values in two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            groups = batch[column].to_numpy()
+            last = int(np.argmax(groups == groups[-1]))
+            if last or (held and held[-1][column][0] != batch[column][0]):
+                if held or last:
+                    yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
+                held = []
+            held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _groups(values: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of each run of two or more equal values."""
+    return [rows for rows in np.split(np.arange(len(values)), np.flatnonzero(np.diff(values)) + 1) if len(rows) > 1]
+
+
+def _pairs(left: list, right: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+
+
 def _similar(percent: int):
-    """Pairs within one region whose signatures agree often enough, each pair once."""
+    """Ties between sets of one region whose signatures agree often enough."""
     share = percent / 100
     least = VALUES * (share - 5 * math.sqrt(share * (1 - share) / VALUES))
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def pairs(keys, signatures, earlier):
-        for i in range(len(keys) - 1):
-            alike = np.flatnonzero((signatures[i + 1:] == signatures[i]).sum(axis=1) >= least) + i + 1
-            if len(alike):
-                met = ((earlier[alike] == earlier[i]) & (earlier[i] != 0)).any(axis=1)
-                yield keys[i], keys[alike[~met]]
 
     def run(batches):
-        held: list[pa.RecordBatch] = []
-
-        def flush(table):
-            keys = table["set_key"].to_numpy()
-            if len(keys) < 2:
-                return
-            regions = table["region"].to_numpy()
+        for table in _by_group(batches, "region"):
+            keys, left, right = table["set_key"].to_numpy(), [], []
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, VALUES)
             earlier = table["known"].combine_chunks().flatten().to_numpy().reshape(-1, ORDERS)
             earlier = np.where(np.arange(ORDERS) < table["place"].to_numpy()[:, None], earlier, 0)
-            cuts = np.flatnonzero(np.diff(regions)) + 1
-            left, right = [], []
-            for part in np.split(np.arange(len(keys)), cuts):
-                if len(part) > 1:
-                    lo, hi = part[0], part[-1] + 1
-                    for a, b in pairs(keys[lo:hi], signatures[lo:hi], earlier[lo:hi]):
-                        left.append(np.full(len(b), a))
-                        right.append(b)
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
-                                                 schema=schema)
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            regions = batch["region"].to_numpy()
-            last = int(np.searchsorted(regions, regions[-1]))
-            if last or (held and held[-1]["region"][0] != batch["region"][0]):
-                yield from flush(pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks())
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield from flush(pa.Table.from_batches(held).combine_chunks())
+            for rows in _groups(table["region"].to_numpy()):
+                labels, signs, before = np.arange(len(rows)), signatures[rows], earlier[rows]
+                for i in range(len(rows) - 1):
+                    alike = np.flatnonzero((signs[i + 1:] == signs[i]).sum(axis=1) >= least) + i + 1
+                    if len(alike):
+                        # Sets that met in an earlier order are tied already.
+                        met = ((before[alike] == before[i]) & (before[i] != 0)).any(axis=1)
+                        _join(labels, i, alike[met])
+                        new = _join(labels, i, alike[~met])
+                        left += [keys[rows[i]]] * len(new)
+                        right += keys[rows[new]].tolist()
+            yield _pairs(left, right)
     return run
 
 
@@ -184,25 +200,45 @@ def _sets(words: int):
     return run
 
 
-def _confirm(percent: int):
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def links_within(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join all sets of one component; every pair of sets is compared exactly."""
+    sizes = np.array([len(s) for s in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(codes, kind="stable")
+    holders, starts = owners[order], np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(values)))])
+    own, labels = np.split(codes, np.cumsum(sizes)[:-1]), np.arange(len(sets))
+    for i in range(len(sets) - 1):
+        if (labels == labels[i]).all():
+            return
+        common = np.bincount(gather(starts, holders, own[i])[0], minlength=len(sets))
+        linked = np.flatnonzero(100 * common >= percent * (sizes[i] + sizes - common))
+        for j in _join(labels, i, linked):
+            yield i, int(j)
 
-    def linked(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-            return False
-        both = np.concatenate([x, y])
-        both.sort(kind="stable")
-        common = int((both[1:] == both[:-1]).sum())
-        return 100 * common >= percent * (len(both) - common)
 
+def _confirm(percent: int):
     def run(batches):
-        for batch in batches:
-            keep = [linked(x.as_py(), y.as_py()) for x, y in zip(batch["x"], batch["y"])]
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], schema=schema).filter(pa.array(keep, pa.bool_()))
+        for table in _by_group(batches, "meeting"):
+            keys, left, right = table["set_key"].to_numpy(), [], []
+            for rows in _groups(table["meeting"].to_numpy()):
+                sets = [np.frombuffer(table["shingles"][int(r)].as_py(), np.uint64) for r in rows]
+                for i, j in links_within(sets, percent):
+                    left.append(keys[rows[i]])
+                    right.append(keys[rows[j]])
+            yield _pairs(left, right)
     return run
 
 
+def _meetings(clusters: DataFrame) -> DataFrame:
+    """(set_key, meeting): where a cluster's sets meet, so that every two of them do."""
+    sizes = clusters.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    block = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
+    others = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda k: F.xxhash64(
+        "root", F.least(k, block), F.greatest(k, block)))
+    return clusters.join(sizes, "root").select("set_key", F.explode(others).alias("meeting"))
+
+
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100.
@@ -223,7 +259,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         "signatures")
     nodes = store(described.filter("set_key IS NOT NULL").groupBy("set_key").agg(
         F.first("prefixes").alias("prefixes"), F.first("signature").alias("signature"),
-        F.min("row_key").alias("row_key")), "sets")
+        F.first("n_shingles").alias("n_shingles"), F.min("row_key").alias("row_key")), "sets")
 
     homes = _regions(nodes).groupBy("set_key").agg(
         F.collect_list(F.struct("place", "region")).alias("homes"))
@@ -234,13 +270,12 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     pairs = store(rows.repartition("region").sortWithinPartitions("region", "signature").mapInArrow(
         _similar(percent), "a bigint, b bigint"), "pairs")
 
-    wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct().join(
-        nodes.select("set_key", "row_key"), "set_key")
-    sets = store(source.select("row_key", "text").join(wanted, "row_key").select("set_key", "text").mapInArrow(
-        _sets(words), "set_key bigint, shingles binary").dropDuplicates(["set_key"]), "shingles")
-    links = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b").select(
-        "a", "b", "x", "y").mapInArrow(_confirm(percent), "a bigint, b bigint")
+    clusters = store(connected_components(pairs).select(F.col("node").alias("set_key"), "root").join(
+        nodes.select("set_key", "row_key", "n_shingles"), "set_key"), "clusters")
+    sets = source.select("row_key", "text").join(clusters.select("row_key", "set_key"), "row_key").select(
+        "set_key", "text").mapInArrow(_sets(words), "set_key bigint, shingles binary").dropDuplicates(["set_key"])
+    links = sets.join(_meetings(clusters), "set_key").repartition("meeting").sortWithinPartitions(
+        "meeting").mapInArrow(_confirm(percent), "a bigint, b bigint")
     roots = connected_components(links)
 
     grouped = described.select("doc_id", "row_key", "set_key", "n_shingles").join(
