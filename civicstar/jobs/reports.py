@@ -76,7 +76,7 @@ APPROX_RSD = 0.01
 def approx_distinct_locations(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct locations per dataset year, the all-NULL tuple excluded."""
     rows = tables.read_request_rows(spark, root)
-    located = rows.where(F.coalesce(*[F.col(c).isNotNull() for c in schemas.LOCATION]))
+    located = rows.where(F.coalesce(*schemas.LOCATION).isNotNull())
     # Normalise -0.0 so equal coordinates hash alike.
     parts = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in schemas.LOCATION]
     return (located.groupBy("source_year")
@@ -175,8 +175,8 @@ WITH c AS ({_CURRENT}),
      l AS (SELECT CAST(year(c.open_datetime AT TIME ZONE 'UTC') AS BIGINT) AS OpenYear,
                   CAST(month(c.open_datetime AT TIME ZONE 'UTC') AS BIGINT) AS OpenMonth,
                   c.subject_name,
-                  coalesce(CASE WHEN s.subject_name IS NOT NULL THEN s.source
-                                WHEN c.subject_name IS NOT NULL THEN 'NEW' END, 'none') AS channel
+                  CASE WHEN s.subject_name IS NULL THEN 'NEW'
+                       ELSE coalesce(s.source, 'none') END AS channel
            FROM c LEFT JOIN category_seed s
              ON c.subject_name = s.subject_name AND c.reason_name = s.reason_name
             AND c.type_name = s.type_name AND c.title = s.title),

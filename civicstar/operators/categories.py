@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicstar import schemas
-from civicstar.operators.broadcast import broadcast_if_small
 
 LABELS = schemas.LABELS
 
@@ -35,14 +34,14 @@ def _label_match(left: DataFrame, right: DataFrame):
 
 def mapped_rows(rows: DataFrame, seed: DataFrame) -> DataFrame:
     """Rows whose four labels equal a seed row's (semi join)."""
-    s = broadcast_if_small(seed.select(*LABELS))
+    s = seed.select(*LABELS)
     return rows.join(s, _label_match(rows, s), "left_semi")
 
 
 def unmapped_rows(rows: DataFrame, seed: DataFrame) -> DataFrame:
     """Rows with no seed row having equal subject, reason, type and a type equal to
     the row's title; any NULL label leaves the row unmapped."""
-    s = broadcast_if_small(seed.select("subject_name", "reason_name",
+    s = (seed.select("subject_name", "reason_name",
                                        F.col("type_name").alias("seed_type"),
                                        F.col("type_name")))
     conds = [rows["subject_name"] == s["subject_name"],
@@ -63,7 +62,7 @@ def standardize_labels(observed: DataFrame, seed: DataFrame) -> DataFrame:
     Matched tuples take the seed's standard labels and source; others keep their
     own labels with source 'NEW' (or NULL when the subject is NULL).
     """
-    s = broadcast_if_small(seed.select(*[F.col(c).alias(f"s_{c}") for c in schemas.SEED_COLUMNS]))
+    s = seed.select(*[F.col(c).alias(f"s_{c}") for c in schemas.SEED_COLUMNS])
     conds = [observed[c] == s[f"s_{c}"] for c in LABELS]
     joined = observed.join(s, reduce(lambda a, b: a & b, conds), "left")
     matched = F.col("s_subject_name").isNotNull()
@@ -95,7 +94,7 @@ def with_standard_labels(rows: DataFrame, seed: DataFrame) -> DataFrame:
     Mapped rows take the mapping's standard labels; unmapped rows keep their own
     labels (source 'NEW', or NULL with a NULL subject). One broadcast join.
     """
-    s = broadcast_if_small(seed.select(*[F.col(c).alias(f"_s_{c}") for c in schemas.SEED_COLUMNS]))
+    s = seed.select(*[F.col(c).alias(f"_s_{c}") for c in schemas.SEED_COLUMNS])
     conds = [rows[c] == s[f"_s_{c}"] for c in LABELS]
     joined = rows.join(s, reduce(lambda a, b: a & b, conds), "left")
     matched = F.col("_s_subject_name").isNotNull()
@@ -111,5 +110,5 @@ def with_standard_labels(rows: DataFrame, seed: DataFrame) -> DataFrame:
 def distinct_labels_by_first_load(rows: DataFrame, seed: DataFrame) -> DataFrame:
     """Unmapped label tuples with the first load date they appear in."""
     first = rows.groupBy(*LABELS).agg(F.min("load_date").alias("load_date"))
-    s = broadcast_if_small(seed.select(*LABELS))
+    s = seed.select(*LABELS)
     return first.join(s, _label_match(first, s), "left_anti")

@@ -42,14 +42,6 @@ STAR_SCHEMAS = {
     "report": star.REPORT_COLUMNS,
 }
 FULL_DATE_COLUMNS = star.DIM_DATE_COLUMNS
-# Types of the stored fact and dates, for reading an empty set of partitions.
-STAR_TYPES = {
-    "fact": "case_id bigint, object_id bigint, category_id string, date_id string, "
-            "case_status bigint, geography_id string",
-    "dim_dates": "case_id bigint, date_id string, open_datetime timestamp, "
-                 "closed_datetime timestamp, last_update_datetime timestamp, "
-                 "duration_minutes bigint, duration_hours double, duration_days double",
-}
 
 
 @dataclass
@@ -80,8 +72,6 @@ class RunStopped(RuntimeError):
 # appended segments (a location row never changes, its key being a hash of its
 # values); categories and the report are small and replaced whole.
 PARTS = ["open_year", "open_month"]
-# Appended location segments are merged into one version beyond this many.
-MAX_LOCATION_SEGMENTS = 32
 
 
 def _with_parts(df: DataFrame) -> DataFrame:
@@ -167,9 +157,9 @@ def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) ->
     tables are published together only after every one has been written.
     """
     run_id = wh.new_run_id()
-    current = current_case_state(delta_rows)
-    parts_of_case = _with_parts(current.select("case_id", "open_datetime")).drop("open_datetime")
-    fact_delta = star.fact_incremental(current).join(parts_of_case, "case_id")
+    # Fact and dates are both built from the current cases, so these are stored once.
+    current = wh.stored(_with_parts(current_case_state(delta_rows)), run_id)
+    fact_delta = star.fact_incremental(current, *PARTS)
     dates_delta = _with_parts(star.dim_dates_incremental(current))
     prior_categories = wh.read("dim_categories")
     categories = keyed_upsert(prior_categories, star.dim_categories_incremental(delta_rows, seed),
@@ -186,8 +176,6 @@ def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) ->
             return wh.write_version("dim_geography", locations, run_id)
         unseen = locations.join(prior_locations.select("geography_id"), "geography_id",
                                 "left_anti")
-        if len(wh.published()["dim_geography"]["segments"]) >= MAX_LOCATION_SEGMENTS:
-            return wh.write_version("dim_geography", prior_locations.unionByName(unseen), run_id)
         # Skip empty segments so reruns do not accumulate empty folders.
         return None if unseen.isEmpty() else wh.write_append("dim_geography", unseen, run_id)
 
@@ -204,6 +192,11 @@ def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) ->
     return read_star(wh)
 
 
+def merge_locations(wh: Warehouse) -> None:
+    """Merge the location segments of many runs into one; call it when runs are quiet."""
+    wh.replace("dim_geography", wh.read("dim_geography"))
+
+
 def _rebuilt_report(wh: Warehouse, versions: list[dict], touched, prior_categories) -> DataFrame:
     """The report after ``versions`` are published, recomputing touched months only."""
     ahead = wh.state_after(versions)
@@ -214,10 +207,7 @@ def _rebuilt_report(wh: Warehouse, versions: list[dict], touched, prior_categori
     scope = None if full else touched
 
     def part(name, columns):
-        df = wh.read(name, state=ahead, partitions=scope)
-        if df is None:
-            return wh.spark.createDataFrame([], STAR_TYPES[name]).select(*columns)
-        return df.select(*columns)
+        return wh.read(name, state=ahead, partitions=scope).select(*columns)
 
     fresh = star.category_month_report_incremental(
         part("fact", star.FACT_COLUMNS), categories,
@@ -249,6 +239,7 @@ class RunResult:
     delta_rows: int
     tables: dict
     ledger_rows: DataFrame
+    incomplete_years: list[int]
 
     def current_cases(self) -> DataFrame:
         return current_cases_view(self.tables)
@@ -275,7 +266,13 @@ class LoadRunner:
         if read_star(self.wh) is None:
             build_incremental(self.wh, src.request_rows, src.category_seed)
 
-    def refresh(self, src: Sources, stop_after_stage: bool = False) -> RunResult:
+    def refresh(self, src: Sources, stop_after_stage: bool = False,
+                years: list[int] | None = None) -> RunResult:
+        """Load what changed since the last run, of all datasets or of ``years`` alone.
+
+        A year with an offset for which every fetched page failed is left out whole:
+        its mark stays, so the next run fetches it again (see ``incomplete_years``).
+        """
         use_utc(self.spark)
         self.bootstrap(src)
         job_start = Decimal(repr(self.clock()))
@@ -283,8 +280,13 @@ class LoadRunner:
         catalog = feed.feed_catalog(src.feed_meta)
         changed = changes.changed_years(catalog, self.ledger())
         # One row per yearly dataset: a small, bounded list.
-        changed_list = [r.asDict() for r in changed.collect()]
-        ingested = feed.ingest_pages(src.feed_pages)
+        changed_list = [r.asDict() for r in changed.collect()
+                        if years is None or r["year"] in years]
+        of_changed = src.feed_pages.where(F.col("dataset_year").isin([r["year"] for r in changed_list]))
+        incomplete = [r["dataset_year"] for r in feed.incomplete_years(of_changed).collect()]
+        changed_list = [r for r in changed_list if r["year"] not in incomplete]
+        # Pages of other years are never parsed, so a bad value there can't stop the run.
+        ingested = feed.ingest_pages(of_changed.where(~F.col("dataset_year").isin(incomplete)))
         delta = changes.changed_rows(ingested, changed)
 
         lake.lake_write(delta, self.lake_root, run_id)
@@ -306,7 +308,7 @@ class LoadRunner:
         ledger_rows = self._ledger_rows(changed_list, per_year, run_id, landed, job_start, job_end)
         lake.ledger_append(ledger_rows, self.ledger_path)
         return RunResult(run_id, [r["year"] for r in changed_list], sum(per_year.values()),
-                         star_tables, ledger_rows)
+                         star_tables, ledger_rows, sorted(incomplete))
 
     def _ledger_rows(self, changed_list, per_year, run_id, landed, job_start, job_end):
         load_dates = {}

@@ -7,8 +7,10 @@ only single-partition steps work on one row per calendar month.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from civicstar.functions.calendar import date_to_instant, utc_date, utc_month, utc_year
 from civicstar.operators import categories as cats
@@ -157,10 +159,18 @@ def open_backlog_by_month(rows: DataFrame) -> DataFrame:
         F.col("closed").cast("bigint").alias("closed"))
 
 
+@F.pandas_udf(StringType())
+def case_fold(labels: pd.Series) -> pd.Series:
+    """Unicode case folding, which Spark's own functions lack (STRASSE and Straße agree)."""
+    return labels.str.casefold()
+
+
 def normal_form(label):
-    """Label with Unicode white-space runs collapsed to one space, trimmed, case-folded."""
-    spaced = F.regexp_replace(label, r"[\p{IsWhite_Space}]+", " ")
-    return F.lower(F.upper(F.trim(spaced)))
+    """Label with Unicode white-space runs collapsed to one space, trimmed, case-folded.
+
+    Meant for distinct labels: folding runs in Python, a batch at a time.
+    """
+    return case_fold(F.trim(F.regexp_replace(label, r"[\p{IsWhite_Space}]+", " ")))
 
 
 def suggest_label_mappings(rows: DataFrame, seed: DataFrame) -> DataFrame:
@@ -172,7 +182,7 @@ def suggest_label_mappings(rows: DataFrame, seed: DataFrame) -> DataFrame:
     unmapped = cats.unmapped_rows(counts, seed)
     keyed = unmapped.select("*", *[normal_form(F.col(c)).alias(f"_n{i}")
                                    for i, c in enumerate(labels)])
-    s = cats.broadcast_if_small(seed.select(
+    s = (seed.select(
         F.col("type_name").alias("matched_type_name"), "std_type_name", "std_title",
         *[normal_form(F.col(c)).alias(f"_n{i}") for i, c in enumerate(labels)]))
     joined = keyed.join(s, [f"_n{i}" for i in range(len(labels))])
@@ -190,7 +200,10 @@ def channel_mix_by_month(rows: DataFrame, seed: DataFrame) -> DataFrame:
     labelled = cats.with_standard_labels(current, seed)
     keys = [utc_year(F.col("open_datetime")).alias("OpenYear"),
             utc_month(F.col("open_datetime")).alias("OpenMonth"), F.col("subject_name")]
-    counts = (labelled.groupBy(*keys, F.coalesce("source", F.lit("none")).alias("channel"))
+    # A tuple with a missing label matches no mapping.
+    unmapped = F.greatest(*[F.col(c).isNull() for c in star.LABELS])
+    channel = F.when(unmapped, F.lit("NEW")).otherwise(F.coalesce("source", F.lit("none")))
+    counts = (labelled.groupBy(*keys, channel.alias("channel"))
               .agg(F.count(F.lit(1)).alias("requests")))
     totals = counts.groupBy(F.col("OpenYear").alias("_y"), F.col("OpenMonth").alias("_m"),
                             F.col("subject_name").alias("_s")).agg(F.sum("requests").alias("_t"))

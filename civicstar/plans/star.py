@@ -24,7 +24,6 @@ from civicstar.functions.calendar import utc_month, utc_year
 from civicstar.functions.durations import duration_minutes, rounded_ratio
 from civicstar.functions.keys import surrogate_key
 from civicstar.operators import categories as cats
-from civicstar.operators.broadcast import broadcast_if_small
 from civicstar.operators.latest import current_case_state
 from civicstar.operators.upsert import keyed_upsert
 
@@ -85,7 +84,7 @@ def dim_categories_full(seed: DataFrame) -> DataFrame:
 
 def new_categories(observed: DataFrame, seed: DataFrame) -> DataFrame:
     """Observed label tuples absent from the mapping, as ``NEW`` category rows."""
-    s = broadcast_if_small(seed.select(*LABELS))
+    s = seed.select(*LABELS)
     cond = None
     for c in LABELS:
         part = observed[c] == s[c]
@@ -135,9 +134,12 @@ def fact_full(rows: DataFrame, seed: DataFrame) -> DataFrame:
     return row_keys(cats.mapped_rows(rows, seed)).select(*FACT_COLUMNS)
 
 
-def fact_incremental(current: DataFrame) -> DataFrame:
-    """One row per case from its current version (unmapped labels included)."""
-    return row_keys(current).select(*FACT_COLUMNS)
+def fact_incremental(current: DataFrame, *extra: str) -> DataFrame:
+    """One row per case from its current version (unmapped labels included).
+
+    Columns of ``current`` named in ``extra`` are kept behind the fact's own.
+    """
+    return row_keys(current).select(*FACT_COLUMNS, *extra)
 
 
 # --------------------------------------------------------------------------- report
@@ -156,7 +158,7 @@ def category_month_report_full(rows: DataFrame, seed: DataFrame) -> DataFrame:
     holds the row's own open time, so only the broadcast mapping is joined. The
     count is aggregated map-side, so the shuffle carries one row per group.
     """
-    s = broadcast_if_small(seed.select(*[F.col(c).alias(f"s_{c}") for c in schemas.SEED_COLUMNS]))
+    s = seed.select(*[F.col(c).alias(f"s_{c}") for c in schemas.SEED_COLUMNS])
     cond = None
     for c in LABELS:
         part = rows[c] == s[f"s_{c}"]
@@ -169,7 +171,7 @@ def category_month_report_full(rows: DataFrame, seed: DataFrame) -> DataFrame:
 
 def report_join(fact: DataFrame, dim_categories: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """Standard labels and open time of each current case (incremental mode)."""
-    cats_side = broadcast_if_small(
+    cats_side = (
         dim_categories.select("category_id", "subject_name", "reason_name", "type_name", "title"))
     return (fact.select("case_id", "category_id")
             .join(dim_dates.select("case_id", "open_datetime"), "case_id")

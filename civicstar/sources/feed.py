@@ -47,14 +47,16 @@ def page_offsets(requests: DataFrame, year: str, count: str, page_size: str) ->
                              F.col(page_size).cast("bigint"))))
 
 
-def features_json(body: Column) -> Column:
-    """The raw ``features`` value of a body; NULL for unparseable or absent."""
-    return F.get_json_object(body, "$.features")
-
-
 def feature_count(body: Column) -> Column:
-    """Length of the body's ``features`` array, NULL when it is not a valid array."""
-    return F.json_array_length(features_json(body)).cast("bigint")
+    """Length of the ``features`` array of a body that is one JSON object, else NULL.
+
+    The body is parsed as the only element of an array, so that a truncated body or
+    text after the object makes it invalid.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")),
+                         "array<struct<features:array<string>>>", {"mode": "PERMISSIVE"})
+    features = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["features"])
+    return F.when(features.isNotNull(), F.size(features)).cast("bigint")
 
 
 def page_inventory(pages: DataFrame) -> DataFrame:
@@ -90,6 +92,13 @@ def parse_pages(pages: DataFrame, fail_fast: bool = True) -> DataFrame:
         "parsed", F.from_json(F.col("body"), schemas.PAGE_BODY_SCHEMA, options))
 
 
+def incomplete_years(pages: DataFrame) -> DataFrame:
+    """Dataset years with an offset for which no fetched page is valid."""
+    return (pages.groupBy("dataset_year", "result_offset")
+            .agg(F.max(feature_count(F.col("body")).isNotNull()).alias("fetched"))
+            .where(~F.col("fetched")).select("dataset_year").distinct())
+
+
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body holds no ``features`` array (error responses, junk)."""
     return (pages.where(feature_count(F.col("body")).isNull())

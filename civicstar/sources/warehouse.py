@@ -21,6 +21,7 @@ with ``basePath`` at the table folder so partition columns come from the paths.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -36,6 +37,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("path", T.StringType()),
     T.StructField("partition_by", T.StringType()),
+    T.StructField("columns", T.StringType()),
 ])
 WHOLE = "*"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,7 +48,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("text").load(path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -99,12 +103,13 @@ class Warehouse:
                     segments[r["segment"]] = r["path"]
                 last = r
             out[table] = {"run_id": last["run_id"], "path": last["path"],
-                          "partition_by": last["partition_by"], "segments": segments}
+                          "partition_by": last["partition_by"], "segments": segments,
+                          "columns": last["columns"]}
         return out
 
     def _append_log(self, rows: list[tuple]) -> None:
         seq = time.time_ns()
-        full = [(t, s, run, seq, p, parts) for t, s, run, p, parts in rows]
+        full = [(t, s, run, seq, p, parts, columns) for t, s, run, p, parts, columns in rows]
         self._log_cache = None
         (self.spark.createDataFrame(full, LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
@@ -114,6 +119,9 @@ class Warehouse:
              partitions: list | None = None, state: dict | None = None) -> DataFrame | None:
         """The visible rows of ``table`` (None before its first publish).
 
+        A published table without rows, or without rows in ``partitions``, is empty
+        and has the columns it was last written with.
+
         ``partitions`` limits a partitioned table to those partition values, by
         choosing folders, before anything is read. ``state`` reads a table as it
         would be after a pending publish (see :meth:`state_after`).
@@ -127,9 +135,11 @@ class Warehouse:
             wanted = {_segment(columns, v) for v in partitions}
             paths = [p for s, p in entry["segments"].items() if s in wanted]
         table_root = f"{self.root}/{table}"
+        written = T.StructType.fromJson(json.loads(entry["columns"]))
         if not paths:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", table_root).parquet(*paths).drop("v")
+            return self.spark.createDataFrame([], schema or written)
+        df = (self.spark.read.schema(written).option("basePath", table_root).parquet(*paths)
+              .select(*written.names))
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return df
@@ -145,12 +155,13 @@ class Warehouse:
         writer.parquet(path)
         parts = ",".join(partition_by or [])
         if partition_by:
-            segs = self._written_partitions(path, partition_by)
+            segs = self._written_partitions(path, partition_by, df.schema)
             return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
+                    "columns": df.schema.json(),
                     "rows": [(table, WHOLE, run_id, None, parts)]
                     + [(table, s, run_id, p, parts) for s, p in segs.items()]}
         return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
-                "rows": [(table, WHOLE, run_id, path, parts)]}
+                "columns": df.schema.json(), "rows": [(table, WHOLE, run_id, path, parts)]}
 
     def write_partitions(self, table: str, df: DataFrame, run_id: str, columns: list[str],
                          touched: list[tuple]) -> dict:
@@ -162,26 +173,30 @@ class Warehouse:
         path = f"{self.root}/{table}/v={run_id}"
         (df.hint("rebalance", *columns).write.mode("errorifexists")
          .partitionBy(*columns).parquet(path))
-        written = self._written_partitions(path, columns)
+        written = self._written_partitions(path, columns, df.schema)
         parts = ",".join(columns)
         rows = [(table, _segment(columns, v), run_id, written.get(_segment(columns, v)), parts)
                 for v in touched]
         return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
-                "rows": rows}
+                "columns": df.schema.json(), "rows": rows}
 
     def write_append(self, table: str, df: DataFrame, run_id: str) -> dict:
         """Write new rows of ``table`` as an extra segment (unpublished)."""
         path = f"{self.root}/{table}/v={run_id}"
         df.hint("rebalance").write.mode("errorifexists").parquet(path)
         return {"table_name": table, "run_id": run_id, "path": path, "partition_by": "",
-                "rows": [(table, f"append-{run_id}", run_id, path, "")]}
+                "columns": df.schema.json(), "rows": [(table, f"append-{run_id}", run_id, path, "")]}
+
+    def stored(self, df: DataFrame, run_id: str) -> DataFrame:
+        """``df`` written to the run's work folder and read back, for several readers."""
+        path = f"{self.root}/_work/{run_id}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def _written_partitions(self, path: str, columns: list[str]) -> dict[str, str]:
+    def _written_partitions(self, path: str, columns: list[str],
+                            schema: T.StructType) -> dict[str, str]:
         """Partition folders present under ``path`` (from the file listing)."""
-        try:
-            files = self.spark.read.parquet(path).inputFiles()
-        except AnalysisException:
-            return {}
+        files = self.spark.read.schema(schema).parquet(path).inputFiles()
         out = {}
         for f in files:
             parts = [p for p in f.split("/") if p.split("=", 1)[0] in columns and "=" in p]
@@ -203,12 +218,12 @@ class Warehouse:
                     entry["segments"].pop(segment, None)
                 else:
                     entry["segments"][segment] = path
-                entry.update(run_id=run_id, partition_by=parts)
+                entry.update(run_id=run_id, partition_by=parts, columns=v["columns"])
         return state
 
     def publish(self, versions: list[dict]) -> None:
         """Make all ``versions`` visible at once (one append to the publish log)."""
-        self._append_log([row for v in versions for row in v["rows"]])
+        self._append_log([(*row, v["columns"]) for v in versions for row in v["rows"]])
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                 run_id: str | None = None) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path``.
 
     A folder is watched as it is; a single Parquet file (the stream source only
     watches folders) is read by watching its folder through a file-name filter.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = path.rstrip("/")
     files = spark.read.schema(schema).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path):

@@ -16,7 +16,7 @@ from civicstar.sources import feed
 from civicstar.streaming import file_stream
 
 
-def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, source, schemas.FEED_PAGES_SCHEMA, max_files_per_trigger)
 
 

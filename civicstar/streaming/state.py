@@ -31,7 +31,7 @@ from civicstar.streaming import file_stream
 PARTS = ["open_year", "open_month"]
 
 
-def row_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def row_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, source, schemas.LANDED_SCHEMA, max_files_per_trigger)
 
 
@@ -219,7 +219,7 @@ class CheckCountsSink:
 
 
 def run_row_stream(spark: SparkSession, source: str, sink, checkpoint: str,
-                   max_files_per_trigger: int = 1) -> None:
+                   max_files_per_trigger: int | None = None) -> None:
     """Feed every row file available now through ``sink`` and stop."""
     query = (row_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(sink).option("checkpointLocation", checkpoint)

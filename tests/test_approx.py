@@ -15,7 +15,7 @@ def test_distinct_locations_within_five_percent(spark, data_dir):
     approx = {r.source_year: r.approx_locations
               for r in report_jobs.approx_distinct_locations(spark, folder).collect()}
     rows = tables.read_request_rows(spark, folder)
-    located = rows.where(F.coalesce(*[F.col(c).isNotNull() for c in schemas.LOCATION]))
+    located = rows.where(" OR ".join(f"{c} IS NOT NULL" for c in schemas.LOCATION))
     exact = {r.source_year: r.n for r in located.select("source_year", *schemas.LOCATION)
              .distinct().groupBy("source_year").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert approx.keys() == exact.keys()
