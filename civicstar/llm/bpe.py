@@ -2,8 +2,10 @@
 
 Texts are split into words (matches of the GPT-2 split pattern) in blocks. A block keeps
 its distinct words and, for every position, the number of the word there. The words of
-all blocks are shuffled by word, encoded once each, sent back to their blocks and put
-in place by position. Decoding looks every id up in the table of token bytes.
+all blocks are shuffled by a hash of the word, encoded once each, sent back to their blocks
+and put in place by position. The positions stay where they are: they are stored bucketed
+by block, so only words and their ids move. Decoding looks every id up in the table of
+token bytes.
 """
 
 from __future__ import annotations
@@ -12,23 +14,29 @@ import base64
 import os
 import unicodedata
 import uuid
+import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicstar.llm.stored import store
+from civicstar.llm.stored import store_bucketed
 from civicstar.llm.words import BASE, mix, text_slices
 
 # The split pattern that `word_starts` applies, as the vocabulary's authors state it.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Bytes of text in one block; only memory and the size of a block's word list depend on it.
-BLOCK_BYTES = 6_000_000
+# Bytes of text split at a time, and distinct words after which a new block starts. Only memory
+# and the number of word lists depend on them.
+SPLIT_BYTES = 2_500_000
+BLOCK_WORDS = 300_000
+
+# Words whose ids a task remembers while it encodes.
+KNOWN_WORDS = 2_000_000
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
@@ -115,16 +123,38 @@ def distinct_words(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return np.diff(np.searchsorted(starts, bounds)), rank[codes], words
 
 
-def _split(batches):
-    """One row per block: its rows' ids and word counts, word numbers by position, distinct words."""
-    for batch in batches:
-        for first, end, values, offsets in text_slices(batch["text"], BLOCK_BYTES):
-            sizes, numbers, words = distinct_words(values, offsets)
-            ids = batch["doc_id"].slice(first, end - first)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays([0, len(ids)], ids),
-                pa.array([sizes]), pa.array([_pack(numbers)]), pa.array([words], pa.list_(pa.string()))],
-                names=["block", "doc_ids", "sizes", "numbers", "words"])
+def _split(groups: int):
+    """Rows of positions (doc_ids, sizes, numbers), and rows of a block's words, one per word group."""
+    def run(batches):
+        block, known = uuid.uuid4().int >> 65, {}
+
+        def word_lists():
+            words = np.array(list(known), object)
+            group = np.fromiter((zlib.crc32(w.encode()) % groups for w in known), np.int64, len(known))
+            order = np.argsort(group, kind="stable")
+            cuts = np.flatnonzero(np.diff(group[order])) + 1
+            for places in np.split(order, cuts) if len(order) else []:
+                yield row(word_group=int(group[places[0]]), words=words[places].tolist(), places=_pack(places))
+
+        def row(doc_ids=None, sizes=None, numbers=None, word_group=None, words=None, places=None):
+            return pa.RecordBatch.from_arrays([
+                pa.array([block]), pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids) if doc_ids is not None
+                else pa.nulls(1, pa.list_(id_type)), pa.array([sizes], pa.list_(pa.int64())), pa.array([numbers], pa.binary()),
+                pa.array([word_group], pa.int64()), pa.array([words], pa.list_(pa.string())), pa.array([places], pa.binary())],
+                names=["block", "doc_ids", "sizes", "numbers", "word_group", "words", "places"])
+
+        for batch in batches:
+            id_type = batch["doc_id"].type
+            for first, end, values, offsets in text_slices(batch["text"], SPLIT_BYTES):
+                sizes, numbers, words = distinct_words(values, offsets)
+                own = np.array([known.setdefault(w, len(known)) for w in words], np.uint32)
+                yield row(batch["doc_id"].slice(first, end - first), sizes, _pack(own[numbers] if words else numbers))
+                if len(known) > BLOCK_WORDS:
+                    yield from word_lists()
+                    block, known = uuid.uuid4().int >> 65, {}
+        if known:
+            yield from word_lists()
+    return run
 
 
 def gather(offsets: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,28 +181,38 @@ def _encode_words(ranks: dict[bytes, int]):
 
         # The pattern takes a whole word, which is then merged by rank as the library does.
         encoding = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        known: dict[str, list[int]] = {}
         for batch in batches:
-            coded = pc.dictionary_encode(batch["word"])
-            tokens = pa.array([np.array(x, "<u4").tobytes() for x in encoding.encode_ordinary_batch(
-                coded.dictionary.to_pylist(), num_threads=1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["number"], tokens.take(coded.indices)],
-                                             names=["block", "number", "tokens"])
+            coded = []
+            for words in batch["words"].to_pylist():
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                new = [w for w in words if w not in known]
+                known.update(zip(new, encoding.encode_ordinary_batch(new, num_threads=1)))
+                ids = [known[w] for w in words]
+                coded.append((_pack(np.fromiter(map(len, ids), np.uint32, len(ids))),
+                              _pack(np.fromiter(chain.from_iterable(ids), np.uint32))))
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["places"], *(
+                pa.array([c[k] for c in coded], pa.binary()) for k in (0, 1))],
+                names=["block", "places", "lengths", "ids"])
     return run
 
 
-def _reassemble(block: pa.Table, words: pa.Table) -> pa.Table:
-    words = words.sort_by("number").combine_chunks()
+def _reassemble(positions: pa.Table, words: pa.Table) -> pa.Table:
+    def joined(name):
+        return np.concatenate([np.zeros(0, np.uint32), *(_unpack(x.as_py()) for x in words[name])])
+
+    places, values = joined("places"), joined("ids")
+    offsets = np.concatenate([[0], np.cumsum(joined("lengths"), dtype=np.int64)])
+    index = np.empty(len(places), np.int64)
+    index[places] = np.arange(len(places))
     parts, ids, sizes = [], [], []
-    tokens = words["tokens"].to_pylist()
-    offsets = np.concatenate([[0], np.cumsum([len(t) // 4 for t in tokens], dtype=np.int64)])
-    values = np.frombuffer(b"".join(tokens), "<u4")
-    for row in range(block.num_rows):
-        numbers = _unpack(block["numbers"][row].as_py())
-        found, bounds = gather(offsets, values, numbers)
-        cuts = bounds[np.concatenate([[0], np.cumsum(block["sizes"][row].values.to_numpy())])]
+    for row in range(positions.num_rows):
+        found, bounds = gather(offsets, values, index[_unpack(positions["numbers"][row].as_py())])
+        cuts = bounds[np.concatenate([[0], np.cumsum(positions["sizes"][row].values.to_numpy())])]
         parts += [found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
         sizes.append(np.diff(cuts))
-        ids.append(block["doc_ids"][row].values)
+        ids.append(positions["doc_ids"][row].values)
     return pa.table({"doc_id": pa.concat_arrays(ids), "n_tokens": np.concatenate(sizes).astype(np.int64),
                      "token_ids": pa.array(parts, pa.binary())})
 
@@ -187,12 +227,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
-    blocks = store(source.mapInArrow(_split, f"block bigint, doc_ids array<{id_type}>, sizes array<bigint>, "
-                                             "numbers binary, words array<string>"), "word-blocks")
-    words = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        _encode_words(ranks), "block bigint, number int, tokens binary")
-    return blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = store_bucketed(source.mapInArrow(
+        _split(groups), f"block bigint, doc_ids array<{id_type}>, sizes array<bigint>, numbers binary, "
+                        "word_group bigint, words array<string>, places binary"), "word-blocks", "block", groups)
+    encoded = blocks.filter("word_group IS NOT NULL").select("block", "word_group", "words", "places").repartition(
+        groups, "word_group").mapInArrow(_encode_words(ranks), "block bigint, places binary, lengths binary, ids binary")
+    positions = blocks.filter("word_group IS NULL").select("block", "doc_ids", "sizes", "numbers")
+    return positions.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
         _reassemble, f"doc_id {id_type}, n_tokens bigint, token_ids binary")
 
 
