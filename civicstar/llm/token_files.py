@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from civicstar.session import new_run_dir
 # A file is closed once it holds this many tokens.
 FILE_TOKENS = 16_000_000
 
-# Words whose ids a task remembers.
+# Words whose ids a worker remembers from task to task.
 KNOWN_WORDS = 1_000_000
 
 RANK_BITS = 512
@@ -138,6 +139,12 @@ class WordEncoder:
         return ids, bounds[np.concatenate([[0], np.cumsum(sizes)])]
 
 
+@lru_cache(1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The worker's encoder for a vocabulary, with the words that it knows by now."""
+    return WordEncoder(vocabulary)
+
+
 def default_vocabulary() -> str:
     """The 50k vocabulary in the folder that TOKENIZER_DIR names, as JSON."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as text:
@@ -157,7 +164,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, id_column: str = "doc_id
     order = ["doc_id", F.xxhash64("text")]
 
     def run(batches):
-        encoder, task = WordEncoder(vocabulary), TaskContext.get().partitionId()
+        encoder, task = word_encoder(vocabulary), TaskContext.get().partitionId()
         held, ids, sizes, total, number = [], [], [], 0, 0
 
         def flush():
