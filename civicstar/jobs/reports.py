@@ -69,6 +69,12 @@ def suggest_label_mappings(spark: SparkSession, root: str) -> DataFrame:
                                           tables.read_seed_table(spark, root))
 
 
+def stale_open_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Open cases that nobody has touched for 90 days, to chase or to close."""
+    use_utc(spark)
+    return reports.stale_open_cases(tables.read_request_rows(spark, root), tables.read_seed_table(spark, root))
+
+
 # Relative standard deviation of the distinct-count sketches (well inside 5%).
 APPROX_RSD = 0.01
 
@@ -157,6 +163,20 @@ SELECT subject_name, type_name, count(*) AS closed_cases, avg(m / 60.0) AS mean_
 FROM ({_CLOSED}) WHERE m >= 0 GROUP BY ALL
 """
 
+STALE_OPEN_CASES_SQL = f"""
+WITH t AS (SELECT epoch_us(strptime(max(load_date), '%Y%m%d')) AS now FROM request_rows),
+     c AS (SELECT *, epoch_us(coalesce(last_update_datetime, open_datetime)) AS active
+           FROM ({_CURRENT}) WHERE case_status = 1)
+SELECT c.subject_name, coalesce(s.std_type_name, c.type_name) AS type_name,
+       (now - epoch_us(c.open_datetime)) // (365 * 86400000000) AS age_years,
+       count(*) AS stale_cases, (max(now) - min(active)) // 86400000000 AS longest_idle_days
+FROM c CROSS JOIN t LEFT JOIN category_seed s
+  ON c.subject_name = s.subject_name AND c.reason_name = s.reason_name
+ AND c.type_name = s.type_name AND c.title = s.title
+WHERE now - active > 90 * 86400000000
+GROUP BY 1, 2, 3
+"""
+
 OPEN_BACKLOG_BY_MONTH_SQL = f"""
 WITH c AS (SELECT open_datetime AT TIME ZONE 'UTC' AS o, closed_datetime AT TIME ZONE 'UTC' AS cl
            FROM ({_CURRENT}) WHERE open_datetime IS NOT NULL),

@@ -165,6 +165,24 @@ def case_fold(labels: pd.Series) -> pd.Series:
     return labels.str.casefold()
 
 
+def stale_open_cases(rows: DataFrame, seed: DataFrame, idle_days: int = 90) -> DataFrame:
+    """Open cases without an update for more than ``idle_days``, per category and age in years.
+
+    Time is counted up to 00:00 UTC on the newest load date. A case that was never updated
+    counts from when it was opened.
+    """
+    newest = rows.agg(F.max("load_date")).first()[0]
+    day = 86_400_000_000
+    now = F.unix_micros(F.to_timestamp(F.concat(F.lit(newest), F.lit(" +0000")), "yyyyMMdd Z"))
+    cases = current_case_state(rows).where("case_status = 1").select(
+        "open_datetime", *star.LABELS, F.unix_micros(F.coalesce("last_update_datetime", "open_datetime")).alias("active"))
+    stale = cats.with_standard_labels(cases.where(now - F.col("active") > idle_days * day), seed)
+    return (stale.groupBy("subject_name", F.col("std_type_name").alias("type_name"),
+                          F.floor((now - F.unix_micros("open_datetime")) / (365 * day)).alias("age_years"))
+            .agg(F.count(F.lit(1)).alias("stale_cases"),
+                 F.floor((now - F.min("active")) / day).alias("longest_idle_days")))
+
+
 def normal_form(label):
     """Label with Unicode white-space runs collapsed to one space, trimmed, case-folded.
 
