@@ -36,6 +36,9 @@ DEPTHS = (4, 8, 16)
 VALUES = ORDERS * DEPTHS[-1]
 REGION_ROWS = 2000
 
+# The filter on texts that may be needed has at most this many words of 64 bits.
+FILTER_WORDS = 1 << 20
+
 # Shingles of one block of a cluster; two blocks are held in memory together.
 BLOCK_SHINGLES = 1_000_000
 
@@ -239,6 +242,20 @@ def _meetings(clusters: DataFrame) -> DataFrame:
     return clusters.join(sizes, "root").select("set_key", F.explode(others).alias("meeting"))
 
 
+def _wanted_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is in ``wanted``, with its columns.
+
+    Most texts belong to no cluster. A bit table of the wanted keys, of bounded size, leaves
+    them out where they are, so that the join moves few texts. A key that merely shares its
+    bit with a wanted one is left out by the join.
+    """
+    word, bit = F.pmod("row_key", F.lit(FILTER_WORDS)), F.shiftrightunsigned("row_key", 58).cast("int")
+    bits = wanted.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
+    likely = rows.join(F.broadcast(bits), word == F.col("_word")).filter(F.getbit("_bits", bit) == 1)
+    return likely.drop("_word", "_bits").join(wanted, "row_key")
+
+
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100.
@@ -272,7 +289,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     clusters = store(connected_components(pairs).select(F.col("node").alias("set_key"), "root").join(
         nodes.select("set_key", "row_key", "n_shingles"), "set_key"), "clusters")
-    sets = source.select("row_key", "text").join(clusters.select("row_key", "set_key"), "row_key").select(
+    sets = _wanted_rows(source.select("row_key", "text"), clusters.select("row_key", "set_key")).select(
         "set_key", "text").mapInArrow(_sets(words), "set_key bigint, shingles binary").dropDuplicates(["set_key"])
     links = sets.join(_meetings(clusters), "set_key").repartition("meeting").sortWithinPartitions(
         "meeting").mapInArrow(_confirm(percent), "a bigint, b bigint")
