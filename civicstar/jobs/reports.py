@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from civicstar import schemas
 from civicstar.functions.calendar import utc_month, utc_year
-from civicstar.plans import reports
+from civicstar.plans import cases, reports
 from civicstar.jobs.models import CATEGORY_MONTH_REPORT_INCREMENTAL_SQL as _REPORT
 from civicstar.jobs.models import CURRENT_CASES_SQL as _CURRENT
+from civicstar.jobs.models import VERSION_ORDER_SQL as _ORDER
 from civicstar.session import use_utc
 from civicstar.sources import tables
 
@@ -75,6 +76,22 @@ def stale_open_cases(spark: SparkSession, root: str) -> DataFrame:
     return reports.stale_open_cases(tables.read_request_rows(spark, root), tables.read_seed_table(spark, root))
 
 
+def resolution_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each year's requests were resolved as fast as nine in ten of the year before."""
+    use_utc(spark)
+    return reports.resolution_benchmarks(tables.read_request_rows(spark, root), tables.read_seed_table(spark, root))
+
+
+def case_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each case changed from load to load."""
+    return cases.case_history(tables.read_request_rows(spark, root))
+
+
+def nearby_repeat_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that repeat one of the last 30 days within 100 metres, to handle them together."""
+    return cases.nearby_repeats(tables.read_request_rows(spark, root), tables.read_seed_table(spark, root))
+
+
 # Relative standard deviation of the distinct-count sketches (well inside 5%).
 APPROX_RSD = 0.01
 
@@ -150,7 +167,8 @@ FROM y a LEFT JOIN y b
 _CLOSED = f"""
 SELECT c.subject_name,
        CASE WHEN s.subject_name IS NOT NULL THEN s.std_type_name ELSE c.type_name END AS type_name,
-       (epoch_us(c.closed_datetime) - epoch_us(c.open_datetime)) // 60000000 AS m
+       (epoch_us(c.closed_datetime) - epoch_us(c.open_datetime)) // 60000000 AS m,
+       CAST(year(c.open_datetime AT TIME ZONE 'UTC') AS BIGINT) AS open_year
 FROM ({_CURRENT}) c LEFT JOIN category_seed s
   ON c.subject_name = s.subject_name AND c.reason_name = s.reason_name
  AND c.type_name = s.type_name AND c.title = s.title
@@ -163,6 +181,45 @@ SELECT subject_name, type_name, count(*) AS closed_cases, avg(m / 60.0) AS mean_
 FROM ({_CLOSED}) WHERE m >= 0 GROUP BY ALL
 """
 
+RESOLUTION_BENCHMARKS_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY subject_name, type_name, open_year ORDER BY m) AS place,
+                  count(*) OVER (PARTITION BY subject_name, type_name, open_year) AS n
+           FROM ({_CLOSED}) WHERE m >= 0),
+     b AS (SELECT * FROM c WHERE place = (9 * n + 9) // 10)
+SELECT c.subject_name, c.type_name, c.open_year, b.m AS benchmark_minutes, count(*) AS closed_cases,
+       count(*) FILTER (c.m <= b.m) AS within_benchmark,
+       count(*) FILTER (c.m <= b.m) / count(*) AS within_share
+FROM c JOIN b ON c.subject_name IS NOT DISTINCT FROM b.subject_name
+             AND c.type_name IS NOT DISTINCT FROM b.type_name AND c.open_year = b.open_year + 1
+GROUP BY ALL
+"""
+
+_STATE = "row(case_status, open_datetime, closed_datetime, subject_name, reason_name, type_name, title)"
+CASE_HISTORY_SQL = f"""
+WITH v AS (SELECT * FROM request_rows WHERE case_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY case_id, load_date ORDER BY {_ORDER}) = 1),
+     p AS (SELECT * FROM v QUALIFY {_STATE} IS DISTINCT FROM
+                                   lag({_STATE}) OVER (PARTITION BY case_id ORDER BY load_date))
+SELECT case_id, row_number() OVER w AS period, load_date AS valid_from, lead(load_date) OVER w AS valid_to,
+       case_status, open_datetime, closed_datetime, subject_name, reason_name, type_name, title
+FROM p WINDOW w AS (PARTITION BY case_id ORDER BY load_date)
+"""
+
+NEARBY_REPEAT_REQUESTS_SQL = f"""
+WITH c AS (SELECT c.case_id, c.subject_name, coalesce(s.std_type_name, c.type_name) AS type_name,
+                  epoch_us(c.open_datetime) AS t, c.coord_x AS x, c.coord_y AS y
+           FROM ({_CURRENT}) c LEFT JOIN category_seed s
+             ON c.subject_name = s.subject_name AND c.reason_name = s.reason_name
+            AND c.type_name = s.type_name AND c.title = s.title
+           WHERE isfinite(c.coord_x) AND isfinite(c.coord_y))
+SELECT a.case_id, a.subject_name, a.type_name, count(*) AS earlier_reports,
+       arg_max(b.case_id, (b.t, b.case_id)) AS previous_case_id
+FROM c a JOIN c b ON a.subject_name = b.subject_name AND a.type_name = b.type_name
+ AND (b.t < a.t OR (b.t = a.t AND b.case_id < a.case_id)) AND a.t - b.t <= 30 * 86400000000
+ AND (a.x - b.x) ** 2 + (a.y - b.y) ** 2 <= 10000
+GROUP BY ALL
+"""
+
 STALE_OPEN_CASES_SQL = f"""
 WITH t AS (SELECT epoch_us(strptime(max(load_date), '%Y%m%d')) AS now FROM request_rows),
      c AS (SELECT *, epoch_us(coalesce(last_update_datetime, open_datetime)) AS active

@@ -106,7 +106,8 @@ def closed_durations(rows: DataFrame, seed: DataFrame) -> DataFrame:
         star.duration_minutes(F.col("open_datetime"), F.col("closed_datetime")))
     timed = timed.where(F.col("duration_minutes") >= 0)
     return cats.with_standard_labels(timed, seed).select(
-        "subject_name", F.col("std_type_name").alias("type_name"), "duration_minutes")
+        "subject_name", F.col("std_type_name").alias("type_name"), "duration_minutes",
+        utc_year(F.col("open_datetime")).alias("open_year"))
 
 
 def resolution_time_by_category(rows: DataFrame, seed: DataFrame) -> DataFrame:
@@ -116,6 +117,29 @@ def resolution_time_by_category(rows: DataFrame, seed: DataFrame) -> DataFrame:
                  F.max("duration_minutes").alias("max_minutes")))
 
 
+def resolution_benchmarks(rows: DataFrame, seed: DataFrame, percent: int = 90) -> DataFrame:
+    """How many of a year's cases were closed as fast as ``percent`` of the year before's.
+
+    Cases are counted per category, year and minute first, so a window holds distinct
+    durations and not cases. Categories without a case in the year before are left out.
+    """
+    group = ["subject_name", "type_name", "open_year"]
+    minutes = closed_durations(rows, seed).groupBy(*group, "duration_minutes").agg(F.count(F.lit(1)).alias("n"))
+    all_of = Window.partitionBy(*group)
+    reached = minutes.select("*", F.sum("n").over(all_of.orderBy("duration_minutes")).alias("so_far"),
+                             F.sum("n").over(all_of).alias("total")).where(F.col("so_far") * 100 >= F.col("total") * percent)
+    benchmarks = reached.groupBy(*group).agg(F.min("duration_minutes").alias("benchmark_minutes")).select(
+        F.col("subject_name").alias("_s"), F.col("type_name").alias("_t"), (F.col("open_year") + 1).alias("_y"),
+        "benchmark_minutes")
+    judged = minutes.join(benchmarks, F.col("subject_name").eqNullSafe(F.col("_s"))
+                          & F.col("type_name").eqNullSafe(F.col("_t")) & (F.col("open_year") == F.col("_y")))
+    within = F.when(F.col("duration_minutes") <= F.col("benchmark_minutes"), F.col("n")).otherwise(0)
+    return judged.groupBy(*group, "benchmark_minutes").agg(
+        F.sum("n").alias("closed_cases"), F.sum(within).alias("within_benchmark")).select(
+        *group, "benchmark_minutes", "closed_cases", "within_benchmark",
+        (F.col("within_benchmark") / F.col("closed_cases")).alias("within_share"))
+
+
 def approx_resolution_quantiles(rows: DataFrame, seed: DataFrame,
                                 accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile minutes per category (rank error <= n/accuracy)."""
