@@ -181,9 +181,16 @@ def category_month_report_incremental(spark: SparkSession, root: str) -> DataFra
 
 
 def build_star_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all landed loads as keyed upserts; returns the rebuilt report."""
+    """Apply the landed loads one by one as keyed upserts; returns the rebuilt report."""
     rows, seed = _inputs(spark, root)
-    return _incremental(spark, rows, seed)["report"]
+    seed = cats.validate_seed(seed)
+    wh = Warehouse(spark, new_run_dir(spark, "star_by_load"))
+    # One value per load.
+    dates = sorted(r["load_date"] for r in rows.select("load_date").distinct().collect())
+    built = loads.build_incremental(wh, rows.where(F.col("load_date") == dates[0]) if dates else rows, seed)
+    for date in dates[1:]:
+        built = loads.build_incremental(wh, rows.where(F.col("load_date") == date), seed)
+    return built["report"]
 
 
 def _incremental(spark: SparkSession, rows: DataFrame, seed: DataFrame) -> dict:

@@ -115,15 +115,16 @@ def check_counts(rows: DataFrame, seed: DataFrame, keys: list[str]) -> DataFrame
     return out.fillna(0)
 
 
-def summary_from_counts(parts: list[DataFrame]) -> DataFrame:
+def summary_from_counts(parts: list[DataFrame], severities: dict[str, str] | None = None) -> DataFrame:
     """One row per check from one-row count frames ``(check_name, failures)``.
 
     The parts are stacked with a union (no join), then severity and status added.
+    ``severities`` overrides the usual severity ('warn' or 'error') of the checks it names.
     """
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
-    severity = F.create_map(*[x for name, sev in CHECKS for x in (F.lit(name), F.lit(sev))])
+    severity = F.create_map(*[x for name, sev in (SEVERITY | (severities or {})).items() for x in (F.lit(name), F.lit(sev))])
     return long.select(
         "check_name", severity[F.col("check_name")].alias("severity"),
         F.col("failures").cast("bigint").alias("failures"),
@@ -137,7 +138,7 @@ def counted(df: DataFrame, name: str) -> DataFrame:
         F.lit(name).alias("check_name"), "failures")
 
 
-def check_summary(rows: DataFrame, seed: DataFrame) -> DataFrame:
+def check_summary(rows: DataFrame, seed: DataFrame, severities: dict[str, str] | None = None) -> DataFrame:
     """One row per check with failures, severity and status (pass/warn/error)."""
     row_level = rows.agg(
         F.count_if(F.col("case_id").isNull()).alias("not_null_case_id"),
@@ -155,7 +156,7 @@ def check_summary(rows: DataFrame, seed: DataFrame) -> DataFrame:
         "category_new": counted(check_new_categories(rows, seed), "category_new"),
     }
     ordered = [parts.get(name) for name, _ in CHECKS if name in parts]
-    return summary_from_counts([*ordered, stacked])
+    return summary_from_counts([*ordered, stacked], severities)
 
 
 def blocking() -> Column:
@@ -175,12 +176,12 @@ def quality_gate(rows: DataFrame, seed: DataFrame, keys: list[str] | None = None
         *keys, "check_name", "severity", "failures", "status", "blocked")
 
 
-def assert_gate_passes(rows: DataFrame, seed: DataFrame) -> DataFrame:
+def assert_gate_passes(rows: DataFrame, seed: DataFrame, severities: dict[str, str] | None = None) -> DataFrame:
     """Run the checks on a staged batch; raise if an error-severity check fails.
 
     Returns the summary (one row per check) for logging.
     """
-    summary = check_summary(rows, seed)
+    summary = check_summary(rows, seed, severities)
     failed = [r for r in summary.collect() if r["status"] == "error"]
     if failed:
         raise GateError(f"data checks failed with severity error: {[r.asDict() for r in failed]}")

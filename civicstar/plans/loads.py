@@ -240,6 +240,7 @@ class RunResult:
     tables: dict
     ledger_rows: DataFrame
     incomplete_years: list[int]
+    landed: DataFrame
 
     def current_cases(self) -> DataFrame:
         return current_cases_view(self.tables)
@@ -267,11 +268,12 @@ class LoadRunner:
             build_incremental(self.wh, src.request_rows, src.category_seed)
 
     def refresh(self, src: Sources, stop_after_stage: bool = False,
-                years: list[int] | None = None) -> RunResult:
+                years: list[int] | None = None, severities: dict[str, str] | None = None) -> RunResult:
         """Load what changed since the last run, of all datasets or of ``years`` alone.
 
         A year with an offset for which every fetched page failed is left out whole:
         its mark stays, so the next run fetches it again (see ``incomplete_years``).
+        ``severities`` sets checks to 'warn' or 'error' for this run; an error stops it.
         """
         use_utc(self.spark)
         self.bootstrap(src)
@@ -296,7 +298,7 @@ class LoadRunner:
         lake.stage_append(landed, self.raw_path)
         staged = lake.read_raw(self.spark, self.raw_path)
         checks.assert_gate_passes(staged.withColumn("load_date", F.lit(None).cast("string")),
-                                  src.category_seed)
+                                  src.category_seed, severities)
         if stop_after_stage:
             raise RunStopped(f"run {run_id} stopped after staging")
 
@@ -308,7 +310,7 @@ class LoadRunner:
         ledger_rows = self._ledger_rows(changed_list, per_year, run_id, landed, job_start, job_end)
         lake.ledger_append(ledger_rows, self.ledger_path)
         return RunResult(run_id, [r["year"] for r in changed_list], sum(per_year.values()),
-                         star_tables, ledger_rows, sorted(incomplete))
+                         star_tables, ledger_rows, sorted(incomplete), landed)
 
     def _ledger_rows(self, changed_list, per_year, run_id, landed, job_start, job_end):
         load_dates = {}
@@ -326,6 +328,22 @@ class LoadRunner:
         return self.spark.createDataFrame(rows, schemas.LEDGER_SCHEMA)
 
 
+def loaded_by_year(result: RunResult, years: list[int], known: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What a run loaded for each of ``years``: rows, cases new to ``known`` and updated ones, mark."""
+    spark = known.sparkSession
+    changed = set(result.changed_years) | set(result.incomplete_years)
+    requested = spark.createDataFrame([(y, y in changed) for y in years], "year bigint, changed boolean")
+    landed = result.landed.select(F.col("source_year").alias("year"), "case_id")
+    rows = landed.groupBy("year").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    held = known.select("case_id").distinct().withColumn("held", F.lit(True))
+    cases = landed.dropna().distinct().join(held, "case_id", "left").groupBy("year").agg(
+        F.count_if(F.col("held").isNull()).alias("new_cases"), F.count("held").alias("updated_cases"))
+    marks = changes.ledger_marks(ledger)
+    return (requested.join(rows, "year", "left").join(cases, "year", "left").join(marks, "year", "left")
+            .fillna(0, ["loaded_rows", "new_cases", "updated_cases"])
+            .withColumn("mark", F.coalesce("mark", F.lit(0)).cast(schemas.DEC)))
+
+
 def table_difference(a: DataFrame, b: DataFrame) -> tuple[int, int, int]:
     """(rows of a, rows of b, distinct rows whose counts differ), in one job.
 
