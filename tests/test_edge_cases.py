@@ -94,6 +94,8 @@ def test_status_two_blocks_and_null_status_passes(spark, seed):
     assert all(r.blocked for r in gate)
     with pytest.raises(checks.GateError):
         checks.assert_gate_passes(batch, seed)
+    eased = checks.assert_gate_passes(batch, seed, {"accepted_values_case_status": "warn"})
+    assert {r.check_name: r.status for r in eased.collect()}["accepted_values_case_status"] == "warn"
 
 
 def test_null_subject_gets_null_source(spark, seed):
