@@ -1,15 +1,15 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 A document's set holds its distinct word shingles. Equal sets are one node. Every set
-gets 256 MinHash values, read in sixteen orders of sixteen values each. In one order,
-sets that share a long common prefix lie side by side; a *region* is a run of sets with
-one prefix. Regions start at a prefix of four values. Where more than ``REGION_ROWS``
-sets meet, eight and then sixteen values are used, so depth follows density. What still
-shares all sixteen is dealt over pieces that all hold the region's smallest set.
+gets 256 MinHash values, some of which are read in sixteen orders of four values each. A
+*region* is all sets that share the four values of one order.
 
 Within a region, signatures estimate each pair's similarity. Pairs that may reach the
 threshold tie their sets to one *cluster*; a tie is reported only where it joins two groups,
-so reports grow with the sets and not with their pairs. Each cluster's full sets then meet
+so reports grow with the sets and not with their pairs. A region of more than ``REGION_ROWS``
+sets is first dealt over pieces, which tie most of what is alike. Sets outside the region's
+largest cluster then meet all its other sets, block by block, so that every two sets of a
+region have met or are tied, whatever its size. Each cluster's full sets then meet
 once, which confirms every link exactly. Clusters with very many shingles are cut into
 blocks, and every two blocks meet. Confirmed links are joined to components. A pair at
 similarity 0.85 meets in none of the sixteen orders once in 100,000 times.
@@ -32,8 +32,8 @@ from civicstar.llm.stored import store
 from civicstar.llm.words import mix, shingle_set, text_slices, word_hashes
 
 ORDERS = 16
-DEPTHS = (4, 8, 16)
-VALUES = ORDERS * DEPTHS[-1]
+DEPTH = 4
+VALUES = 256
 REGION_ROWS = 2000
 
 # The filter on texts that may be needed has at most this many words of 64 bits.
@@ -69,15 +69,12 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def order_keys(lowest: np.ndarray) -> np.ndarray:
-    """For each order, one 64-bit hash per prefix depth."""
-    values = mix(lowest).reshape(ORDERS, DEPTHS[-1])
-    running = np.zeros(ORDERS, np.uint64)
-    keys = np.empty((ORDERS, len(DEPTHS)), np.uint64)
-    for k in range(DEPTHS[-1]):
+    """For each order, a 64-bit hash of its values."""
+    values = mix(lowest)[:ORDERS * DEPTH].reshape(ORDERS, DEPTH)
+    running = np.arange(1, ORDERS + 1, dtype=np.uint64)
+    for k in range(DEPTH):
         running = mix(running * np.uint64(31) + values[:, k])
-        if k + 1 in DEPTHS:
-            keys[:, DEPTHS.index(k + 1)] = running + np.arange(ORDERS, dtype=np.uint64)
-    return keys
+    return running
 
 
 def _describe(words: int):
@@ -91,7 +88,7 @@ def _describe(words: int):
                 if len(shingles):
                     lowest = minhashes(shingles)
                     rows.append((set_key(shingles), len(shingles),
-                                 order_keys(lowest).astype(np.int64).ravel(),
+                                 order_keys(lowest).astype(np.int64),
                                  (mix(lowest) >> np.uint64(56)).astype(np.uint8).tobytes()))
                 else:
                     rows.append((None, 0, None, None))
@@ -102,34 +99,47 @@ def _describe(words: int):
 
 
 def _regions(nodes: DataFrame) -> DataFrame:
-    """(set_key, regions): for each order the region a set lies in, NULL where it is alone."""
-    rows = nodes.select("set_key", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(ORDERS - 1)),
-        lambda k: F.struct(k.alias("place"), F.slice("prefixes", k * len(DEPTHS) + 1, len(DEPTHS)
-                                                     ).alias("keys")))).alias("r")
-                        ).select("set_key", "r.place", "r.keys")
-    settled = None
-    for level in range(len(DEPTHS)):
-        rows = rows.withColumn("region", F.col("keys")[level])
-        sizes = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("set_key").alias("pivot")
-                                           ).filter("n > 1")
-        rows = rows.join(sizes, "region")
-        last = level == len(DEPTHS) - 1
-        rows = store(rows, "regions")
-        ready = rows if last else rows.filter(F.col("n") <= REGION_ROWS)
-        settled = ready if settled is None else settled.unionByName(ready)
-        rows = rows.filter(F.col("n") > REGION_ROWS).drop("n", "pivot")
-        if not last and rows.isEmpty():
-            break
+    """(set_key, place, region, n, pivot): the regions of two or more sets, their size and smallest set."""
+    rows = nodes.select("set_key", F.posexplode("prefixes").alias("place", "region"))
+    sizes = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("set_key").alias("pivot")).filter("n > 1")
+    return rows.join(sizes, "region")
+
+
+def _pieces(regions: DataFrame) -> DataFrame:
+    """(set_key, place, region): large regions dealt over pieces that all hold the smallest set."""
     pieces = F.ceil(F.col("n") / REGION_ROWS).cast("int")
-    piece = F.pmod(F.xxhash64("set_key"), pieces).cast("int")
-    homes = F.when(pieces <= 1, F.array(F.lit(0))).when(
-        F.col("set_key") == F.col("pivot"), F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(piece))
-    return settled.select("set_key", "place", F.explode(homes).alias("piece"), "region").select(
+    piece = F.pmod(F.xxhash64("set_key", "region"), pieces).cast("int")
+    homes = F.when(F.col("set_key") == F.col("pivot"), F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(piece))
+    return regions.select("set_key", "place", F.explode(homes).alias("piece"), "region").select(
         "set_key", "place", F.when(F.col("piece") == 0, F.col("region")).otherwise(
             F.xxhash64("region", "piece")).alias("region"))
 
 
+def _left_apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """(set_key, root, region): where sets of large regions meet that their pieces left apart.
+
+    Every set outside a region's largest cluster meets every other set of the region. Those
+    sets are cut into blocks, the whole region too, and each block meets each of the region's.
+    """
+    rows = crowded.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "set_key", "region", F.coalesce("root", "set_key").alias("root"))
+    sizes = rows.groupBy("region", "root").agg(F.count("*").alias("n")).groupBy("region").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"),
+        (F.sum("n") - F.max("n")).alias("others")).filter("others > 0")
+
+    def blocks(rows: str):
+        return F.ceil(F.col(rows) / REGION_ROWS)
+
+    def meetings(count, meeting):
+        return F.transform(F.sequence(F.lit(0).cast("bigint"), count - 1), meeting)
+
+    own, place = (F.pmod(F.xxhash64("set_key", "region"), blocks(rows)) for rows in ("others", "n"))
+    visited = meetings(blocks("others"), lambda k: F.xxhash64("region", k, place))
+    visits = meetings(blocks("n"), lambda k: F.xxhash64("region", own, k))
+    return rows.join(sizes, "region").select("set_key", "root", F.explode(F.when(
+        F.col("root") == F.col("largest"), visited).otherwise(F.array_union(visited, visits))).alias("region"))
+
+
 def _join(labels: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
     """Give the groups of ``others`` the label of ``row``; one member of each group that was apart."""
     found, first = np.unique(labels[others], return_index=True)
@@ -165,20 +175,24 @@ def _pairs(left: list, right: list) -> pa.RecordBatch:
 
 
 def _similar(percent: int):
-    """Ties between sets of one region whose signatures agree often enough."""
+    """Ties between sets of one region whose signatures agree often enough.
+
+    Sets with the same ``root`` are tied already.
+    """
     share = percent / 100
     least = VALUES * (share - 5 * math.sqrt(share * (1 - share) / VALUES))
 
     def run(batches):
         for table in _by_group(batches, "region"):
-            keys, left, right = table["set_key"].to_numpy(), [], []
+            keys, roots, left, right = table["set_key"].to_numpy(), table["root"].to_numpy(), [], []
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, VALUES)
             earlier = table["known"].combine_chunks().flatten().to_numpy().reshape(-1, ORDERS)
             earlier = np.where(np.arange(ORDERS) < table["place"].to_numpy()[:, None], earlier, 0)
             for rows in _groups(table["region"].to_numpy()):
-                labels, signs, before = np.arange(len(rows)), signatures[rows], earlier[rows]
+                labels, signs, before = roots[rows], signatures[rows], earlier[rows]
                 for i in range(len(rows) - 1):
-                    alike = np.flatnonzero((signs[i + 1:] == signs[i]).sum(axis=1) >= least) + i + 1
+                    apart = np.flatnonzero(labels[i + 1:] != labels[i]) + i + 1
+                    alike = apart[(signs[apart] == signs[i]).sum(axis=1) >= least]
                     if len(alike):
                         # Sets that met in an earlier order are tied already.
                         met = ((before[alike] == before[i]) & (before[i] != 0)).any(axis=1)
@@ -278,16 +292,26 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.first("prefixes").alias("prefixes"), F.first("signature").alias("signature"),
         F.first("n_shingles").alias("n_shingles"), F.min("row_key").alias("row_key")), "sets")
 
-    homes = _regions(nodes).groupBy("set_key").agg(
-        F.collect_list(F.struct("place", "region")).alias("homes"))
+    regions = store(_regions(nodes), "regions")
+    homes = _pieces(regions).groupBy("set_key").agg(F.collect_list(F.struct("place", "region")).alias("homes"))
     known = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda k: F.coalesce(
         F.get(F.filter("homes", lambda h: h["place"] == k), F.lit(0))["region"], F.lit(0)))
-    rows = homes.join(nodes.select("set_key", "signature"), "set_key").select(
-        "set_key", "signature", known.alias("known"), F.inline("homes"))
-    pairs = store(rows.repartition("region").sortWithinPartitions("region", "signature").mapInArrow(
-        _similar(percent), "a bigint, b bigint"), "pairs")
-
-    clusters = store(connected_components(pairs).select(F.col("node").alias("set_key"), "root").join(
+    signatures = nodes.select("set_key", "signature")
+
+    def ties(rows: DataFrame) -> DataFrame:
+        return rows.repartition("region").sortWithinPartitions("region", "signature").mapInArrow(
+            _similar(percent), "a bigint, b bigint")
+
+    pairs = store(ties(homes.join(signatures, "set_key").select(
+        "set_key", F.col("set_key").alias("root"), "signature", known.alias("known"), F.inline("homes"))), "pairs")
+    tied = connected_components(pairs)
+    crowded = regions.filter(F.col("n") > REGION_ROWS).select("set_key", "region")
+    if not crowded.isEmpty():
+        more = ties(_left_apart(crowded, tied).join(signatures, "set_key").withColumns(
+            {"place": F.lit(0), "known": F.array_repeat(F.lit(0).cast("bigint"), ORDERS)}))
+        tied = connected_components(tied.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+
+    clusters = store(tied.select(F.col("node").alias("set_key"), "root").join(
         nodes.select("set_key", "row_key", "n_shingles"), "set_key"), "clusters")
     sets = _wanted_rows(source.select("row_key", "text"), clusters.select("row_key", "set_key")).select(
         "set_key", "text").mapInArrow(_sets(words), "set_key bigint, shingles binary").dropDuplicates(["set_key"])
