@@ -1,6 +1,7 @@
 """Find benchmark passages in documents, also where they were edited.
 
-Benchmark items are cut into pieces of at most 200 characters. A piece of ``m`` characters
+Benchmark items are cut into pieces of at most 200 characters, and also into overlapping pieces
+of 100, so that every excerpt of 150 characters holds a whole piece. A piece of ``m`` characters
 may differ from its copy by ``e = m * edits`` edits. By the q-gram lemma, such a copy still
 shares ``m - q + 1 - q * e`` q-grams with the piece, on diagonals (position in the text less
 position in the piece) at most ``e`` apart. So shared q-grams are counted in overlapping
@@ -24,10 +25,14 @@ from civicstar.llm.words import BASE, mix, text_slices
 
 GRAM = 8
 PIECE = 200
+
+# Overlapping pieces have this length and start at most so far apart.
+EXCERPT, STEP = 100, 50
+
 TABLE_BITS = 22
 
-# Characters of benchmark text per block (about 100 bytes of index each).
-BLOCK_CHARACTERS = 1_000_000
+# Characters of benchmark text per block (about 300 bytes of index each).
+BLOCK_CHARACTERS = 300_000
 SLICE_BYTES = 4_000_000
 
 # Characters hashed at a time, so that the arrays stay in the processor's cache.
@@ -59,6 +64,16 @@ def grams(points: np.ndarray, places: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
+def cuts(length: int) -> list[tuple[int, int]]:
+    """(start, end) of the pieces of an item: first side by side, then overlapping."""
+    count, steps = -(-length // PIECE), -(-(length - EXCERPT) // STEP)
+    pieces = [(length * k // count, length * (k + 1) // count) for k in range(count)]
+    if steps > 0:
+        starts = [(length - EXCERPT) * k // steps for k in range(steps + 1)]
+        pieces += [(start, start + EXCERPT) for start in starts]
+    return list(dict.fromkeys(pieces))
+
+
 class Passages:
     """The pieces of one block of benchmark items, and an index of their q-grams."""
 
@@ -66,9 +81,8 @@ class Passages:
         self.items, self.pieces = [], []
         for item, text in items:
             points = characters(text)
-            count = -(-len(points) // PIECE)
-            for k in range(count):
-                piece = points[len(points) * k // count:len(points) * (k + 1) // count]
+            for start, end in cuts(len(points)):
+                piece = points[start:end]
                 if len(piece) >= GRAM:
                     self.items.append(item)
                     self.pieces.append(piece)
@@ -157,14 +171,17 @@ def align(pieces: list[np.ndarray], texts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def find_passages(column: pa.Array, passages: Passages) -> Iterator[tuple[int, object, int, int, int]]:
-    """(row, item, start, end, edits) of every copy of a piece in the texts of a column."""
+    """(row, item, start, end, edits) of every copy of a piece in the texts of a column.
+
+    An overlapping piece counts only where no longer piece of its item covers its middle.
+    """
     if not passages.pieces:
         return
     for first, _, values, offsets in text_slices(column, SLICE_BYTES):
         heads = np.concatenate([[0], np.cumsum((values & 0xC0) != 0x80, dtype=np.int64)])[offsets]
         points = characters(values.tobytes().decode("utf-8"))
         found = sorted(set(_regions(points, passages)))
-        seen = set()
+        copies = {}
         for k in range(0, len(found), 256):
             part = found[k:k + 256]
             size = max(len(passages.pieces[p]) for p, _, _ in part)
@@ -190,13 +207,19 @@ def find_passages(column: pa.Array, passages: Passages) -> Iterator[tuple[int, o
             for n, length in zip(close, sizes):
                 row, end = int(rows[n]), int(starts[n] + ends[n] - heads[rows[n]])
                 copy = (first + row, passages.items[part[n][0]], end - int(length), end, int(edits[n]))
-                if copy not in seen:
-                    seen.add(copy)
-                    yield copy
+                copies[copy] = max(copies.get(copy, 0), len(passages.pieces[part[n][0]]))
+        longer = {}
+        for (row, item, start, end, _), size in copies.items():
+            if size > EXCERPT:
+                longer.setdefault((row, item), []).append((start, end))
+        for copy, size in copies.items():
+            row, item, start, end, _ = copy
+            if size > EXCERPT or not any(a <= (start + end) // 2 < b for a, b in longer.get((row, item), ())):
+                yield copy
 
 
 def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, edits: float) -> Iterator[Passages]:
-    """Read the benchmark in blocks of at most a million characters and one item."""
+    """Read the benchmark in blocks of at most ``BLOCK_CHARACTERS`` characters, or one item."""
     held, size = [], 0
     for item, text in benchmark.select(id_column, F.col(text_column).cast("string")).distinct().toLocalIterator():
         if text:
@@ -213,7 +236,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
     """One row per benchmark piece found in a document.
 
     Returns ``doc_id``, ``item_id``, the copy's ``start`` and ``end`` (code points, end
-    exclusive) and its number of ``edits``. Documents without a copy have no row. NULL and
+    exclusive) and its number of ``edits``. Every verbatim excerpt of 150 characters is found.
+    Documents without a copy have no row. NULL and
     empty texts on either side match nothing, nor do items of fewer than eight characters.
     Repeated documents each report their copies; repeated items count once. Other columns
     are not read.
