@@ -1,8 +1,8 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 A document's set holds its distinct word shingles. Equal sets are one node. Every set
-gets 256 MinHash values, some of which are read in sixteen orders of four values each. A
-*region* is all sets that share the four values of one order.
+gets 256 MinHash values, some of which are read in orders of up to four values each. A
+*region* is all sets that share the values of one order.
 
 Within a region, signatures estimate each pair's similarity. Pairs that may reach the
 threshold tie their sets to one *cluster*; a tie is reported only where it joins two groups,
@@ -11,8 +11,8 @@ sets is first dealt over pieces, which tie most of what is alike. Sets outside t
 largest cluster then meet all its other sets, block by block, so that every two sets of a
 region have met or are tied, whatever its size. Each cluster's full sets then meet
 once, which confirms every link exactly. Clusters with very many shingles are cut into
-blocks, and every two blocks meet. Confirmed links are joined to components. A pair at
-similarity 0.85 meets in none of the sixteen orders once in 100,000 times.
+blocks, and every two blocks meet. Confirmed links are joined to components. There
+are so many orders that a pair at the threshold meets in none once in 100,000 times.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ from civicstar.llm.components import connected_components
 from civicstar.llm.stored import store
 from civicstar.llm.words import mix, shingle_set, text_slices, word_hashes
 
-ORDERS = 16
-DEPTH = 4
 VALUES = 256
+DEPTH = 4
+MISSED = 1e-5
 REGION_ROWS = 2000
 
 # The filter on texts that may be needed has at most this many words of 64 bits.
@@ -68,16 +68,25 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def order_keys(lowest: np.ndarray) -> np.ndarray:
+def orders_for(percent: int) -> tuple[int, int]:
+    """How many orders of how many values let a pair at the threshold meet but for ``MISSED`` of the times."""
+    for depth in range(DEPTH, 0, -1):
+        orders = math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** depth))
+        if orders * depth <= VALUES:
+            return orders, depth
+    raise ValueError(f"{VALUES} values are too few for a similarity of {percent}%")
+
+
+def order_keys(lowest: np.ndarray, orders: int, depth: int) -> np.ndarray:
     """For each order, a 64-bit hash of its values."""
-    values = mix(lowest)[:ORDERS * DEPTH].reshape(ORDERS, DEPTH)
-    running = np.arange(1, ORDERS + 1, dtype=np.uint64)
-    for k in range(DEPTH):
+    values = mix(lowest)[:orders * depth].reshape(orders, depth)
+    running = np.arange(1, orders + 1, dtype=np.uint64)
+    for k in range(depth):
         running = mix(running * np.uint64(31) + values[:, k])
     return running
 
 
-def _describe(words: int):
+def _describe(words: int, orders: int, depth: int):
     names = ("set_key", "n_shingles", "prefixes", "signature")
     types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
 
@@ -88,7 +97,7 @@ def _describe(words: int):
                 if len(shingles):
                     lowest = minhashes(shingles)
                     rows.append((set_key(shingles), len(shingles),
-                                 order_keys(lowest).astype(np.int64),
+                                 order_keys(lowest, orders, depth).astype(np.int64),
                                  (mix(lowest) >> np.uint64(56)).astype(np.uint8).tobytes()))
                 else:
                     rows.append((None, 0, None, None))
@@ -174,7 +183,7 @@ def _pairs(left: list, right: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
 
 
-def _similar(percent: int):
+def _similar(percent: int, orders: int):
     """Ties between sets of one region whose signatures agree often enough.
 
     Sets with the same ``root`` are tied already.
@@ -186,8 +195,8 @@ def _similar(percent: int):
         for table in _by_group(batches, "region"):
             keys, roots, left, right = table["set_key"].to_numpy(), table["root"].to_numpy(), [], []
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, VALUES)
-            earlier = table["known"].combine_chunks().flatten().to_numpy().reshape(-1, ORDERS)
-            earlier = np.where(np.arange(ORDERS) < table["place"].to_numpy()[:, None], earlier, 0)
+            earlier = table["known"].combine_chunks().flatten().to_numpy().reshape(-1, orders)
+            earlier = np.where(np.arange(orders) < table["place"].to_numpy()[:, None], earlier, 0)
             for rows in _groups(table["region"].to_numpy()):
                 labels, signs, before = roots[rows], signatures[rows], earlier[rows]
                 for i in range(len(rows) - 1):
@@ -284,8 +293,9 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text")
                          ).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    orders, depth = orders_for(percent)
     described = store(source.select("doc_id", "row_key", "text").mapInArrow(
-        _describe(words), f"doc_id {source.schema['doc_id'].dataType.simpleString()}, row_key bigint, "
+        _describe(words, orders, depth), f"doc_id {source.schema['doc_id'].dataType.simpleString()}, row_key bigint, "
                           "set_key bigint, n_shingles bigint, prefixes array<bigint>, signature binary"),
         "signatures")
     nodes = store(described.filter("set_key IS NOT NULL").groupBy("set_key").agg(
@@ -294,13 +304,13 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     regions = store(_regions(nodes), "regions")
     homes = _pieces(regions).groupBy("set_key").agg(F.collect_list(F.struct("place", "region")).alias("homes"))
-    known = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda k: F.coalesce(
+    known = F.transform(F.sequence(F.lit(0), F.lit(orders - 1)), lambda k: F.coalesce(
         F.get(F.filter("homes", lambda h: h["place"] == k), F.lit(0))["region"], F.lit(0)))
     signatures = nodes.select("set_key", "signature")
 
     def ties(rows: DataFrame) -> DataFrame:
         return rows.repartition("region").sortWithinPartitions("region", "signature").mapInArrow(
-            _similar(percent), "a bigint, b bigint")
+            _similar(percent, orders), "a bigint, b bigint")
 
     pairs = store(ties(homes.join(signatures, "set_key").select(
         "set_key", F.col("set_key").alias("root"), "signature", known.alias("known"), F.inline("homes"))), "pairs")
@@ -308,7 +318,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     crowded = regions.filter(F.col("n") > REGION_ROWS).select("set_key", "region")
     if not crowded.isEmpty():
         more = ties(_left_apart(crowded, tied).join(signatures, "set_key").withColumns(
-            {"place": F.lit(0), "known": F.array_repeat(F.lit(0).cast("bigint"), ORDERS)}))
+            {"place": F.lit(0), "known": F.array_repeat(F.lit(0).cast("bigint"), orders)}))
         tied = connected_components(tied.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     clusters = store(tied.select(F.col("node").alias("set_key"), "root").join(
