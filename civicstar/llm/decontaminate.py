@@ -8,12 +8,14 @@ position in the piece) at most ``e`` apart. So shared q-grams are counted in ove
 bands of diagonals, and only bands that reach the bound are verified by a banded alignment.
 
 Case and the kind of white space don't count. Benchmark text is taken in blocks of bounded
-size; each block travels with the code to where the documents are, which never move.
+size; each block travels with the code to where the documents are, and what it finds is
+stored before the next block is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicstar.llm.bpe import gather
+from civicstar.llm.stored import store
 from civicstar.llm.words import BASE, mix, text_slices
 
 GRAM = 8
@@ -218,17 +221,17 @@ def find_passages(column: pa.Array, passages: Passages) -> Iterator[tuple[int, o
                 yield copy
 
 
-def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, edits: float) -> Iterator[Passages]:
+def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[list[tuple[object, str]]]:
     """Read the benchmark in blocks of at most ``BLOCK_CHARACTERS`` characters, or one item."""
     held, size = [], 0
     for item, text in benchmark.select(id_column, F.col(text_column).cast("string")).distinct().toLocalIterator():
         if text:
             if held and size + len(text) > BLOCK_CHARACTERS:
-                yield Passages(held, edits)
+                yield held
                 held, size = [], 0
             held.append((item, text))
             size += len(text)
-    yield Passages(held, edits)
+    yield held
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -245,9 +248,11 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     types = [source.schema["doc_id"].dataType.simpleString(),
              benchmark.schema[item_column].dataType.simpleString()]
-    result = None
-    for passages in benchmark_blocks(benchmark, item_column, item_text, edits):
-        def run(batches, passages=passages):
+
+    def copies(items: list[tuple[object, str]]) -> DataFrame:
+        passages = Passages(items, edits)
+
+        def run(batches):
             for batch in batches:
                 found = list(find_passages(batch["text"], passages))
                 if found:
@@ -256,21 +261,16 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
                         [batch["doc_id"].take(pa.array(rows)), pa.array(items), *map(pa.array, numbers)],
                         names=["doc_id", "item_id", "start", "end", "edits"])
 
-        part = source.mapInArrow(run, f"doc_id {types[0]}, item_id {types[1]}, start bigint, end bigint, "
-                                      "edits bigint")
-        result = part if result is None else result.union(part)
-    return result
+        return store(source.mapInArrow(run, f"doc_id {types[0]}, item_id {types[1]}, start bigint, end bigint, "
+                                            "edits bigint"), "benchmark-copies")
+
+    return reduce(DataFrame.union, map(copies, benchmark_blocks(benchmark, item_column, item_text)))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
                       item_column: str = "item_id", item_text: str = "text", edits: float = 0.08) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark piece, with all their columns."""
-    for passages in benchmark_blocks(benchmark, item_column, item_text, edits):
-        def run(batches, passages=passages):
-            for batch in batches:
-                keep = np.ones(batch.num_rows, bool)
-                keep[[row for row, *_ in find_passages(batch[text_column], passages)]] = False
-                yield batch.filter(pa.array(keep))
-
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+    key = F.xxhash64(F.col(text_column).cast("string"))
+    leaks = benchmark_copies(docs.withColumn("_text_key", key), benchmark, "_text_key", text_column,
+                             item_column, item_text, edits).select(F.col("doc_id").alias("_text_key")).distinct()
+    return docs.withColumn("_text_key", key).join(leaks, "_text_key", "left_anti").select(*docs.columns)
