@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm import (bpe, decontaminate, near_copies, perspectives, private_data, quality, secrets,
-                           token_files, top_vectors, warc)
+from civicstar.llm import (bpe, decontaminate, main_text, near_copies, perspectives, private_data, quality,
+                           resampling, secrets, token_files, top_vectors, warc, whitening)
 from civicstar.llm.spans import of_kinds, spans_text
+from civicstar.llm.stored import store
 
 # Score from which a document counts as good.
 GOOD = 0.7
@@ -97,3 +98,27 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation rendered from each participant's point of view, with its mask."""
     return perspectives.rotate_perspectives(table(spark, root, "conversations"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and the like."""
+    pages = table(spark, root, "pages")
+    return main_text.extract_main_text(pages, main_text.learn_scores(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The four strongest whitened components of every vector, with checks of the whitening."""
+    rows = store(whitening.whole_rows(table(spark, root, "embeddings")), "whole-vectors")
+    model = whitening.fit_whitening(rows, components=4)
+    return whitening.whiten(rows, model).select(
+        "vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows if model else None).cast("bigint").alias("n"),
+        "deviation", "whitened", F.get(F.lit(model.explained if model else []).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark, with all documents' weights."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
