@@ -66,25 +66,18 @@ def snapshot_delta_equivalence(spark: SparkSession, root: str,
     rows, seed = tables.read_request_rows(spark, root), tables.read_seed_table(spark, root)
     seed = cats.validate_seed(seed)
     folder = new_run_dir(spark, "equivalence")
-    # The list of load dates is small: one entry per landed fetch.
-    later = [r[0] for r in rows.where(F.col("load_date") > snapshot_last)
-             .select("load_date").distinct().orderBy("load_date").collect()]
 
     def stepwise():
         wh = Warehouse(spark, f"{folder}/stepwise")
-        state = loads.build_incremental(wh, rows.where(F.col("load_date") <= snapshot_last),
-                                           seed)
-        for load_date in later:
-            state = loads.build_incremental(wh, rows.where(F.col("load_date") == load_date),
-                                               seed)
-        return state
-
-    def onepass():
-        return loads.build_incremental(Warehouse(spark, f"{folder}/onepass"), rows, seed)
-
-    state, onepass_state = in_parallel([stepwise, onepass])
-    onepass = onepass_state
-    return loads.compare_tables(spark, state, onepass, ("rows_stepwise", "rows_onepass"))
+        loads.build_incremental(wh, rows.where(F.col("load_date") <= snapshot_last), seed)
+        for _, load in loads.each_load(wh, rows.where(F.col("load_date") > snapshot_last)):
+            loads.build_incremental(wh, load, seed)
+        return loads.read_star(wh)
+
+    def at_once():
+        return loads.build_incremental(Warehouse(spark, f"{folder}/at_once"), rows, seed)
+
+    return loads.compare_tables(spark, *in_parallel([stepwise, at_once]), ("rows_stepwise", "rows_onepass"))
 
 
 # ----------------------------------------------------------------------------

@@ -112,7 +112,7 @@ def dim_dates_full(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, new_run_dir(spark, "dim_dates_full"))
     dates = star.dim_dates_full(tables.read_request_rows(spark, root))
     stored = wh.replace("dim_dates", dates.withColumn("open_year", utc_year(F.col("open_datetime"))),
-                        partition_by=["open_year"])
+                        partition_by="open_year")
     return stored.select(*star.DIM_DATE_COLUMNS)
 
 
@@ -156,46 +156,56 @@ def star_join_hashed(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- incremental-mode models
 def dim_categories_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the categories of each load; labels missing from the mapping are marked NEW."""
     rows, seed = _inputs(spark, root)
-    return _incremental(spark, rows, seed)["dim_categories"]
+    wh, seed = Warehouse(spark, new_run_dir(spark, "dim_categories")), cats.validate_seed(seed)
+    loads.upsert_categories(wh, rows.limit(0), seed)
+    for _, load in loads.each_load(wh, rows.select("load_date", *schemas.LABELS)):
+        loads.upsert_categories(wh, load, seed)
+    return loads.read_star(wh)["dim_categories"]
 
 
 def dim_dates_incremental(spark: SparkSession, root: str) -> DataFrame:
-    rows, seed = _inputs(spark, root)
-    return _incremental(spark, rows, seed)["dim_dates"]
+    """Upsert the dates of each load's cases, rewriting the years that cases enter or leave."""
+    use_utc(spark)
+    wh = Warehouse(spark, new_run_dir(spark, "dim_dates"))
+    columns = ["case_id", "object_id", "load_date", *schemas.TIMES]
+    for _, load in loads.each_load(wh, tables.read_request_rows(spark, root).select(*columns)):
+        loads.upsert_dates(wh, loads.current_cases(wh, load, ["case_id", *schemas.TIMES]))
+    return loads.read_star(wh)["dim_dates"]
 
 
 def dim_geography_incremental(spark: SparkSession, root: str) -> DataFrame:
-    rows, seed = _inputs(spark, root)
-    return _incremental(spark, rows, seed)["dim_geography"]
+    """Add the new locations of each load; none is ever removed."""
+    wh = Warehouse(spark, new_run_dir(spark, "dim_geography"))
+    for _, load in loads.each_load(wh, tables.read_request_rows(spark, root).select("load_date", *schemas.LOCATION)):
+        loads.upsert_locations(wh, load)
+    return loads.read_star(wh)["dim_geography"]
 
 
 def fact_incremental(spark: SparkSession, root: str) -> DataFrame:
-    rows, seed = _inputs(spark, root)
-    return _incremental(spark, rows, seed)["fact"]
+    """Upsert each load's cases into the fact. Categories are found by their key, from a case's own labels."""
+    use_utc(spark)
+    wh = Warehouse(spark, new_run_dir(spark, "fact"))
+    for _, load in loads.each_load(wh, tables.read_request_rows(spark, root)):
+        loads.upsert_fact(wh, loads.current_cases(wh, load))
+    return loads.read_star(wh)["fact"]
 
 
 def category_month_report_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The report of the warehouse that all landed rows make in one step."""
     rows, seed = _inputs(spark, root)
-    return _incremental(spark, rows, seed)["report"]
+    wh = Warehouse(spark, new_run_dir(spark, "star_incremental"))
+    return loads.build_incremental(wh, rows, cats.validate_seed(seed))["report"]
 
 
 def build_star_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Apply the landed loads one by one as keyed upserts; returns the rebuilt report."""
     rows, seed = _inputs(spark, root)
-    seed = cats.validate_seed(seed)
-    wh = Warehouse(spark, new_run_dir(spark, "star_by_load"))
-    # One value per load.
-    dates = sorted(r["load_date"] for r in rows.select("load_date").distinct().collect())
-    built = loads.build_incremental(wh, rows.where(F.col("load_date") == dates[0]) if dates else rows, seed)
-    for date in dates[1:]:
-        built = loads.build_incremental(wh, rows.where(F.col("load_date") == date), seed)
-    return built["report"]
-
-
-def _incremental(spark: SparkSession, rows: DataFrame, seed: DataFrame) -> dict:
-    wh = Warehouse(spark, new_run_dir(spark, "star_incremental"))
-    return loads.build_incremental(wh, rows, cats.validate_seed(seed))
+    wh, seed = Warehouse(spark, new_run_dir(spark, "star_by_load")), cats.validate_seed(seed)
+    for _, load in loads.each_load(wh, rows):
+        loads.build_incremental(wh, load, seed)
+    return loads.read_star(wh)["report"]
 
 
 def star_join_by_case(spark: SparkSession, root: str,
@@ -229,7 +239,7 @@ def seed_remap_relabel(spark: SparkSession, root: str) -> DataFrame:
     rows, seed = _inputs(spark, root)
     seed = cats.validate_seed(seed)
     wh = Warehouse(spark, new_run_dir(spark, "seed_remap"))
-    before = loads.build_incremental(wh, rows, seed)
+    before = wh.stored(loads.build_incremental(wh, rows, seed)["dim_categories"])
     suggestions = reports.suggest_label_mappings(rows, seed)
     extra = suggestions.groupBy(*schemas.LABELS).agg(
         F.min(F.struct("std_type_name", "std_title")).alias("m")).select(
@@ -237,7 +247,7 @@ def seed_remap_relabel(spark: SparkSession, root: str) -> DataFrame:
         F.col("m.std_title").alias("std_title"), F.lit(None).cast("string").alias("source"))
     new_seed = seed.unionByName(extra)
     after = loads.build_incremental(wh, rows.where(F.lit(False)), new_seed)
-    old = before["dim_categories"].select(
+    old = before.select(
         "category_id", F.col("type_name").alias("old_type_name"),
         F.col("source").alias("old_source"))
     changed = (after["dim_categories"].join(old, "category_id")

@@ -22,27 +22,27 @@ def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.read_landed(spark, f"{folder}/lake")
 
 
-def _run(spark: SparkSession, root: str, label: str, make_sink):
+def _result(spark: SparkSession, root: str, label: str, kept) -> DataFrame:
+    """Stream all landed rows through ``kept`` (a folder's keeper of a result) and return the result."""
     use_utc(spark)
     folder = new_run_dir(spark, label)
-    sink = make_sink(f"{folder}/state")
-    state.run_row_stream(spark, tables.table_path(root, "request_rows"), sink,
-                         f"{folder}/checkpoint")
-    return sink.result()
+    keeper = kept(f"{folder}/state")
+    keeper.run(state.row_stream(spark, tables.table_path(root, "request_rows")), f"{folder}/checkpoint")
+    return keeper.result()
 
 
 def stream_current_state(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root, "stream_current",
-                lambda path: state.CurrentStateSink(spark, path))
+    """The current row of every case, kept while rows arrive."""
+    return _result(spark, root, "stream_current", lambda path: state.CurrentCases(spark, path))
 
 
 def stream_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly category report, kept while rows arrive."""
     seed = tables.read_seed_table(spark, root)
-    return _run(spark, root, "stream_report",
-                lambda path: state.MonthlyCountsSink(spark, path, seed))
+    return _result(spark, root, "stream_report", lambda path: state.MonthlyCounts(spark, path, seed))
 
 
 def stream_check_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Failure counts of the data checks, kept while rows arrive."""
     seed = tables.read_seed_table(spark, root)
-    return _run(spark, root, "stream_checks",
-                lambda path: state.CheckCountsSink(spark, path, seed))
+    return _result(spark, root, "stream_checks", lambda path: state.CheckCounts(spark, path, seed))

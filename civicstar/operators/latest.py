@@ -35,10 +35,13 @@ def version_order(with_load_date: bool = True) -> list[Column]:
     return ([F.col("load_date")] if with_load_date else []) + order
 
 
-def current_case_state(rows: DataFrame) -> DataFrame:
-    """Current version of every non-NULL case across all loads."""
-    return latest_per_key(rows.where(F.col("case_id").isNotNull()), ["case_id"],
-                          version_order(), schemas.CURRENT_COLUMNS)
+def current_case_state(rows: DataFrame, columns: list[str] = schemas.CURRENT_COLUMNS) -> DataFrame:
+    """Current version of every non-NULL case across all loads.
+
+    Naming fewer ``columns`` (``case_id`` among them) moves less data; of tied versions,
+    the greatest by these columns is taken.
+    """
+    return latest_per_key(rows.where(F.col("case_id").isNotNull()), ["case_id"], version_order(), columns)
 
 
 def current_in_load(rows: DataFrame) -> DataFrame:

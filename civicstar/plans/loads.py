@@ -4,20 +4,22 @@ A refresh run:
 
 1. reads each year's recorded mark from the ledger and the feed's current
    catalog, and keeps the years edited since (unchanged years get no ledger row);
-2. turns the fetched pages of those years into typed rows and keeps rows opened
+2. leaves out years with missing pages: their marks stay, so the next run fetches them;
+3. turns the fetched pages of the others into typed rows and keeps rows opened
    or updated after the mark;
-3. lands them in the lake under a fresh run id, resets the raw staging table
+4. lands them in the lake under a fresh run id, resets the raw staging table
    and appends them;
-4. runs the data checks on the staged rows; an error-severity failure stops;
-5. upserts dimensions and fact, rebuilds the report, and publishes all five
-   tables in one step;
-6. appends the ledger rows last, so a run that stops anywhere before leaves the
-   ledger and the published tables as they were, and a rerun redoes the delta.
+5. runs the data checks on the staged rows; an error-severity failure stops;
+6. upserts dimensions and fact by key and rebuilds the report;
+7. appends the ledger rows last, so a run that stops anywhere before is simply
+   repeated: the same changes are found again, and upserting them twice changes nothing.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -34,14 +36,15 @@ from civicstar.session import use_utc
 from civicstar.sources import feed, lake, tables
 from civicstar.sources.warehouse import Warehouse
 
-STAR_SCHEMAS = {
-    "dim_categories": star.DIM_CATEGORY_COLUMNS,
-    "dim_dates": ["case_id", *star.DIM_DATE_COLUMNS],
-    "dim_geography": star.DIM_GEO_COLUMNS,
-    "fact": star.FACT_COLUMNS,
-    "report": star.REPORT_COLUMNS,
+# Stored schema of each incremental table; those with an ``open_year`` are partitioned by it.
+STORED = {
+    "dim_categories": schemas.DIM_CATEGORY_SCHEMA,
+    "dim_dates": schemas.DIM_DATES_SCHEMA,
+    "dim_geography": schemas.DIM_GEOGRAPHY_SCHEMA,
+    "fact": schemas.FACT_SCHEMA,
+    "report": schemas.REPORT_SCHEMA,
 }
-FULL_DATE_COLUMNS = star.DIM_DATE_COLUMNS
+YEAR = "open_year"
 
 
 @dataclass
@@ -65,161 +68,111 @@ class RunStopped(RuntimeError):
     """Raised when a run is asked to stop after staging (used to test recovery)."""
 
 
+def new_run_id() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 # ------------------------------------------------------------------ star storage
-# Stored layout: fact and dates partitioned by the UTC year, then month, a case was
-# opened, so a delta rewrites only the months it touches (its own and those its
-# cases leave) and the report recomputes only those months; locations grow by
-# appended segments (a location row never changes, its key being a hash of its
-# values); categories and the report are small and replaced whole.
-PARTS = ["open_year", "open_month"]
+def read_star(wh: Warehouse) -> dict[str, DataFrame]:
+    """The stored incremental tables, without their partition columns."""
+    partition = ("open_year", "open_month")
+    return {name: wh.read(name, schema).select(*[c for c in schema.names if c not in partition])
+            for name, schema in STORED.items()}
 
 
-def _with_parts(df: DataFrame) -> DataFrame:
-    return (df.withColumn("open_year", utc_year(F.col("open_datetime")))
-            .withColumn("open_month", utc_month(F.col("open_datetime"))))
+def build_full(wh: Warehouse, rows: DataFrame, seed: DataFrame) -> dict[str, DataFrame]:
+    """Full rebuild of all five tables; each replaces its earlier version."""
+    built = star.build_full(rows, seed)
+    built["dim_dates"] = built["dim_dates"].withColumn(YEAR, utc_year(F.col("open_datetime")))
+    stored = in_parallel([lambda n=n, df=df: wh.replace(n, df, YEAR if n == "dim_dates" else None)
+                          for n, df in built.items()])
+    return {name: df.drop(YEAR) for name, df in zip(built, stored)}
 
 
-def write_star(wh: Warehouse, tables_: dict, run_id: str, full: bool = False) -> list[dict]:
-    """Write every table as an unpublished whole version (first build or full mode)."""
-    def task(name, df):
-        if name == "dim_dates":
-            return lambda: wh.write_version(name, _with_parts(df), run_id, PARTS)
-        return lambda: wh.write_version(name, df, run_id)
-    return in_parallel([task(name, df) for name, df in tables_.items()])
+def current_cases(wh: Warehouse, rows: DataFrame, columns: list[str] = schemas.CURRENT_COLUMNS) -> DataFrame:
+    """The newest version of each case in ``rows``, with the year and month it was opened, stored once."""
+    current = current_case_state(rows, columns)
+    return wh.stored(current.withColumns({"open_month": utc_month(F.col("open_datetime")),
+                                          YEAR: utc_year(F.col("open_datetime"))}))
 
 
-def read_star(wh: Warehouse, full: bool = False) -> dict | None:
-    """The published star tables, or None before the first publish."""
-    if "fact" not in wh.published():
-        return None
-    out = {}
-    for name, columns in STAR_SCHEMAS.items():
-        if full and name == "dim_dates":
-            columns = FULL_DATE_COLUMNS
-        out[name] = wh.read(name).select(*columns)
-    return out
+def upsert_fact(wh: Warehouse, current: DataFrame) -> list:
+    """Upsert the fact rows of current cases; returns the years rewritten."""
+    return wh.upsert("fact", star.fact_incremental(current, "open_month", YEAR), "case_id", YEAR)
 
 
-def build_full(wh: Warehouse, rows: DataFrame, seed: DataFrame) -> dict:
-    """Full rebuild of all five tables; each replaces its earlier version."""
-    run_id = wh.new_run_id()
-    wh.publish(write_star(wh, star.build_full(rows, seed), run_id, full=True))
-    return read_star(wh, full=True)
+def upsert_dates(wh: Warehouse, current: DataFrame) -> list:
+    """Upsert the dates of current cases; returns the years rewritten."""
+    dates = star.dim_dates_incremental(current).withColumn(YEAR, utc_year(F.col("open_datetime")))
+    return wh.upsert("dim_dates", dates, "case_id", YEAR)
 
 
-def touched_months(prior_keys: DataFrame, delta: DataFrame) -> list[tuple]:
-    """(year, month) partitions a delta rewrites: its own and those its cases leave.
+def upsert_categories(wh: Warehouse, rows: DataFrame, seed: DataFrame) -> None:
+    """Upsert the categories of the mapping and of ``rows``: a small table, replaced whole."""
+    wh.replace("dim_categories", keyed_upsert(
+        wh.read("dim_categories", schemas.DIM_CATEGORY_SCHEMA), star.dim_categories_incremental(rows, seed),
+        ["category_id"]))
 
-    Only the key and partition columns of the stored table are scanned; the
-    result is a short list of calendar months.
-    """
-    left = prior_keys.join(delta.select("case_id"), "case_id", "left_semi").select(*PARTS)
-    months = delta.select(*PARTS).union(left).distinct().collect()
-    return [tuple(r) for r in months]
-
-
-def _upsert_by_month(wh: Warehouse, table: str, delta: DataFrame, run_id: str,
-                     touched: list[tuple]) -> dict:
-    """Rewrite only the ``touched`` (year, month) partitions of ``table``."""
-    if wh.published().get(table) is None:
-        return wh.write_version(table, delta, run_id, PARTS)
-    if not touched:
-        return {"table_name": table, "run_id": run_id, "path": None,
-                "partition_by": ",".join(PARTS), "rows": []}
-    prior = wh.read(table, partitions=touched)
-    kept = prior.join(delta.select("case_id"), "case_id", "left_anti")
-    rewritten = kept.unionByName(delta.select(*prior.columns))
-    return wh.write_partitions(table, rewritten, run_id, PARTS, touched)
-
-
-def _relabelled(prior: DataFrame | None, categories: DataFrame) -> bool:
-    """True when an existing category's standard labels changed (small tables)."""
-    if prior is None:
-        return False
-    labels = ["subject_name", "reason_name", "type_name", "title"]
-    old = prior.select("category_id", *[F.col(c).alias(f"_old_{c}") for c in labels])
-    changed = categories.join(old, "category_id")
-    differs = None
-    for c in labels:
-        d = ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-        differs = d if differs is None else differs | d
-    return not changed.where(differs).isEmpty()
-
-
-def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) -> dict:
+
+def upsert_locations(wh: Warehouse, rows: DataFrame) -> None:
+    """Add the locations not stored yet. A location's key is a hash of its values, so none ever changes."""
+    known = wh.read("dim_geography", schemas.DIM_GEOGRAPHY_SCHEMA).select("geography_id")
+    unseen = wh.stored(star.dim_geography(rows).join(known, "geography_id", "left_anti"))
+    # Without new locations there is no file to add.
+    if not unseen.isEmpty():
+        wh.append("dim_geography", unseen)
+
+
+def rebuild_report(wh: Warehouse) -> None:
+    """Count the stored facts per month and standard category."""
+    wh.replace("report", star.category_month_report_incremental(
+        wh.read("fact", schemas.FACT_SCHEMA), wh.read("dim_categories", schemas.DIM_CATEGORY_SCHEMA)))
+
+
+def build_incremental(wh: Warehouse, delta_rows: DataFrame, seed: DataFrame) -> dict[str, DataFrame]:
     """Upsert ``delta_rows`` (one or more loads, newest wins) into the warehouse.
 
-    Fact and dates rewrite only touched (year, month) partitions, locations gain
-    an appended segment of unseen tuples, categories are upserted whole (they
-    are bounded by the number of label tuples) and the report is rebuilt: rows
-    of untouched months are kept, touched months are recomputed from their
-    partitions (all months when an existing category was relabelled). All
-    tables are published together only after every one has been written.
+    Fact and dates rewrite only the years that cases enter or leave. The report is rebuilt
+    after all other tables are complete. Doing the same again changes nothing.
     """
-    run_id = wh.new_run_id()
     # Fact and dates are both built from the current cases, so these are stored once.
-    current = wh.stored(_with_parts(current_case_state(delta_rows)), run_id)
-    fact_delta = star.fact_incremental(current, *PARTS)
-    dates_delta = _with_parts(star.dim_dates_incremental(current))
-    prior_categories = wh.read("dim_categories")
-    categories = keyed_upsert(prior_categories, star.dim_categories_incremental(delta_rows, seed),
-                              ["category_id"])
-    locations = star.dim_geography(delta_rows)
-    prior_locations = wh.read("dim_geography")
-    first_build = wh.published().get("fact") is None
-    # Fact and dates hold the same cases under the same partitions.
-    touched = None if first_build else touched_months(
-        wh.read("fact").select("case_id", *PARTS), fact_delta)
-
-    def write_locations():
-        if prior_locations is None:
-            return wh.write_version("dim_geography", locations, run_id)
-        unseen = locations.join(prior_locations.select("geography_id"), "geography_id",
-                                "left_anti")
-        # Skip empty segments so reruns do not accumulate empty folders.
-        return None if unseen.isEmpty() else wh.write_append("dim_geography", unseen, run_id)
-
-    written = in_parallel([
-        lambda: _upsert_by_month(wh, "fact", fact_delta, run_id, touched),
-        lambda: _upsert_by_month(wh, "dim_dates", dates_delta, run_id, touched),
-        lambda: wh.write_version("dim_categories", categories, run_id),
-        write_locations,
-    ])
-    versions = [v for v in written if v is not None]
-    versions.append(wh.write_version(
-        "report", _rebuilt_report(wh, versions, touched, prior_categories), run_id))
-    wh.publish(versions)
+    current = current_cases(wh, delta_rows)
+    in_parallel([lambda: upsert_fact(wh, current), lambda: upsert_dates(wh, current),
+                 lambda: upsert_categories(wh, delta_rows, seed), lambda: upsert_locations(wh, delta_rows)])
+    rebuild_report(wh)
     return read_star(wh)
 
 
-def merge_locations(wh: Warehouse) -> None:
-    """Merge the location segments of many runs into one; call it when runs are quiet."""
-    wh.replace("dim_geography", wh.read("dim_geography"))
-
+def each_load(wh: Warehouse, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The rows of each load, oldest first. They are split by load once, not filtered for each."""
+    split = f"{wh.root}/_work/{uuid.uuid4().hex}"
+    rows.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(split)
+    # One value per load.
+    for (date,) in rows.select("load_date").distinct().orderBy("load_date").collect():
+        yield date, wh.spark.read.schema(rows.schema).parquet(split).where(
+            F.col("load_date") == date).select(*rows.columns)
 
-def _rebuilt_report(wh: Warehouse, versions: list[dict], touched, prior_categories) -> DataFrame:
-    """The report after ``versions`` are published, recomputing touched months only."""
-    ahead = wh.state_after(versions)
-    categories = wh.read("dim_categories", state=ahead).select(*star.DIM_CATEGORY_COLUMNS)
-    prior_report = wh.read("report")
-    full = (touched is None or prior_report is None
-            or _relabelled(prior_categories, categories))
-    scope = None if full else touched
 
-    def part(name, columns):
-        return wh.read(name, state=ahead, partitions=scope).select(*columns)
+def rewrite_costs(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Rows and files that each load rewrites in every partition of fact and dates.
 
-    fresh = star.category_month_report_incremental(
-        part("fact", star.FACT_COLUMNS), categories,
-        part("dim_dates", ["case_id", *star.DIM_DATE_COLUMNS]))
-    if full:
-        return fresh
-    months = wh.spark.createDataFrame(touched, "_y bigint, _m bigint")
-    kept = prior_report.join(
-        F.broadcast(months),
-        prior_report["OpenYear"].eqNullSafe(months["_y"])
-        & prior_report["OpenMonth"].eqNullSafe(months["_m"]), "left_anti")
-    return kept.select(*star.REPORT_COLUMNS).unionByName(fresh)
+    Loads are upserted one by one, oldest first. Returns ``load_date``, ``table_name``,
+    ``open_year``, ``delta_rows`` (cases of the load that lie in the partition afterwards),
+    ``rows_rewritten`` and ``files_rewritten``. A partition that its last case left has no
+    rows and no files.
+    """
+    costs = []
+    for date, load in each_load(wh, rows):
+        current = current_cases(wh, load)
+        moved = dict(current.groupBy(YEAR).count().collect())
+        for name, upsert in (("dim_dates", upsert_dates), ("fact", upsert_fact)):
+            if not (years := upsert(wh, current)):
+                continue
+            written = {r[YEAR]: (r["n"], r["files"]) for r in wh.partition_sizes(name, STORED[name], YEAR, years).collect()}
+            costs += [(date, name, year, moved.get(year, 0), *written.get(year, (0, 0))) for year in years]
+    # A row for each load, table and year.
+    return wh.spark.createDataFrame(costs, "load_date string, table_name string, open_year bigint, delta_rows bigint, "
+                                           "rows_rewritten bigint, files_rewritten bigint")
 
 
 def current_cases_view(star_tables: dict) -> DataFrame:
@@ -232,19 +185,63 @@ def current_cases_view(star_tables: dict) -> DataFrame:
 
 
 # ---------------------------------------------------------------------- refresh
+@dataclass
+class YearLoad:
+    """What a run found and loaded of one yearly dataset edited since its last load.
+
+    ``mark`` is the edit mark recorded after the run: the dataset's own if it was complete,
+    else the earlier one, so that the next run fetches it again.
+    """
+
+    year: int
+    mark: Decimal
+    missing_pages: int = 0
+    expected_rows: int | None = None
+    received_rows: int = 0
+    loaded_rows: int = 0
+    load_date: str | None = None
+
+    @property
+    def missing_rows(self) -> int:
+        return 0 if self.expected_rows is None else self.expected_rows - self.received_rows
+
+    @property
+    def complete(self) -> bool:
+        return not self.missing_pages and not self.missing_rows
+
+
 @dataclass
 class RunResult:
     run_id: str
-    changed_years: list[int]
-    delta_rows: int
-    tables: dict
+    years: list[YearLoad]
+    tables: dict[str, DataFrame]
     ledger_rows: DataFrame
-    incomplete_years: list[int]
     landed: DataFrame
 
+    @property
+    def changed_years(self) -> list[int]:
+        """The years whose new edit mark was recorded."""
+        return [y.year for y in self.years if y.complete]
+
+    @property
+    def incomplete_years(self) -> list[int]:
+        return sorted(y.year for y in self.years if not y.complete)
+
+    @property
+    def delta_rows(self) -> int:
+        return sum(y.loaded_rows for y in self.years)
+
     def current_cases(self) -> DataFrame:
         return current_cases_view(self.tables)
 
+    def by_year(self) -> DataFrame:
+        """One row for each edited dataset: what was missing, received and loaded, and its mark."""
+        columns = ["year", "missing_pages", "complete", "expected_rows", "received_rows", "missing_rows", "loaded_rows", "mark"]
+        return self.landed.sparkSession.createDataFrame(
+            [tuple(getattr(y, c) for c in columns) for y in self.years],
+            "year bigint, missing_pages bigint, complete boolean, expected_rows bigint, received_rows bigint, "
+            "missing_rows bigint, loaded_rows bigint, mark decimal(38,9)")
+
 
 class LoadRunner:
     """Scheduled refresh runs over one warehouse root."""
@@ -262,38 +259,38 @@ class LoadRunner:
         return lake.read_ledger(self.spark, self.ledger_path)
 
     def bootstrap(self, src: Sources) -> None:
-        """Create the ledger and the initial warehouse from landed rows, once."""
-        lake.ledger_init(self.spark, self.ledger_path, src.load_ledger)
-        if read_star(self.wh) is None:
+        """Create the initial warehouse from landed rows, and then the ledger, once."""
+        if not lake.has_ledger(self.spark, self.ledger_path):
             build_incremental(self.wh, src.request_rows, src.category_seed)
+            lake.ledger_append(src.load_ledger, self.ledger_path)
 
-    def refresh(self, src: Sources, stop_after_stage: bool = False,
-                years: list[int] | None = None, severities: dict[str, str] | None = None) -> RunResult:
+    def refresh(self, src: Sources, stop_after_stage: bool = False, years: list[int] | None = None,
+                severities: dict[str, str] | None = None, expected: DataFrame | None = None) -> RunResult:
         """Load what changed since the last run, of all datasets or of ``years`` alone.
 
-        A year with an offset for which every fetched page failed is left out whole:
-        its mark stays, so the next run fetches it again (see ``incomplete_years``).
-        ``severities`` sets checks to 'warn' or 'error' for this run; an error stops it.
+        A year with a missing page is left out whole (see `feed.fetch_summary`). ``expected``
+        has the number of records (``expected_rows``) that the feed announced for each
+        ``year``. A year that sent fewer different records is loaded as far as it came. In both
+        cases the year's mark stays, so the next run fetches it again. ``severities`` sets
+        checks to 'warn' or 'error' for this run; an error stops it.
         """
         use_utc(self.spark)
         self.bootstrap(src)
         job_start = Decimal(repr(self.clock()))
-        run_id = Warehouse.new_run_id()
-        catalog = feed.feed_catalog(src.feed_meta)
-        changed = changes.changed_years(catalog, self.ledger())
+        run_id = new_run_id()
+        changed = changes.changed_years(feed.feed_catalog(src.feed_meta), self.ledger())
         # One row per yearly dataset: a small, bounded list.
-        changed_list = [r.asDict() for r in changed.collect()
-                        if years is None or r["year"] in years]
-        of_changed = src.feed_pages.where(F.col("dataset_year").isin([r["year"] for r in changed_list]))
-        incomplete = [r["dataset_year"] for r in feed.incomplete_years(of_changed).collect()]
-        changed_list = [r for r in changed_list if r["year"] not in incomplete]
-        # Pages of other years are never parsed, so a bad value there can't stop the run.
-        ingested = feed.ingest_pages(of_changed.where(~F.col("dataset_year").isin(incomplete)))
-        delta = changes.changed_rows(ingested, changed)
+        catalog = {r["year"]: r for r in changed.collect() if years is None or r["year"] in years}
+        pages = src.feed_pages.where(F.col("dataset_year").isin([*catalog]))
+        found = self._fetched(pages, catalog, expected)
 
-        lake.lake_write(delta, self.lake_root, run_id)
-        landed = lake.read_lake(self.spark, self.lake_root).where(F.col("run_id") == run_id) \
-            .select(*schemas.LANDED_COLUMNS)
+        # Pages of other years are never parsed, so a bad value there can't stop the run.
+        usable = pages.where(F.col("dataset_year").isin([y.year for y in found if not y.missing_pages]))
+        delta = changes.changed_rows(feed.ingest_pages(usable), changed)
+        counts = lake.lake_write(delta, self.lake_root, run_id, [*catalog])
+        for year in found:
+            year.loaded_rows, year.load_date = counts[year.year]
+        landed = lake.read_run(self.spark, self.lake_root, run_id)
         lake.stage_reset(self.spark, self.raw_path)
         lake.stage_append(landed, self.raw_path)
         staged = lake.read_raw(self.spark, self.raw_path)
@@ -302,36 +299,41 @@ class LoadRunner:
         if stop_after_stage:
             raise RunStopped(f"run {run_id} stopped after staging")
 
-        per_year = {r["source_year"]: r["count"]
-                    for r in landed.groupBy("source_year").count().collect()}
-        star_tables = (build_incremental(self.wh, landed, src.category_seed)
-                       if changed_list else read_star(self.wh))
-        job_end = Decimal(repr(self.clock()))
-        ledger_rows = self._ledger_rows(changed_list, per_year, run_id, landed, job_start, job_end)
+        built = build_incremental(self.wh, landed, src.category_seed) if found else read_star(self.wh)
+        for year in found:
+            if year.complete:
+                year.mark = Decimal(catalog[year.year]["data_last_edit_date"])
+        ledger_rows = self._ledger_rows([y for y in found if y.complete], catalog, run_id, job_start)
         lake.ledger_append(ledger_rows, self.ledger_path)
-        return RunResult(run_id, [r["year"] for r in changed_list], sum(per_year.values()),
-                         star_tables, ledger_rows, sorted(incomplete), landed)
-
-    def _ledger_rows(self, changed_list, per_year, run_id, landed, job_start, job_end):
-        load_dates = {}
-        if changed_list:
-            load_dates = {r["source_year"]: r["load_date"] for r in
-                          landed.groupBy("source_year").agg(F.max("load_date").alias("load_date"))
-                          .collect()}
-        rows = []
-        for item in changed_list:
-            year = item["year"]
-            folder = (f"{self.lake_root}/load_date={load_dates.get(year, '')}/"
-                      f"source_year={year}/run_id={run_id}")
-            rows.append((job_start, job_end, job_end - job_start, year, item["max_record_count"],
-                         per_year.get(year, 0), Decimal(item["data_last_edit_date"]), folder))
-        return self.spark.createDataFrame(rows, schemas.LEDGER_SCHEMA)
+        return RunResult(run_id, found, built, ledger_rows, landed)
+
+    def _fetched(self, pages: DataFrame, catalog: dict, expected: DataFrame | None) -> list[YearLoad]:
+        """What the fetched pages hold of each edited year, against what they should hold."""
+        found = [YearLoad(year, row["mark"]) for year, row in sorted(catalog.items())]
+        # Each of these has a row for each year at most.
+        sizes = {r["dataset_year"]: r for r in feed.fetch_summary(pages).collect()}
+        announced = dict(expected.select("year", "expected_rows").collect()) if expected is not None else {}
+        records = dict(feed.received_records(pages).collect()) if announced else {}
+        for year in found:
+            if size := sizes.get(year.year):
+                year.missing_pages, year.received_rows = size["missing_pages"], size["received_rows"]
+            if year.year in announced:
+                year.expected_rows, year.received_rows = announced[year.year], records.get(year.year, 0)
+        return found
+
+    def _ledger_rows(self, loaded: list[YearLoad], catalog: dict, run_id: str, job_start: Decimal) -> DataFrame:
+        job_end = Decimal(repr(self.clock()))
+        return self.spark.createDataFrame(
+            [(job_start, job_end, job_end - job_start, y.year, catalog[y.year]["max_record_count"],
+              y.loaded_rows if y.expected_rows is None else y.expected_rows, y.mark,
+              f"{self.lake_root}/run_id={run_id}/load_date={y.load_date}/source_year={y.year}" if y.load_date else None)
+             for y in loaded], schemas.LEDGER_SCHEMA)
 
 
 def loaded_by_year(result: RunResult, years: list[int], known: DataFrame, ledger: DataFrame) -> DataFrame:
     """What a run loaded for each of ``years``: rows, cases new to ``known`` and updated ones, mark."""
     spark = known.sparkSession
-    changed = set(result.changed_years) | set(result.incomplete_years)
+    changed = {y.year for y in result.years}
     requested = spark.createDataFrame([(y, y in changed) for y in years], "year bigint, changed boolean")
     landed = result.landed.select(F.col("source_year").alias("year"), "case_id")
     rows = landed.groupBy("year").agg(F.count(F.lit(1)).alias("loaded_rows"))
@@ -367,7 +369,7 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 def compare_tables(spark: SparkSession, first: dict, second: dict,
                    labels=("rows_after_first", "rows_after_second")) -> DataFrame:
     """Row counts of each warehouse table in two states, and whether they agree."""
-    names = list(star.StarTables.NAMES)
+    names = list(star.TABLES)
     diffs = in_parallel([lambda n=n: table_difference(first[n], second[n]) for n in names])
     out = [(n, a, b, d == 0) for n, (a, b, d) in zip(names, diffs)]
     schema = f"table_name string, {labels[0]} bigint, {labels[1]} bigint, same boolean"

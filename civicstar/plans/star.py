@@ -24,8 +24,6 @@ from civicstar.functions.calendar import utc_month, utc_year
 from civicstar.functions.durations import duration_minutes, rounded_ratio
 from civicstar.functions.keys import surrogate_key
 from civicstar.operators import categories as cats
-from civicstar.operators.latest import current_case_state
-from civicstar.operators.upsert import keyed_upsert
 
 LABELS, TIMES, LOCATION = schemas.LABELS, schemas.TIMES, schemas.LOCATION
 REPORT_KEYS = ["OpenYear", "OpenMonth", "subject_name", "reason_name", "type_name", "title"]
@@ -169,59 +167,28 @@ def category_month_report_full(rows: DataFrame, seed: DataFrame) -> DataFrame:
     return _month_report(labelled)
 
 
-def report_join(fact: DataFrame, dim_categories: DataFrame, dim_dates: DataFrame) -> DataFrame:
-    """Standard labels and open time of each current case (incremental mode)."""
-    cats_side = (
-        dim_categories.select("category_id", "subject_name", "reason_name", "type_name", "title"))
-    return (fact.select("case_id", "category_id")
-            .join(dim_dates.select("case_id", "open_datetime"), "case_id")
-            .join(cats_side, "category_id")
-            .select("case_id", "open_datetime", "subject_name", "reason_name",
-                    "type_name", "title"))
+def category_month_report_incremental(fact: DataFrame, dim_categories: DataFrame) -> DataFrame:
+    """Monthly volume of current cases per standard category; each case once.
 
+    The stored fact has the year and month each case was opened, so the date dimension isn't
+    read. Cases are counted per category before labels are joined.
+    """
+    counts = fact.groupBy("open_year", "open_month", "category_id").agg(F.count(F.lit(1)).alias("n"))
+    labels = dim_categories.select("category_id", *LABELS)
+    return (counts.join(labels, "category_id")
+            .groupBy(F.col("open_year").alias("OpenYear"), F.col("open_month").alias("OpenMonth"), *LABELS)
+            .agg(F.sum("n").alias("RecCount")).select(*REPORT_COLUMNS))
 
-def category_month_report_incremental(fact: DataFrame, dim_categories: DataFrame,
-                                      dim_dates: DataFrame) -> DataFrame:
-    """Monthly volume of current cases per standard category; each case once."""
-    return _month_report(report_join(fact, dim_categories, dim_dates))
-
-
-# ---------------------------------------------------------------- incremental apply
-class StarTables(dict):
-    """The five tables of one warehouse state, by name."""
-
-    NAMES = ("dim_categories", "dim_dates", "dim_geography", "fact", "report")
 
+TABLES = ("dim_categories", "dim_dates", "dim_geography", "fact", "report")
 
-def apply_delta(prior: dict | None, delta_rows: DataFrame, seed: DataFrame) -> StarTables:
-    """Upsert one delta (one or more loads, newest wins) into a warehouse state.
 
-    Dimensions and fact are keyed upserts; the report is rebuilt from the result.
-    Applying the loads one at a time or all at once gives the same tables,
-    because the current row of a case is chosen by load date first.
-    """
-    prior = prior or {}
-    current = current_case_state(delta_rows)
-    out = StarTables()
-    out["dim_categories"] = keyed_upsert(
-        prior.get("dim_categories"), dim_categories_incremental(delta_rows, seed),
-        ["category_id"])
-    out["dim_dates"] = keyed_upsert(prior.get("dim_dates"), dim_dates_incremental(current),
-                                    ["case_id"])
-    out["dim_geography"] = keyed_upsert(prior.get("dim_geography"), dim_geography(delta_rows),
-                                        ["geography_id"])
-    out["fact"] = keyed_upsert(prior.get("fact"), fact_incremental(current), ["case_id"])
-    out["report"] = category_month_report_incremental(
-        out["fact"], out["dim_categories"], out["dim_dates"])
-    return out
-
-
-def build_full(rows: DataFrame, seed: DataFrame) -> StarTables:
+def build_full(rows: DataFrame, seed: DataFrame) -> dict[str, DataFrame]:
     """All five tables of a full rebuild."""
-    out = StarTables()
-    out["dim_categories"] = dim_categories_full(seed)
-    out["dim_dates"] = dim_dates_full(rows)
-    out["dim_geography"] = dim_geography(rows)
-    out["fact"] = fact_full(rows, seed)
-    out["report"] = category_month_report_full(rows, seed)
-    return out
+    return {
+        "dim_categories": dim_categories_full(seed),
+        "dim_dates": dim_dates_full(rows),
+        "dim_geography": dim_geography(rows),
+        "fact": fact_full(rows, seed),
+        "report": category_month_report_full(rows, seed),
+    }

@@ -53,6 +53,19 @@ SEED_COLUMNS = ["subject_name", "reason_name", "type_name", "title",
                 "std_type_name", "std_title", "source"]
 SEED_SCHEMA = _struct([(name, STR) for name in SEED_COLUMNS])
 
+# The stored star schema. Fact and dates are partitioned by the UTC year a case was opened.
+DIM_CATEGORY_SCHEMA = _struct([(name, STR) for name in (
+    "category_id", "subject_name", "reason_name", "type_name", "title", "orig_type_name", "orig_title", "source")])
+DIM_DATES_SCHEMA = _struct([
+    ("case_id", LONG), ("date_id", STR), *((name, TS) for name in TIMES), ("duration_minutes", LONG),
+    ("duration_hours", DBL), ("duration_days", DBL), ("open_year", LONG)])
+DIM_GEOGRAPHY_SCHEMA = _struct([("geography_id", STR), *((name, DBL) for name in LOCATION)])
+FACT_SCHEMA = _struct([
+    ("case_id", LONG), ("object_id", LONG), ("category_id", STR), ("date_id", STR), ("case_status", LONG),
+    ("geography_id", STR), ("open_month", LONG), ("open_year", LONG)])
+REPORT_SCHEMA = _struct([
+    ("OpenYear", LONG), ("OpenMonth", LONG), *((name, STR) for name in LABELS), ("RecCount", LONG)])
+
 LEDGER_FIELDS = [
     ("job_start", DEC), ("job_end", DEC), ("job_runtime", DEC), ("year", LONG),
     ("max_record_cnt", LONG), ("record_cnt", LONG), ("data_last_edit_date", DEC),

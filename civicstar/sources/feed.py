@@ -92,11 +92,51 @@ def parse_pages(pages: DataFrame, fail_fast: bool = True) -> DataFrame:
         "parsed", F.from_json(F.col("body"), schemas.PAGE_BODY_SCHEMA, options))
 
 
-def incomplete_years(pages: DataFrame) -> DataFrame:
-    """Dataset years with an offset for which no fetched page is valid."""
-    return (pages.groupBy("dataset_year", "result_offset")
-            .agg(F.max(feature_count(F.col("body")).isNotNull()).alias("fetched"))
-            .where(~F.col("fetched")).select("dataset_year").distinct())
+def fetch_summary(pages: DataFrame) -> DataFrame:
+    """Per dataset year: features received, and offsets at which a valid page is missing.
+
+    A valid page is missing at an offset where every fetched page failed, and also where a
+    page ends that says more features follow and no valid page starts there. Of the valid
+    pages of one offset, the last one fetched says where the next page starts.
+    """
+    seen = pages.select(
+        "dataset_year", "result_offset", feature_count(F.col("body")).alias("features"),
+        F.struct("fetched_at", "page_id", feature_count(F.col("body")).alias("features"),
+                 F.coalesce(F.get_json_object("body", "$.exceededTransferLimit") == "true", F.lit(False)).alias("more"))
+        .alias("page"))
+    valid = F.col("features").isNotNull()
+    offsets = seen.groupBy("dataset_year", "result_offset").agg(
+        F.max(valid).alias("valid"), F.sum("features").alias("received"),
+        F.max(F.when(valid, F.col("page"))).alias("last"))
+    follows = F.when(F.col("last.more"), F.col("result_offset") + F.col("last.features"))
+    needed = offsets.select("dataset_year", "valid", "received", F.explode(F.array(
+        F.struct("result_offset", F.lit(True).alias("own")),
+        F.struct(follows.alias("result_offset"), F.lit(False).alias("own")))).alias("at"))
+    found = needed.where("at.result_offset IS NOT NULL").groupBy("dataset_year", "at.result_offset").agg(
+        F.max(F.col("valid") & F.col("at.own")).alias("valid"),
+        F.sum(F.when(F.col("at.own"), F.col("received"))).alias("received"))
+    return found.groupBy("dataset_year").agg(
+        F.coalesce(F.sum("received"), F.lit(0)).alias("received_rows"),
+        F.count_if(~F.col("valid")).alias("missing_pages"))
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The valid page of each dataset year and offset that was fetched last, then with the greatest id."""
+    best = pages.where(feature_count(F.col("body")).isNotNull()).groupBy("dataset_year", "result_offset").agg(
+        F.max(F.struct("fetched_at", "page_id")).alias("best"))
+    return pages.join(best.select(F.col("best.page_id").alias("page_id"), F.col("best.fetched_at").alias("fetched_at")),
+                      ["page_id", "fetched_at"], "left_semi")
+
+
+def received_records(pages: DataFrame) -> DataFrame:
+    """(dataset_year, received_rows): different records on the latest valid pages.
+
+    Paging has no fixed order, so a record can come twice in place of one that never comes.
+    Features with one OBJECTID are one record; one without it is its own.
+    """
+    ids = flatten_features(latest_pages(pages)).groupBy("dataset_year", "OBJECTID").agg(F.count("*").alias("n"))
+    return ids.groupBy("dataset_year").agg(
+        F.sum(F.when(F.col("OBJECTID").isNull(), F.col("n")).otherwise(1)).alias("received_rows"))
 
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
@@ -161,49 +201,3 @@ def ingest_pages(pages: DataFrame, fail_fast: bool = True) -> DataFrame:
         *schemas.RAW_COLUMNS,
         F.col("dataset_year").alias("source_year"),
         yyyymmdd(F.col("fetched_at")).alias("load_date"))
-
-
-FETCHED_SCHEMA = "dataset_year bigint, result_offset bigint, fetched_at timestamp, " \
-                 "attempts bigint, body string"
-
-
-def fetch_pages(plan: DataFrame, fetch, max_attempts: int = 3) -> DataFrame:
-    """Fetch every planned page on the executors.
-
-    ``plan`` has one row per page to request (``dataset_year``, ``result_offset``,
-    ``page_size`` and the change ``mark_text``), for example from
-    :func:`page_offsets`. ``fetch(year, offset, size, mark_text)`` returns the
-    response body as text; it runs inside the tasks, so pages are requested in
-    parallel and never pass through the driver. A body without a ``features``
-    array is retried up to ``max_attempts`` times and then kept as it is, so the
-    inventory and quarantine see it.
-    """
-    import datetime as dt
-    import json
-
-    import pandas as pd
-
-    def valid(body: str) -> bool:
-        try:
-            return isinstance(json.loads(body).get("features"), list)
-        except (ValueError, AttributeError):
-            return False
-
-    def run(batches):
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                body, attempts = None, 0
-                while attempts < max_attempts:
-                    attempts += 1
-                    body = fetch(int(row.dataset_year), int(row.result_offset),
-                                 int(row.page_size), row.mark_text)
-                    if valid(body):
-                        break
-                out.append((row.dataset_year, row.result_offset,
-                            pd.Timestamp(dt.datetime.now(dt.timezone.utc)), attempts, body))
-            yield pd.DataFrame(out, columns=["dataset_year", "result_offset", "fetched_at",
-                                             "attempts", "body"])
-
-    columns = plan.select("dataset_year", "result_offset", "page_size", "mark_text")
-    return columns.mapInPandas(run, FETCHED_SCHEMA)

@@ -1,46 +1,26 @@
-"""Warehouse tables with atomic publish and partition-level versions.
+"""Warehouse tables: ordinary Parquet folders, changed one partition at a time.
 
-Data is written to fresh folders (``<root>/<table>/v=<run id>/...``) and never
-modified in place. A table is a set of *segments*: the whole table, one open-year
-partition, or an appended part. A run makes its segments visible by appending
-one small record per segment to the publish log (``<root>/_published``) in a
-single write, so a run that stops early publishes nothing and readers keep the
-last complete state.
+A table lies in ``<root>/<table>``, partitioned by one column, and any Spark job can read it.
+Changes use Spark's dynamic partition overwrite: new files are written beside the table and
+take the place of the old ones only when all of them are complete, so a change that fails
+leaves the table as it was. Tables without a partition column have one constant partition.
 
-* ``replace`` publishes a whole new version of a table;
-* ``publish_partitions`` swaps in rewritten partitions (and drops emptied ones),
-  leaving every other partition's files untouched;
-* ``write_append`` adds a segment of new rows.
-
-Every write carries a rebalance hint, so adaptive execution sizes output files
-(splitting hot partition values, merging small ones).
-
-Reading a table lists the visible segment folders and reads them in one scan,
-with ``basePath`` at the table folder so partition columns come from the paths.
+Upserts are by key. A run that stops between two tables is simply repeated: doing the same
+upsert again changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("segment", T.StringType()),
-    T.StructField("run_id", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("partition_by", T.StringType()),
-    T.StructField("columns", T.StringType()),
-])
-WHOLE = "*"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The constant partition of a table that has no partition column of its own.
+WHOLE = "part"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -54,186 +34,79 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def in_partitions(column: str, values: list) -> Column:
+    """Rows whose partition value is one of ``values`` (NULL included)."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 class Warehouse:
-    """Versioned tables under one root folder."""
+    """Partitioned tables under one root folder, with one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_published"
-        self._log_cache: list | None = None
 
-    @staticmethod
-    def new_run_id() -> str:
-        return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    def exists(self, table: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/{table}")
 
-    # ------------------------------------------------------------------ log
-    def _log_rows(self) -> list:
-        """Rows of the publish log, cached until this instance publishes again.
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """The table's rows; none before its first write."""
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}").select(*schema.names)
 
-        One instance is meant to be the single writer of its warehouse during a run.
-        """
-        if self._log_cache is None:
-            if not path_exists(self.spark, self.log_path):
-                return []
-            # The log holds one small row per published segment.
-            self._log_cache = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        return self._log_cache
-
-    def published(self) -> dict[str, dict]:
-        """Visible state of each table: {table: {run_id, path, partition_by, segments}}.
-
-        ``segments`` maps segment name to folder; ``path``/``run_id`` are those of
-        the newest segment.
-        """
-        by_table: dict[str, list] = {}
-        for row in self._log_rows():
-            by_table.setdefault(row["table_name"], []).append(row)
-        out = {}
-        for table, rows in by_table.items():
-            rows.sort(key=lambda r: (r["seq"], r["segment"] != WHOLE))
-            segments: dict[str, str] = {}
-            last = None
-            for r in rows:
-                if r["segment"] == WHOLE:
-                    segments = {}
-                if r["path"] is None:
-                    segments.pop(r["segment"], None)
-                else:
-                    segments[r["segment"]] = r["path"]
-                last = r
-            out[table] = {"run_id": last["run_id"], "path": last["path"],
-                          "partition_by": last["partition_by"], "segments": segments,
-                          "columns": last["columns"]}
-        return out
-
-    def _append_log(self, rows: list[tuple]) -> None:
-        seq = time.time_ns()
-        full = [(t, s, run, seq, p, parts, columns) for t, s, run, p, parts, columns in rows]
-        self._log_cache = None
-        (self.spark.createDataFrame(full, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.log_path))
-
-    # ---------------------------------------------------------------- read
-    def read(self, table: str, schema: T.StructType | None = None,
-             partitions: list | None = None, state: dict | None = None) -> DataFrame | None:
-        """The visible rows of ``table`` (None before its first publish).
-
-        A published table without rows, or without rows in ``partitions``, is empty
-        and has the columns it was last written with.
-
-        ``partitions`` limits a partitioned table to those partition values, by
-        choosing folders, before anything is read. ``state`` reads a table as it
-        would be after a pending publish (see :meth:`state_after`).
-        """
-        entry = (state if state is not None else self.published()).get(table)
-        if entry is None:
-            return None
-        paths = list(entry["segments"].values())
-        if partitions is not None and entry["partition_by"]:
-            columns = entry["partition_by"].split(",")
-            wanted = {_segment(columns, v) for v in partitions}
-            paths = [p for s, p in entry["segments"].items() if s in wanted]
-        table_root = f"{self.root}/{table}"
-        written = T.StructType.fromJson(json.loads(entry["columns"]))
-        if not paths:
-            return self.spark.createDataFrame([], schema or written)
-        df = (self.spark.read.schema(written).option("basePath", table_root).parquet(*paths)
-              .select(*written.names))
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return df
-
-    # --------------------------------------------------------------- write
-    def write_version(self, table: str, df: DataFrame, run_id: str,
-                      partition_by: list[str] | None = None) -> dict:
-        """Write ``df`` as a new, unpublished whole version of ``table``."""
-        path = f"{self.root}/{table}/v={run_id}"
-        writer = df.hint("rebalance", *(partition_by or [])).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        parts = ",".join(partition_by or [])
-        if partition_by:
-            segs = self._written_partitions(path, partition_by, df.schema)
-            return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
-                    "columns": df.schema.json(),
-                    "rows": [(table, WHOLE, run_id, None, parts)]
-                    + [(table, s, run_id, p, parts) for s, p in segs.items()]}
-        return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
-                "columns": df.schema.json(), "rows": [(table, WHOLE, run_id, path, parts)]}
-
-    def write_partitions(self, table: str, df: DataFrame, run_id: str, columns: list[str],
-                         touched: list[tuple]) -> dict:
-        """Write rewritten partitions ``touched`` of ``table`` (unpublished).
-
-        ``touched`` lists partition values as tuples in ``columns`` order. Touched
-        partitions that end up with no rows are dropped on publish.
-        """
-        path = f"{self.root}/{table}/v={run_id}"
-        (df.hint("rebalance", *columns).write.mode("errorifexists")
-         .partitionBy(*columns).parquet(path))
-        written = self._written_partitions(path, columns, df.schema)
-        parts = ",".join(columns)
-        rows = [(table, _segment(columns, v), run_id, written.get(_segment(columns, v)), parts)
-                for v in touched]
-        return {"table_name": table, "run_id": run_id, "path": path, "partition_by": parts,
-                "columns": df.schema.json(), "rows": rows}
-
-    def write_append(self, table: str, df: DataFrame, run_id: str) -> dict:
-        """Write new rows of ``table`` as an extra segment (unpublished)."""
-        path = f"{self.root}/{table}/v={run_id}"
-        df.hint("rebalance").write.mode("errorifexists").parquet(path)
-        return {"table_name": table, "run_id": run_id, "path": path, "partition_by": "",
-                "columns": df.schema.json(), "rows": [(table, f"append-{run_id}", run_id, path, "")]}
-
-    def stored(self, df: DataFrame, run_id: str) -> DataFrame:
-        """``df`` written to the run's work folder and read back, for several readers."""
-        path = f"{self.root}/_work/{run_id}"
-        df.write.mode("errorifexists").parquet(path)
+    def stored(self, df: DataFrame) -> DataFrame:
+        """``df`` written to a fresh work folder and read back, for several readers."""
+        path = f"{self.root}/_work/{uuid.uuid4().hex}"
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _written_partitions(self, path: str, columns: list[str],
-                            schema: T.StructType) -> dict[str, str]:
-        """Partition folders present under ``path`` (from the file listing)."""
-        files = self.spark.read.schema(schema).parquet(path).inputFiles()
-        out = {}
-        for f in files:
-            parts = [p for p in f.split("/") if p.split("=", 1)[0] in columns and "=" in p]
-            if len(parts) == len(columns):
-                key = "/".join(parts)
-                out[key] = f"{path}/{key}"
-        return out
-
-    def state_after(self, versions: list[dict]) -> dict:
-        """The visible state once ``versions`` are published (to read ahead)."""
-        state = {t: dict(v, segments=dict(v["segments"])) for t, v in self.published().items()}
-        for v in versions:
-            for table, segment, run_id, path, parts in v["rows"]:
-                entry = state.setdefault(table, {"run_id": run_id, "path": path,
-                                                 "partition_by": parts, "segments": {}})
-                if segment == WHOLE:
-                    entry["segments"] = {}
-                if path is None:
-                    entry["segments"].pop(segment, None)
-                else:
-                    entry["segments"][segment] = path
-                entry.update(run_id=run_id, partition_by=parts, columns=v["columns"])
-        return state
-
-    def publish(self, versions: list[dict]) -> None:
-        """Make all ``versions`` visible at once (one append to the publish log)."""
-        self._append_log([(*row, v["columns"]) for v in versions for row in v["rows"]])
-
-    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
-                run_id: str | None = None) -> DataFrame:
-        """Write and publish a new version of one table; returns it read back."""
-        self.publish([self.write_version(table, df, run_id or self.new_run_id(), partition_by)])
-        return self.read(table)
-
-
-def _segment(columns: list[str], values) -> str:
-    """Folder name of one partition, e.g. ``open_year=2023/open_month=5``."""
-    if not isinstance(values, (tuple, list)):
-        values = (values,)
-    return "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(columns, values))
+    def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Put the rows of ``df`` in place of all earlier ones; returns the table read back."""
+        column = partition_by or WHOLE
+        held = []
+        if self.exists(table):
+            # One value for each partition.
+            held = [r[0] for r in self.read(table, T.StructType().add(column, "string")).distinct().collect()]
+        self.rewrite(table, df, partition_by, held)
+        return self.read(table, df.schema)
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to a table without a partition column."""
+        df.hint("rebalance").withColumn(WHOLE, F.lit(0)).write.mode("append").partitionBy(WHOLE).parquet(
+            f"{self.root}/{table}")
+
+    def touched(self, table: str, delta: DataFrame, key: str, partition_by: str) -> list:
+        """The partitions that an upsert rewrites: those of the delta and those that its keys leave."""
+        stored = self.read(table, delta.schema).select(key, partition_by)
+        left = stored.join(delta.select(key), key, "left_semi").select(partition_by)
+        # A short list, as there is one value for each partition.
+        return [r[0] for r in delta.select(partition_by).union(left).distinct().collect()]
+
+    def upsert(self, table: str, delta: DataFrame, key: str, partition_by: str) -> list:
+        """Replace rows by ``key``, insert new ones and delete nothing; returns the partitions rewritten.
+
+        ``delta`` has one row per key and is read several times.
+        """
+        if touched := self.touched(table, delta, key, partition_by):
+            stored = self.read(table, delta.schema).where(in_partitions(partition_by, touched))
+            self.rewrite(table, stored.join(delta.select(key), key, "left_anti").unionByName(delta), partition_by, touched)
+        return touched
+
+    def partition_sizes(self, table: str, schema: T.StructType, column: str, values: list) -> DataFrame:
+        """(column, n, files): rows and data files of each of these partitions that has rows."""
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table}").where(in_partitions(column, values))
+        return rows.groupBy(column).agg(F.count("*").alias("n"), F.count_distinct("_metadata.file_path").alias("files"))
+
+    def rewrite(self, table: str, df: DataFrame, column: str | None, touched: list) -> None:
+        """Overwrite the partitions that ``df`` has rows of, and empty the other ones of ``touched``."""
+        spread = df.hint("rebalance", column) if column else df.hint("rebalance").withColumn(WHOLE, F.lit(0))
+        column, written = column or WHOLE, Observation()
+        folder = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+        (spread.observe(written, F.collect_set(folder).alias("folders"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(f"{self.root}/{table}"))
+        nothing = self.spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != column]))
+        for value in {NULL_PARTITION if v is None else str(v) for v in touched} - set(written.get["folders"]):
+            nothing.write.mode("overwrite").parquet(f"{self.root}/{table}/{column}={value}")

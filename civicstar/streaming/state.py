@@ -1,227 +1,147 @@
-"""State kept current from a stream of landed request rows.
-
-Each micro-batch is handled with ``foreachBatch``: the batch is reduced to one
-version per key (a map-side partial aggregate, so a hot key is never gathered in
-one task), merged with the stored state of the keys it touches, and the new
-state versions are published together under the batch id. Current rows are
-stored by open year and month, so a batch rewrites only the months its cases
-enter or leave. A batch whose id is
-already published is skipped, so a restart that replays it changes nothing;
-a batch that fails before publishing leaves the previous state in place.
-
-The result never depends on arrival order: a row replaces the kept version of
-its case only when it wins the version order (newest load, latest update,
-greatest object id).
+"""Results kept current from a stream of landed request rows.
+
+Spark's streaming aggregation holds the state of each key in its RocksDB state store and
+reports only the keys that a batch changed. Each batch's changes are then written to ordinary
+tables in a way that can be repeated: by key, or under the batch's own number. A batch that is
+run again after a failure therefore changes nothing, and results never depend on the order of
+arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicstar import schemas
-from civicstar.functions.calendar import utc_month, utc_year
+from civicstar.functions.calendar import utc_year
 from civicstar.operators import categories as cats
 from civicstar.operators.latest import current_case_state
-from civicstar.plans import checks, reports, star
-from civicstar.sources.warehouse import Warehouse
+from civicstar.plans import checks, reports
+from civicstar.sources.warehouse import Warehouse, in_partitions
 from civicstar.streaming import file_stream
 
-# Stored current rows are partitioned like the warehouse's fact and dates.
-PARTS = ["open_year", "open_month"]
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+YEAR = "open_year"
+CURRENT_SCHEMA = T.StructType([
+    *(next(f for f in schemas.LANDED_SCHEMA.fields if f.name == c) for c in schemas.CURRENT_COLUMNS),
+    T.StructField(YEAR, schemas.LONG)])
 
 
 def row_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, source, schemas.LANDED_SCHEMA, max_files_per_trigger)
 
 
-class BatchState:
-    """Versioned state tables published once per micro-batch."""
+def run_until_caught_up(changes: DataFrame, save, checkpoint: str) -> None:
+    """Hand the changes of each batch to ``save`` until all rows available now are processed."""
+    changes.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    (changes.writeStream.outputMode("update").foreachBatch(save)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+
+
+class CurrentCases:
+    """The current row of every case, stored by the year it was opened."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.wh = Warehouse(spark, root)
 
-    def last_batch(self) -> int:
-        runs = [v["run_id"] for v in self.wh.published().values()]
-        return max((int(r.split("-")[1]) for r in runs if r.startswith("batch-")), default=-1)
+    def run(self, rows: DataFrame, checkpoint: str) -> None:
+        run_until_caught_up(current_case_state(rows), self.save, checkpoint)
 
-    def read(self, name: str, partitions: list | None = None) -> DataFrame | None:
-        return self.wh.read(name, partitions=partitions)
+    def save(self, changed: DataFrame, batch_id: int) -> None:
+        self.wh.upsert("current", self._changed(changed), "case_id", YEAR)
 
-    def run_id(self, batch_id: int) -> str:
-        return f"batch-{batch_id:012d}-{Warehouse.new_run_id()}"
+    def _changed(self, changed: DataFrame) -> DataFrame:
+        return self.wh.stored(changed.withColumn(YEAR, utc_year(F.col("open_datetime"))))
 
-    def publish(self, batch_id: int, tables: dict[str, DataFrame], extra: list | None = None,
-                run_id: str | None = None) -> None:
-        run_id = run_id or self.run_id(batch_id)
-        versions = [self.wh.write_version(n, df, run_id) for n, df in tables.items()]
-        self.wh.publish(versions + (extra or []))
+    def result(self) -> DataFrame:
+        return self.wh.read("current", CURRENT_SCHEMA).drop(YEAR)
 
 
-class CurrentRows:
-    """Current row of every case, stored by open year and month.
+class MonthlyCounts(CurrentCases):
+    """The monthly category report over current cases.
 
-    A batch touches only the months its cases enter or leave; other months'
-    files are never rewritten. Rows arriving late or out of order win only by
-    the version order, because the merge re-ranks the stored row of each
-    touched case together with the batch's rows.
+    A batch counts only the years again that its cases enter or leave. These are noted before
+    the cases change, so that a failure in between leaves no year with old counts.
     """
 
-    TABLE = "current"
-
-    def __init__(self, state: BatchState):
-        self.state = state
-
-    def merge(self, batch: DataFrame, run_id: str):
-        """(version to publish, new current rows, their previous rows) for a batch."""
-        wh = self.state.wh
-        incoming = current_case_state(
-            batch.where(F.col("case_id").isNotNull()).select(*schemas.CURRENT_COLUMNS))
-        stored = self.state.read(self.TABLE)
-        if stored is None:
-            winners = incoming
-            return (wh.write_version(self.TABLE, _with_parts(winners), run_id, PARTS),
-                    winners, None)
-        keys = incoming.select("case_id")
-        # Months holding the stored rows of this batch's cases (two columns scanned).
-        held = [tuple(r) for r in stored.select("case_id", *PARTS)
-                .join(keys, "case_id", "left_semi").select(*PARTS).distinct().collect()]
-        before = (self.state.read(self.TABLE, partitions=held)
-                  .join(keys, "case_id", "left_semi").select(*schemas.CURRENT_COLUMNS)
-                  if held else None)
-        winners = incoming if before is None else current_case_state(incoming.unionByName(before))
-        new_months = [tuple(r) for r in _with_parts(winners).select(*PARTS).distinct().collect()]
-        touched = sorted(set(held) | set(new_months), key=repr)
-        prior = self.state.read(self.TABLE, partitions=touched)
-        kept = prior.join(keys, "case_id", "left_anti")
-        rewritten = kept.unionByName(_with_parts(winners).select(*prior.columns))
-        return wh.write_partitions(self.TABLE, rewritten, run_id, PARTS, touched), winners, before
-
-    def rows(self) -> DataFrame | None:
-        current = self.state.read(self.TABLE)
-        return None if current is None else current.select(*schemas.CURRENT_COLUMNS)
-
-
-def _with_parts(df: DataFrame) -> DataFrame:
-    return (df.withColumn("open_year", utc_year(F.col("open_datetime")))
-            .withColumn("open_month", utc_month(F.col("open_datetime"))))
-
-
-def _month_groups(current_rows: DataFrame, seed: DataFrame, sign: int) -> DataFrame:
-    report = reports.report_from_current(current_rows, seed)
-    return report.withColumn("RecCount", F.col("RecCount") * F.lit(sign))
-
-
-def _add_counts(old: DataFrame | None, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
-    both = delta if old is None else old.unionByName(delta)
-    return (both.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
-            .where(F.col(value) != 0))
-
-
-class CurrentStateSink:
-    """``foreachBatch`` handler keeping the current row of every case."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.state = BatchState(spark, root)
-        self.current = CurrentRows(self.state)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.state.last_batch():
-            return
-        run_id = self.state.run_id(batch_id)
-        version, _, _ = self.current.merge(batch, run_id)
-        self.state.publish(batch_id, {}, [version], run_id)
-
-    def result(self) -> DataFrame | None:
-        return self.current.rows()
-
-
-class MonthlyCountsSink:
-    """``foreachBatch`` handler keeping the monthly category report current.
-
-    A case's old version is subtracted from its group and its new version added,
-    so counts move when a later version changes a case's month or category.
-    """
+    DUE = T.StructType([T.StructField("year", schemas.LONG)])
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame):
-        self.state = BatchState(spark, root)
-        self.current = CurrentRows(self.state)
+        super().__init__(spark, root)
         self.seed = seed
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.state.last_batch():
-            return
-        run_id = self.state.run_id(batch_id)
-        version, winners, before = self.current.merge(batch, run_id)
-        delta = _month_groups(winners, self.seed, 1)
-        if before is not None:
-            delta = delta.unionByName(_month_groups(before, self.seed, -1))
-        counts = _add_counts(self.state.read("report"), delta, star.REPORT_KEYS, "RecCount")
-        self.state.publish(batch_id, {"report": counts}, [version], run_id)
+    def save(self, changed: DataFrame, batch_id: int) -> None:
+        changed = self._changed(changed)
+        touched = self.wh.touched("current", changed, "case_id", YEAR)
+        due = sorted({*touched, *(r["year"] for r in self.wh.read("due", self.DUE).collect())}, key=str)
+        self.wh.replace("due", self.wh.spark.createDataFrame([(y,) for y in due], self.DUE))
+        self.wh.upsert("current", changed, "case_id", YEAR)
+        current = self.wh.read("current", CURRENT_SCHEMA).where(in_partitions(YEAR, due))
+        self.wh.rewrite("report", reports.report_from_current(current, self.seed), "OpenYear", due)
+        self.wh.replace("due", self.wh.spark.createDataFrame([], self.DUE))
 
-    def result(self) -> DataFrame | None:
-        report = self.state.read("report")
-        return None if report is None else report.select(*star.REPORT_COLUMNS)
+    def result(self) -> DataFrame:
+        return self.wh.read("report", schemas.REPORT_SCHEMA)
 
 
-class CheckCountsSink:
-    """``foreachBatch`` handler keeping running data-check failure counts.
+class CheckCounts:
+    """Failure counts of the data checks.
 
-    Row-level checks add up per batch; the distinct-valued checks keep the set
-    of values seen (case ids with their row count, unaccepted statuses, unmapped
-    label tuples) so that each value counts once overall.
+    Every row is turned into findings, which are counted per check and value: a case id for the
+    repeated ones, an unaccepted status, or a tuple of labels. A batch writes the new counts of
+    the findings it changed, and the highest count of each is the current one.
     """
 
+    FOUND = ["check_name", "case_id", "case_status", *schemas.LABELS]
+    SCHEMA = T.StructType([
+        T.StructField("check_name", schemas.STR), T.StructField("case_id", schemas.LONG),
+        T.StructField("case_status", schemas.LONG), *(T.StructField(c, schemas.STR) for c in schemas.LABELS),
+        T.StructField("n", schemas.LONG)])
+
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame):
-        self.state = BatchState(spark, root)
+        self.wh = Warehouse(spark, root)
         self.seed = seed
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.state.last_batch():
-            return
-        row_level = batch.agg(
-            F.count_if(F.col("case_id").isNull()).alias("not_null_case_id"),
-            F.count_if(checks.status_mismatch()).alias("case_status_closed_date_mismatch"),
-            F.count_if(checks.opened_after_closed()).alias("open_date_after_closed_date"))
-        old_rows = self.state.read("row_level")
-        if old_rows is not None:
-            row_level = old_rows.unionByName(row_level).agg(
-                *[F.sum(c).cast("bigint").alias(c) for c in row_level.columns])
-        case_counts = _add_counts(
-            self.state.read("case_counts"),
-            batch.where(F.col("case_id").isNotNull()).groupBy("case_id")
-            .agg(F.count(F.lit(1)).alias("n")), ["case_id"], "n")
-        statuses = _add_counts(
-            self.state.read("statuses"),
-            checks.check_accepted_values(batch), ["case_status"], "n_rows")
-        new_tuples = cats.unmapped_rows(batch.select(*schemas.LABELS).distinct(), self.seed)
-        old_tuples = self.state.read("new_tuples")
-        if old_tuples is not None:
-            new_tuples = old_tuples.unionByName(new_tuples).distinct()
-        self.state.publish(batch_id, {"row_level": row_level, "case_counts": case_counts,
-                                      "statuses": statuses, "new_tuples": new_tuples})
-
-    def result(self) -> DataFrame | None:
-        row_level = self.state.read("row_level")
-        if row_level is None:
-            return None
-        names = ["not_null_case_id", "case_status_closed_date_mismatch",
-                 "open_date_after_closed_date"]
-        stacked = row_level.select(F.expr(
-            f"stack(3, {', '.join(f'{chr(39)}{n}{chr(39)}, {n}' for n in names)})"
-            " as (check_name, failures)"))
-        return checks.summary_from_counts([
-            checks.counted(self.state.read("case_counts").where("n > 1"), "unique_case_id"),
-            checks.counted(self.state.read("statuses"), "accepted_values_case_status"),
-            checks.counted(self.state.read("new_tuples"), "category_new"),
-            stacked,
-        ])
-
-
-def run_row_stream(spark: SparkSession, source: str, sink, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> None:
-    """Feed every row file available now through ``sink`` and stop."""
-    query = (row_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(sink).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    def run(self, rows: DataFrame, checkpoint: str) -> None:
+        run_until_caught_up(self.findings(rows), self.save, checkpoint)
+
+    def findings(self, rows: DataFrame) -> DataFrame:
+        """How often each check found each value. All case ids and label tuples are counted."""
+        def finding(name: str, *values: str):
+            return F.struct(F.lit(name).alias("check_name"), *(
+                (F.col(f.name) if f.name in values else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in self.SCHEMA.fields[1:-1]))
+
+        found = F.array(
+            F.when(F.col("case_id").isNotNull(), finding("unique_case_id", "case_id")),
+            F.when(F.col("case_id").isNull(), finding("not_null_case_id")),
+            F.when(checks.not_accepted(), finding("accepted_values_case_status", "case_status")),
+            F.when(checks.status_mismatch(), finding("case_status_closed_date_mismatch")),
+            F.when(checks.opened_after_closed(), finding("open_date_after_closed_date")),
+            finding("category_new", *schemas.LABELS))
+        return rows.select(F.explode(F.filter(found, lambda f: f.isNotNull())).alias("f")).select("f.*").groupBy(
+            *self.FOUND).agg(F.count(F.lit(1)).alias("n"))
+
+    def save(self, changed: DataFrame, batch_id: int) -> None:
+        """Keep what may be a failure, under the number of the batch."""
+        failing = changed.where((F.col("check_name") != "unique_case_id") | (F.col("n") > 1))
+        self.wh.rewrite("findings", failing.withColumn("batch", F.lit(batch_id)), "batch", [batch_id])
+
+    def result(self) -> DataFrame:
+        """One row per check, as for a batch of all rows."""
+        latest = self.wh.read("findings", self.SCHEMA).groupBy(*self.FOUND).agg(F.max("n").alias("n"))
+        new = F.col("check_name") == "category_new"
+        values = latest.where(~new & F.col("check_name").isin("unique_case_id", "accepted_values_case_status"))
+        rows = latest.where(~new & ~F.col("check_name").isin("unique_case_id", "accepted_values_case_status"))
+        parts = [values.select("check_name", F.lit(1).alias("n")),
+                 cats.unmapped_rows(latest.where(new), self.seed).select("check_name", F.lit(1).alias("n")),
+                 rows.select("check_name", "n")]
+        return checks.summary_from_counts([self._counted(parts)])
+
+    def _counted(self, parts: list[DataFrame]) -> DataFrame:
+        names = self.wh.spark.createDataFrame([(name,) for name, _ in checks.CHECKS], "check_name string")
+        found = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("check_name").agg(F.sum("n").alias("n"))
+        return names.join(found, "check_name", "left").select(
+            "check_name", F.coalesce("n", F.lit(0)).alias("failures"))

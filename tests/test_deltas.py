@@ -5,10 +5,11 @@ import json
 import pytest
 
 from civicstar import schemas
+from civicstar.operators.latest import current_case_state
 from civicstar.plans import loads, reports
 from civicstar.sources import feed
 from civicstar.sources.warehouse import Warehouse
-from civicstar.streaming.state import CurrentStateSink, MonthlyCountsSink
+from civicstar.streaming.state import MonthlyCounts
 from tests.builders import request, rows_df, seed_df, ts
 
 SEED = [("Roads", "Upkeep", "Pothole", "Pothole", None)]
@@ -31,15 +32,15 @@ def months(tables):
 def test_loads_one_by_one(spark, scratch, batches, expected):
     seed = seed_df(spark, SEED)
     wh = Warehouse(spark, f"{scratch}/batch")
-    current, counts = CurrentStateSink(spark, f"{scratch}/rows"), MonthlyCountsSink(spark, f"{scratch}/months", seed)
+    counts = MonthlyCounts(spark, f"{scratch}/months", seed)
     for number, batch in enumerate(batches):
         rows = rows_df(spark, batch)
         tables = loads.build_incremental(wh, rows.where("case_id IS NOT NULL"), seed)
-        current(rows, number)
-        counts(rows, number)
+        for _ in range(2):  # A batch that is run again changes nothing.
+            counts.save(current_case_state(rows), number)
     assert months(tables) == expected
     assert months({"report": counts.result()}) == expected
-    assert current.result().count() == len(expected)
+    assert super(MonthlyCounts, counts).result().count() == len(expected)
 
 
 def test_full_build_of_nothing(spark, scratch):
@@ -87,6 +88,29 @@ def test_failed_page_keeps_the_mark(spark, scratch):
     assert runner.ledger().count() == 1
 
 
+def test_missing_follow_up_page_keeps_the_mark(spark, scratch):
+    runner = loads.LoadRunner(spark, scratch)
+    truncated = '{"features": [], "exceededTransferLimit": true}'.replace("[]", '[{"attributes": {"OBJECTID": 1}}]')
+    stopped = runner.refresh(_sources(spark, [(0, truncated)]))
+    assert [(y.missing_pages, y.loaded_rows, y.mark) for y in stopped.years] == [(1, 0, 0)]
+    assert runner.ledger().count() == 0
+    done = runner.refresh(_sources(spark, [(0, truncated), (1, '{"features": []}')]))
+    # Nothing changed, so no folder was written.
+    assert [(r.year, r.record_cnt, r.pq_path) for r in done.ledger_rows.collect()] == [(2023, 0, None)]
+
+
+def test_fewer_records_than_announced_keep_the_mark(spark, scratch):
+    runner = loads.LoadRunner(spark, scratch)
+    record = {"attributes": {"CASEID": 9, "OBJECTID": 9, "OPENEDDATETIME": 1693500000000, "CASESTATUS": 1}}
+    twice = json.dumps({"features": [record, record]})
+    announced = spark.createDataFrame([(2023, 2)], "year bigint, expected_rows bigint")
+    short = runner.refresh(_sources(spark, [(0, twice)]), expected=announced)
+    assert [(y.missing_rows, y.loaded_rows, y.complete) for y in short.years] == [(1, 2, False)]
+    assert runner.ledger().count() == 0 and short.tables["fact"].count() == 2
+    other = json.dumps({"features": [record, {"attributes": {"CASEID": 10, "OBJECTID": 10}}]})
+    assert runner.refresh(_sources(spark, [(0, other)]), expected=announced).changed_years == [2023]
+
+
 def test_labels_match_up_to_case_folding(spark):
     seed = seed_df(spark, [("Straße", "ΟΔΟΣ", "Pothole", "Pothole", None)])
     rows = rows_df(spark, [request(1, 1, "POTHOLE", "2023-01-05T10:00", 1, None, subject="STRASSE", reason="οδος"),

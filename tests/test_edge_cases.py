@@ -48,8 +48,8 @@ def test_full_mode(rows, seed):
         ("Crack", 2022, 12, 1), ("Crack", 2023, 1, 2), ("Crack", 2023, 2, 2), ("Crack", 2023, 3, 2)]
 
 
-def test_incremental_mode(rows, seed):
-    tables = star.apply_delta(None, rows, seed)
+def test_incremental_mode(spark, rows, seed, scratch):
+    tables = loads.build_incremental(Warehouse(spark, scratch), rows, seed)
     assert [tables[t].count() for t in ("dim_categories", "dim_dates", "dim_geography")] == [4, 6, 1]
     assert sorted(r.object_id for r in tables["fact"].collect()) == [1, 2, 3, 4, 5, 6]
     assert report_of(tables["report"]) == [
@@ -105,11 +105,12 @@ def test_null_subject_gets_null_source(spark, seed):
     assert [(r.type_name, r.source) for r in dim.collect()] == [("Crack", None)]
 
 
-def test_seed_mapping_sinkhole_later_keeps_id(spark, rows, seed):
-    before = star.apply_delta(None, rows, seed)
+def test_seed_mapping_sinkhole_later_keeps_id(spark, rows, seed, scratch):
+    wh = Warehouse(spark, scratch)
+    before = loads.build_incremental(wh, rows, seed)
     old_id = before["dim_categories"].where("orig_type_name = 'Sinkhole'").first().category_id
     wider = seed.unionByName(seed_df(spark, [("Roads", "Upkeep", "Sinkhole", "Pothole", None)]))
-    after = star.apply_delta(before, rows.where(F.lit(False)), wider)
+    after = loads.build_incremental(wh, rows.where(F.lit(False)), wider)
     row = after["dim_categories"].where("orig_type_name = 'Sinkhole'").first()
     assert (row.category_id, row.type_name, row.source) == (old_id, "Pothole", None)
     assert report_of(after["report"])[-1] == ("Pothole", 2023, 2, 1)
@@ -121,9 +122,7 @@ def test_case_moving_year_leaves_old_partition(spark, seed, scratch):
     second = rows_df(spark, [REQUESTS[0][:-1] + ("20230703",)])
     loads.build_incremental(wh, first, seed)
     tables = loads.build_incremental(wh, second, seed)
-    segments = wh.published()["dim_dates"]["segments"]
-    assert sorted(segments) == ["open_year=2023/open_month=1"]
-    by_year = wh.read("dim_dates").select("case_id", "open_year").collect()
+    by_year = wh.read("dim_dates", loads.STORED["dim_dates"]).select("case_id", "open_year").collect()
     assert [(r.case_id, r.open_year) for r in by_year] == [(1, 2023)]
     assert tables["fact"].first().object_id == 1
 

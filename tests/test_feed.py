@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civicstar import schemas
 from civicstar.plans import changes
 from civicstar.sources import feed
+from civicstar.sources.live import live_pages
 
 FETCHED = dt.datetime(2024, 1, 2, 6, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -107,24 +108,48 @@ def test_change_detection(spark, pages):
     assert sorted(r.object_id for r in kept.collect()) == [10, 10, 11, 12]
 
 
-def test_fetch_pages_runs_on_executors_and_retries(spark):
-    # A made-up feed: the first request for offset 2 fails once, then succeeds.
-    calls = {}
-
-    def fake_fetch(year, offset, size, mark_text):
-        calls[(year, offset)] = calls.get((year, offset), 0) + 1
-        if offset == 2 and calls[(year, offset)] == 1:
+def body_of(first, count, more=False):
+    return json.dumps({"features": [feature(i, i) for i in range(first, first + count)], "exceededTransferLimit": more})
+
+
+@pytest.mark.parametrize("bodies, received, missing", [
+    ({0: body_of(0, 2, True), 2: body_of(2, 1)}, 3, 0),
+    ({0: body_of(0, 2, True)}, 2, 1),                               # the next page was never fetched
+    ({0: body_of(0, 2, True), 2: "{}", 5: "{}"}, 2, 2),             # failed pages, one of them the next one
+    ({0: body_of(0, 2, True), 3: body_of(3, 1)}, 3, 1),             # the next page starts too late
+    ({0: body_of(0, 2)}, 2, 0), ({0: "{}"}, 0, 1),
+])
+def test_missing_pages(spark, bodies, received, missing):
+    fetched = spark.createDataFrame([page(k, 2023, k, body) for k, body in bodies.items()], schemas.FEED_PAGES_SCHEMA)
+    assert [tuple(r) for r in feed.fetch_summary(fetched).collect()] == [(2023, received, missing)]
+
+
+def test_last_valid_page_says_where_the_next_starts(spark):
+    later = FETCHED + dt.timedelta(seconds=9)
+    fetched = spark.createDataFrame([
+        page(1, 2023, 0, body_of(0, 2, True)), page(2, 2023, 0, body_of(0, 1, True), later),
+        page(3, 2023, 1, body_of(1, 1))], schemas.FEED_PAGES_SCHEMA)
+    assert feed.fetch_summary(fetched).first().missing_pages == 0
+    assert sorted(r.page_id for r in feed.latest_pages(fetched).collect()) == [2, 3]
+    # Two records with one id, and two without.
+    extra = json.dumps({"features": [feature(1, 1), feature(2, None), feature(3, None)]})
+    records = feed.received_records(fetched.unionByName(spark.createDataFrame(
+        [page(4, 2023, 2, extra)], schemas.FEED_PAGES_SCHEMA)))
+    assert [tuple(r) for r in records.collect()] == [(2023, 4)]
+
+
+def test_live_pages_follow_short_responses(spark):
+    def fetch(year, offset, size, mark):
+        """A made-up feed of 7 records that sends 2 at most, and always fails at offset 5."""
+        if offset == 5:
             return json.dumps({"error": {"code": 500}})
-        count = min(size, 3 - offset)
-        return json.dumps({"features": [feature(year * 10 + offset + i, offset + i)
-                                        for i in range(count)]})
-
-    plan = spark.createDataFrame([(2023, 3, 2)], "dataset_year bigint, cnt bigint, page_size bigint")
-    offsets = feed.page_offsets(plan, "dataset_year", "cnt", "page_size") \
-        .withColumn("mark_text", F.lit("2023-01-01 00:00:00"))
-    fetched = feed.fetch_pages(offsets, fake_fetch).collect()
-    assert sorted((r.result_offset, r.attempts) for r in fetched) == [(0, 1), (2, 2)]
-    as_pages = spark.createDataFrame(
-        [(i, r.dataset_year, r.result_offset, r.fetched_at, r.body) for i, r in enumerate(fetched)],
-        schemas.FEED_PAGES_SCHEMA)
-    assert sorted(r.object_id for r in feed.ingest_pages(as_pages).collect()) == [0, 1, 2]
+        return body_of(offset, min(size, 2, 7 - offset))
+
+    years = spark.createDataFrame([(2022, 5, 3, ""), (2023, 7, 5, ""), (2024, 0, 5, "")],
+                                  "year bigint, records bigint, page_size bigint, mark string")
+    found = live_pages(spark, fetch, years)
+    assert found.rdd.getNumPartitions() == 4 and found.schema == schemas.FEED_PAGES_SCHEMA
+    assert sorted((r.dataset_year, r.result_offset) for r in found.collect()) == [
+        (2022, 0), (2022, 2), (2022, 3), (2023, 0), (2023, 2), (2023, 4), (2023, 5)]
+    assert {r.dataset_year: (r.received_rows, r.missing_pages) for r in feed.fetch_summary(found).collect()} == {
+        2022: (5, 0), 2023: (5, 1)}

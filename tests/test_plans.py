@@ -23,8 +23,8 @@ def test_report_broadcasts_mapping_and_prunes_columns(spark, data_dir):
 def test_models_use_no_python(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     rows, seed = tables.read_request_rows(spark, folder), tables.read_seed_table(spark, folder)
-    for df in [*star.build_full(rows, seed).values(), *star.apply_delta(None, rows, seed).values(),
-               reports.incremental_report(rows, seed)]:
+    for df in [*star.build_full(rows, seed).values(), star.dim_categories_incremental(rows, seed),
+               star.dim_dates_incremental(rows), star.fact_incremental(rows), reports.incremental_report(rows, seed)]:
         text = plan_text(df)
         assert "Python" not in text and "ArrowEval" not in text
 

@@ -2,21 +2,53 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from civicstar.operators.upsert import keyed_upsert
 from civicstar.plans import loads, star
 from civicstar.sources import lake
 from civicstar.sources.warehouse import Warehouse
+from tests.builders import request, rows_df
 
 
-def test_unpublished_version_is_invisible(spark, scratch):
+NUMBERS = StructType().add("k", LongType()).add("v", StringType()).add("y", LongType())
+
+
+def failing(spark):
+    """Rows whose last one can't be computed."""
+    return spark.range(4, numPartitions=4).selectExpr("id AS k", "'x' AS v", "if(id = 3, raise_error('made up'), id) AS y")
+
+
+@pytest.mark.parametrize("partition", [None, "y"])
+def test_replace(spark, scratch, partition):
     wh = Warehouse(spark, scratch)
-    assert wh.read("t") is None
-    wh.replace("t", spark.range(3))
-    wh.write_version("t", spark.range(10), "never-published")
-    assert wh.read("t").count() == 3
-    wh.replace("t", spark.range(5))
-    assert wh.read("t").count() == 5
+    rows = spark.createDataFrame([(1, "a", 2020), (2, "b", None), (3, "c", 2021)], NUMBERS)
+    assert wh.read("t", NUMBERS).collect() == []
+    assert sorted(wh.replace("t", rows, partition).collect()) == sorted(rows.collect())
+    with pytest.raises(Exception, match="made up"):
+        wh.replace("t", failing(spark), partition)
+    assert sorted(wh.read("t", NUMBERS).collect()) == sorted(rows.collect())
+    assert [r.k for r in wh.replace("t", rows.where("k = 3"), partition).collect()] == [3]
+    assert wh.replace("t", rows.limit(0), partition).collect() == []
+
+
+def test_upsert_rewrites_only_years_that_rows_enter_or_leave(spark, scratch):
+    wh = Warehouse(spark, scratch)
+
+    def upsert(*rows):
+        return set(wh.upsert("t", spark.createDataFrame(rows, NUMBERS), "k", "y"))
+
+    def files():
+        return dict(wh.read("t", NUMBERS).groupBy("y").agg(F.min("_metadata.file_path")).collect())
+
+    assert upsert((1, "a", 2020), (2, "b", 2021), (3, "c", None), (4, "d", 2019)) == {2019, 2020, 2021, None}
+    before = files()
+    for _ in range(2):  # The second time changes nothing.
+        assert upsert((1, "A", 2021), (3, "C", 2022), (5, "e", None)) >= {2021, 2022, None}
+        assert sorted(map(tuple, wh.read("t", NUMBERS).collect())) == [
+            (1, "A", 2021), (2, "b", 2021), (3, "C", 2022), (4, "d", 2019), (5, "e", None)]
+    assert files()[2019] == before[2019] and files()[2021] != before[2021]
+    assert upsert() == set()
 
 
 def test_upsert_replaces_inserts_and_is_idempotent(spark):
@@ -44,9 +76,9 @@ def test_stepwise_equals_one_pass(spark, src, scratch):
     step = Warehouse(spark, f"{scratch}/step")
     dates = [r[0] for r in rows.select("load_date").distinct().orderBy("load_date").collect()]
     for d in dates:
-        state = loads.build_incremental(step, rows.where(F.col("load_date") == d), seed)
+        state = loads.build_incremental(step, rows.where(F.col("load_date") == d), seed)  # read when all are in
     once = loads.build_incremental(Warehouse(spark, f"{scratch}/once"), rows, seed)
-    for name in star.StarTables.NAMES:
+    for name in star.TABLES:
         assert loads.same_rows(state[name], once[name]), name
     fact_rows = once["fact"].count()
     assert once["report"].agg(F.sum("RecCount")).first()[0] == fact_rows
@@ -64,10 +96,45 @@ def test_refresh_rerun_and_resume(spark, src, scratch):
     second = run.refresh(src)
     assert second.changed_years == [] and second.ledger_rows.count() == 0
     assert run.ledger().count() == ledger_before + len(first.changed_years)
-    for name in star.StarTables.NAMES:
+    for name in star.TABLES:
         assert loads.same_rows(first.tables[name], second.tables[name]), name
     fresh = loads.LoadRunner(spark, f"{scratch}/b").refresh(src)
     assert loads.same_rows(first.current_cases(), fresh.current_cases())
     ledger = {r.year: r for r in first.ledger_rows.collect()}
     for r in ledger.values():
-        assert r.job_runtime == r.job_end - r.job_start and r.pq_path.endswith(first.run_id)
+        assert r.job_runtime == r.job_end - r.job_start and first.run_id in r.pq_path
+        assert spark.read.parquet(r.pq_path).count() == r.record_cnt
+
+
+def test_run_stopped_between_tables_is_repeated(spark, src, scratch, monkeypatch):
+    run = loads.LoadRunner(spark, scratch)
+    run.bootstrap(src)
+
+    def fail(wh):
+        raise RuntimeError("made-up failure")
+
+    monkeypatch.setattr(loads, "rebuild_report", fail)
+    with pytest.raises(RuntimeError, match="made-up"):
+        run.refresh(src)
+    monkeypatch.undo()
+    again = run.refresh(src)
+    fresh = loads.LoadRunner(spark, f"{scratch}/fresh").refresh(src)
+    assert again.changed_years == fresh.changed_years != []
+    for name in star.TABLES:
+        assert loads.same_rows(again.tables[name], fresh.tables[name]), name
+
+
+def test_rewrite_costs(spark, scratch):
+    def case(case_id, opened, load_date):
+        return request(case_id, case_id, "Pothole", opened, 1, None, load_date=load_date)
+
+    rows = rows_df(spark, [
+        case(1, "2022-05-01", "20230601"), case(2, "2023-05-01", "20230601"), case(3, "2023-05-02", "20230601"),
+        case(1, "2023-05-01", "20230701"), case(4, "2021-05-01", "20230701"), case(None, "2020-05-01", "20230701"),
+        case(None, "2020-05-01", "20230801")])
+    costs = loads.rewrite_costs(Warehouse(spark, scratch), rows).collect()
+    for table in ("fact", "dim_dates"):
+        assert sorted(tuple(r)[:1] + tuple(r)[2:5] for r in costs if r.table_name == table) == [
+            ("20230601", 2022, 1, 1), ("20230601", 2023, 2, 2),
+            ("20230701", 2021, 1, 1), ("20230701", 2022, 0, 0), ("20230701", 2023, 1, 3)]
+    assert all((r.files_rewritten > 0) == (r.rows_rewritten > 0) for r in costs)
