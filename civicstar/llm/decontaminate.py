@@ -249,6 +249,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
     types = [source.schema["doc_id"].dataType.simpleString(),
              benchmark.schema[item_column].dataType.simpleString()]
 
+    item_type = benchmark.select(item_column).limit(0).toArrow().schema.field(0).type
+
     def copies(items: list[tuple[object, str]]) -> DataFrame:
         passages = Passages(items, edits)
 
@@ -258,7 +260,7 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
                 if found:
                     rows, items, *numbers = zip(*found)
                     yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array(rows)), pa.array(items), *map(pa.array, numbers)],
+                        [batch["doc_id"].take(pa.array(rows)), pa.array(items, item_type), *map(pa.array, numbers)],
                         names=["doc_id", "item_id", "start", "end", "edits"])
 
         return store(source.mapInArrow(run, f"doc_id {types[0]}, item_id {types[1]}, start bigint, end bigint, "
@@ -270,7 +272,9 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
                       item_column: str = "item_id", item_text: str = "text", edits: float = 0.08) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark piece, with all their columns."""
-    key = F.xxhash64(F.col(text_column).cast("string"))
-    leaks = benchmark_copies(docs.withColumn("_text_key", key), benchmark, "_text_key", text_column,
-                             item_column, item_text, edits).select(F.col("doc_id").alias("_text_key")).distinct()
-    return docs.withColumn("_text_key", key).join(leaks, "_text_key", "left_anti").select(*docs.columns)
+    # No column of the documents has this name.
+    key = "text_" + "_".join(docs.columns)
+    keyed = docs.withColumn(key, F.xxhash64(F.col(text_column).cast("string")))
+    leaks = benchmark_copies(keyed, benchmark, key, text_column, item_column, item_text, edits).select(
+        F.col("doc_id").alias(key)).distinct()
+    return keyed.join(leaks, key, "left_anti").select(*docs.columns)

@@ -74,7 +74,8 @@ def private_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five largest inner products for every fiftieth vector, over all vectors."""
     vectors = table(spark, root, "embeddings")
-    return top_vectors.top_products(vectors, vectors.filter("vec_id % 50 = 0"))
+    return top_vectors.top_products(vectors, vectors.filter("vec_id % 50 = 0")).withColumn(
+        "score", F.expr("try_cast(score AS bigint)"))
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -351,5 +351,7 @@ def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column:
     alone = groups.filter("group_key IS NULL").select(F.col("row_key").alias("_kept_row"))
     keep = grouped.union(alone).distinct()
     row = F.xxhash64(F.col(id_column), F.col(text_column).cast("string"))
-    return docs.withColumn("_kept_row", row).join(
-        keep, "_kept_row", "left_semi").dropDuplicates(["_kept_row"]).drop("_kept_row")
+    # No column of the documents has this name.
+    key = "kept_" + "_".join(docs.columns)
+    return docs.withColumn(key, row).join(
+        keep.withColumnRenamed("_kept_row", key), key, "left_semi").dropDuplicates([key]).drop(key)

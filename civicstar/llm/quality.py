@@ -101,6 +101,7 @@ class AdditiveModel:
     def __init__(self, inputs: np.ndarray, labels: np.ndarray, bins: int = 32, coarse: int = 8,
                  rounds: int = 150, pairs: int = 6, rate: float = 0.15):
         columns = range(inputs.shape[1])
+        self.rows = len(labels)
         self.edges = [np.unique(np.quantile(inputs[:, k], np.linspace(0, 1, bins + 1)[1:-1]))
                       if len(inputs) else np.zeros(0) for k in columns]
         self.coarse = [e[np.unique(np.linspace(0, len(e) - 1, coarse - 1).astype(int))] if len(e) else e
@@ -161,7 +162,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     """Fit a model on at most ``rows`` labelled documents.
 
     Labels are 0 or 1; NULL labels and ids are left out, and of an id's labels the smallest
-    counts. One document is used for an id that repeats. Without any labels each score is 0.5.
+    counts. One document is used for an id that repeats. Without any labels the model's ``rows``
+    are 0, and it scores each text 0.5.
     """
     chosen = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label")
                            ).dropna().groupBy("doc_id").agg(F.min("label").alias("label")

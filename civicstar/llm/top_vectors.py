@@ -12,6 +12,7 @@ Queries are taken in blocks of bounded size, and each block travels to the candi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ DIMENSIONS = 16
 # Whole numbers up to this are exact in double precision.
 EXACT = 2.0 ** 52
 
+# Components are smaller than this after scaling, so that products fit 38 digits.
+LARGEST = 2.0 ** 52
+
 
 def whole_vectors(column: pa.Array, scale: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(length, row numbers, floor(scale * x) by row) of the usable vectors of each length."""
@@ -38,7 +42,7 @@ def whole_vectors(column: pa.Array, scale: int) -> Iterator[tuple[int, np.ndarra
     for length in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == length)
         vectors = np.floor(scale * values[starts[rows][:, None] + np.arange(length)])
-        usable = np.isfinite(vectors).all(axis=1)
+        usable = (np.abs(vectors) < LARGEST).all(axis=1)
         yield int(length), rows[usable], vectors[usable]
 
 
@@ -88,24 +92,25 @@ def _search(queries: dict[int, tuple[np.ndarray, np.ndarray]], scale: int, count
                     columns = np.ascontiguousarray(part.T)
                     for k, query in enumerate(wanted):
                         known_ids, known = best.get((length, k), (own[:0], np.zeros(0, kind)))
+                        # Rows with the query's own id are left out first, so that they can't displace others.
+                        other = own != query_ids[k]
+                        others = slice(None) if other.all() else np.flatnonzero(other)
                         if exact:
-                            # One more is kept, as the query's own row may be among the best.
                             least = known[-1] if len(known) == count else -np.inf
-                            places, products = best_products(query, remaining[length][k], columns, masses,
-                                                             count + 1, least)
+                            places, products = best_products(query, remaining[length][k], columns[:, others],
+                                                             masses[:, others], count, least)
                         else:
-                            places = np.arange(len(own))
-                            products = np.array([sum(int(a) * int(b) for a, b in zip(query, row)) for row in part],
+                            products = np.array([sum(int(a) * int(b) for a, b in zip(query, row)) for row in part[others]],
                                                 object)
-                        other = own[places] != query_ids[k]
-                        all_ids = np.concatenate([known_ids, own[places][other]])
-                        all_products = np.concatenate([known, products[other]])
+                            places = np.arange(len(products))
+                        all_ids = np.concatenate([known_ids, own[others][places]])
+                        all_products = np.concatenate([known, products])
                         order = np.lexsort((all_ids, -all_products))[:count]
                         best[length, k] = all_ids[order], all_products[order]
         for (length, k), (ids, products) in best.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(ids), queries[length][0][k])), pa.array(ids),
-                 pa.array([int(p) for p in products], pa.int64())], names=["query_id", "vec_id", "score"])
+                 pa.array([Decimal(int(p)) for p in products], pa.decimal128(38, 0))], names=["query_id", "vec_id", "score"])
     return run
 
 
@@ -131,8 +136,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, count: int = 5, scale:
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller
     id. Rows with the query's own id are no candidates for it. Vectors that are NULL or empty,
-    hold a NULL or non-finite component, or have a NULL id take no part; vectors of different
-    lengths don't meet. Of query rows that repeat an id, the smallest vector counts. Other
+    hold a component that is NULL, not finite or 2^52 or more after scaling, or have a NULL id take
+    no part; vectors of different lengths don't meet. ``score`` has up to 38 digits. Of query rows that repeat an id, the smallest vector counts. Other
     columns are not read.
     """
     def named(df):
@@ -142,7 +147,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, count: int = 5, scale:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     result = None
     for block in _query_blocks(named(queries).groupBy("vec_id").agg(F.min("vector")), scale):
-        found = named(vectors).mapInArrow(_search(block, scale, count), "query_id bigint, vec_id bigint, score bigint")
+        found = named(vectors).mapInArrow(_search(block, scale, count), "query_id bigint, vec_id bigint, score decimal(38,0)")
         best = store(found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).select(
             "query_id", "rank", "vec_id", "score"), "products")
         result = best if result is None else result.union(best)

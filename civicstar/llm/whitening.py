@@ -27,9 +27,6 @@ BLOCK_ROWS = 4096
 # Triangular factors that one task reduces to one.
 FACTORS = 16
 
-# Whole components have at most so many bits, so that they are exact as doubles.
-BITS = 52
-
 
 @dataclass
 class Whitening:
@@ -194,16 +191,19 @@ def _whole(scale: int):
     def run(batches):
         for batch in batches:
             for _, rows, vectors in whole_vectors(batch["vector"], scale):
-                fits = np.abs(vectors).max(axis=1, initial=0) < 2.0 ** BITS
                 yield pa.RecordBatch.from_arrays(
-                    [batch["vec_id"].take(pa.array(rows[fits])),
-                     pa.array(list(vectors[fits].astype(np.int64)), pa.list_(pa.int64()))], names=["vec_id", "x"])
+                    [batch["vec_id"].take(pa.array(rows)),
+                     pa.array(list(vectors.astype(np.int64)), pa.list_(pa.int64()))], names=["vec_id", "x"])
     return run
 
 
 def whole_rows(vectors: DataFrame, scale: int = 256, id_column: str = "vec_id",
                vector_column: str = "embedding") -> DataFrame:
-    """(vec_id, x): the usable vectors, each component turned into ``floor(scale * component)``."""
+    """(vec_id, x): the usable vectors, each component turned into ``floor(scale * component)``.
+
+    Vectors that are NULL or empty, or hold a component that is NULL, not finite or 2^52 or more
+    after scaling, are left out.
+    """
     source = vectors.select(F.col(id_column).alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
     return source.mapInArrow(_whole(scale), f"vec_id {source.schema['vec_id'].dataType.simpleString()}, x array<bigint>")
 
