@@ -15,30 +15,39 @@ from civicstar.llm.stored import store
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model accepts."""
+    """Documents that the quality model accepts; all of them if there are no labels to learn from.
+
+    NULL and empty texts are scored too. Repeated rows have one score, and stay or go together.
+    """
     labels = jobs.table(spark, sf_dir, "labels").filter(~jobs.held_out())
     model = quality.fit_quality(jobs.table(spark, sf_dir, "documents"), labels)
-    return quality.score_quality(docs, model, score_column="_quality").filter(
-        F.col("_quality") >= jobs.GOOD).drop("_quality")
+    if not model.rows:
+        return docs
+    # No column of the documents has this name.
+    score = "quality_" + "_".join(docs.columns)
+    return quality.score_quality(docs, model, score_column=score).filter(F.col(score) >= jobs.GOOD).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four in five of its five-word shingles."""
+    """One document of each group that shares four in five of its five-word shingles.
+
+    It is the one with the smallest id. Texts without words all stay.
+    """
     return near_copies.without_near_copies(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item; NULL and empty texts have none."""
     return decontaminate.without_benchmark(docs, jobs.table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets replaced by their kind; ``n_chars`` follows the text."""
+    """All documents, with secrets replaced by their kind; ``n_chars`` follows the text (NULL stays NULL)."""
     return secrets.without_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids."""
+    """The documents' token ids; NULL and empty texts have none."""
     return bpe.encode(docs, bpe.read_ranks(bpe.default_ranks()))
 
 
