@@ -1,18 +1,21 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 A document's set holds its distinct word shingles. Equal sets are one node. Every set
-gets 256 MinHash values, some of which are read in orders of up to four values each. A
-*region* is all sets that share the values of one order.
+gets 256 MinHash values, and every tree of the forest sorts the sets by some of them in an
+order of its own. Neighbours whose longest common prefix is long enough form a *region*. How
+long is decided for each region: four values as a rule. Regions of more than ``REGION_ROWS``
+sets are sorted again by up to twelve, in so many more trees that no pair is lost by it.
 
 Within a region, signatures estimate each pair's similarity. Pairs that may reach the
 threshold tie their sets to one *cluster*; a tie is reported only where it joins two groups,
-so reports grow with the sets and not with their pairs. A region of more than ``REGION_ROWS``
-sets is first dealt over pieces, which tie most of what is alike. Sets outside the region's
-largest cluster then meet all its other sets, block by block, so that every two sets of a
-region have met or are tied, whatever its size. Each cluster's full sets then meet
-once, which confirms every link exactly. Clusters with very many shingles are cut into
-blocks, and every two blocks meet. Confirmed links are joined to components. There
-are so many orders that a pair at the threshold meets in none once in 100,000 times.
+so reports grow with the sets and not with their pairs. Large regions are first dealt over
+pieces, which tie most of what is alike, and only sets of different clusters go deeper. Where
+more than ``REGION_ROWS`` sets share even a long prefix, those outside the largest cluster
+meet all others of the region, block by block. So every two sets of a region have met or are
+tied, whatever its size. Each cluster's full sets then meet once, which confirms every link
+exactly. Clusters with very many shingles are cut into blocks, and every two blocks meet.
+Confirmed links are joined to components. There are so many trees that a pair at the threshold
+shares a region in none of them once in 100,000 times.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ DEPTH = 4
 MISSED = 1e-5
 REGION_ROWS = 2000
 
+# Values of the long prefixes, and the number of trees that may be needed for them.
+LONG_DEPTH = 12
+LONG_TREES = 400
+
 # The filter on texts that may be needed has at most this many words of 64 bits.
 FILTER_WORDS = 1 << 20
 
@@ -86,6 +93,25 @@ def order_keys(lowest: np.ndarray, orders: int, depth: int) -> np.ndarray:
     return running
 
 
+def long_prefixes(percent: int) -> np.ndarray | None:
+    """For each deeper tree, the places in a signature that it sorts by.
+
+    All trees read the same signature, so the chance that a pair at the threshold shares no long
+    prefix is summed over the numbers of values in which their signatures may agree. None if even
+    ``LONG_TREES`` trees would miss too many.
+    """
+    share, agree = min(percent, 99) / 100, np.arange(VALUES + 1)
+    ways = np.array([math.lgamma(VALUES + 1) - math.lgamma(k + 1) - math.lgamma(VALUES - k + 1) for k in agree])
+    chances = np.exp(ways + agree * math.log(share) + (VALUES - agree) * math.log(1 - share))
+    for depth in range(LONG_DEPTH, DEPTH, -1):
+        apart = 1 - (agree / VALUES) ** depth
+        trees = next((n for n in range(1, LONG_TREES + 1) if chances @ apart ** n <= MISSED), None)
+        if trees:
+            random = np.random.default_rng(depth)
+            return np.array([random.choice(VALUES, depth, replace=False) for _ in range(trees)])
+    return None
+
+
 def _describe(words: int, orders: int, depth: int):
     names = ("set_key", "n_shingles", "prefixes", "signature")
     types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
@@ -124,6 +150,30 @@ def _pieces(regions: DataFrame) -> DataFrame:
             F.xxhash64("region", "piece")).alias("region"))
 
 
+def _sorted_deeper(places: np.ndarray):
+    """(set_key, root, region) of each set in every deeper tree."""
+    def run(batches):
+        for batch in batches:
+            signs = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, VALUES)
+            for tree, order in enumerate(places):
+                prefix = np.full(len(signs), tree + 1, np.uint64)
+                for place in order:
+                    prefix = mix(prefix * np.uint64(257) + signs[:, place])
+                yield pa.RecordBatch.from_arrays([batch["set_key"], batch["root"], pa.array(prefix.astype(np.int64))],
+                                                 names=["set_key", "root", "region"])
+    return run
+
+
+def _deeper_regions(sets: DataFrame, places: np.ndarray) -> DataFrame:
+    """(set_key, place, region, n, pivot): regions of long prefixes with sets of different clusters."""
+    rows = store(sets.select("set_key", "root", "signature").mapInArrow(
+        _sorted_deeper(places), "set_key bigint, root bigint, region bigint"), "long-prefixes")
+    mixed = rows.groupBy("region").agg(
+        F.count("*").alias("n"), F.min("set_key").alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high")
+    ).filter("low <> high").drop("low", "high")
+    return rows.select("set_key", F.lit(0).alias("place"), "region").join(mixed, "region")
+
+
 def _left_apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     """(set_key, root, region): where sets of large regions meet that their pieces left apart.
 
@@ -315,11 +365,25 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     pairs = store(ties(homes.join(signatures, "set_key").select(
         "set_key", F.col("set_key").alias("root"), "signature", known.alias("known"), F.inline("homes"))), "pairs")
     tied = connected_components(pairs)
-    crowded = regions.filter(F.col("n") > REGION_ROWS).select("set_key", "region")
+    unplaced = {"place": F.lit(0), "known": F.array_repeat(F.lit(0).cast("bigint"), orders)}
+
+    def with_more(rows: DataFrame) -> DataFrame:
+        """The clusters after the sets of ``rows`` met in their regions too."""
+        more = ties(rows.join(signatures, "set_key").withColumns(unplaced))
+        return connected_components(tied.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+
+    def rooted(rows: DataFrame) -> DataFrame:
+        return rows.join(tied.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+            "root", F.coalesce("root", "set_key"))
+
+    crowded, places = regions.filter(F.col("n") > REGION_ROWS), long_prefixes(percent)
+    if places is not None and not crowded.isEmpty():
+        deeper = store(_deeper_regions(rooted(crowded.select("set_key").distinct()).join(signatures, "set_key"), places),
+                       "deeper-regions")
+        tied = with_more(rooted(_pieces(deeper).select("set_key", "region")))
+        crowded = deeper.filter(F.col("n") > REGION_ROWS)
     if not crowded.isEmpty():
-        more = ties(_left_apart(crowded, tied).join(signatures, "set_key").withColumns(
-            {"place": F.lit(0), "known": F.array_repeat(F.lit(0).cast("bigint"), orders)}))
-        tied = connected_components(tied.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        tied = with_more(_left_apart(crowded.select("set_key", "region"), tied))
 
     clusters = store(tied.select(F.col("node").alias("set_key"), "root").join(
         nodes.select("set_key", "row_key", "n_shingles"), "set_key"), "clusters")
