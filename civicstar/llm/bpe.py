@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import unicodedata
 import uuid
 import zlib
 from functools import lru_cache
@@ -21,6 +20,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +43,18 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 
 @lru_cache(1)
 def character_classes() -> np.ndarray:
-    """For every code point: white space, letter, number or anything else."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)),
-                        np.uint8, 0x110000)
-    # Unicode's White_Space property.
-    for first, last in ((0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
-                        (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F),
-                        (0x3000, 0x3000)):
-        table[first:last + 1] = SPACE
+    """For every code point: white space, letter, number or anything else.
+
+    The encoding library is asked, as it may know letters that Python doesn't.
+    """
+    single_bytes = {bytes([b]): b for b in range(256)}
+    text = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    table = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((SPACE, r"\s"), (LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        # Encoding keeps what the pattern matches and drops the rest.
+        matches = tiktoken.Encoding("matches", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        found = matches.decode(matches.encode_ordinary(text))
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return table
 
 

@@ -315,7 +315,7 @@ def _meetings(clusters: DataFrame) -> DataFrame:
     return clusters.join(sizes, "root").select("set_key", F.explode(others).alias("meeting"))
 
 
-def _wanted_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def wanted_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``row_key`` is in ``wanted``, with its columns.
 
     Most texts belong to no cluster. A bit table of the wanted keys, of bounded size, leaves
@@ -387,7 +387,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     clusters = store(tied.select(F.col("node").alias("set_key"), "root").join(
         nodes.select("set_key", "row_key", "n_shingles"), "set_key"), "clusters")
-    sets = _wanted_rows(source.select("row_key", "text"), clusters.select("row_key", "set_key")).select(
+    sets = wanted_rows(source.select("row_key", "text"), clusters.select("row_key", "set_key")).select(
         "set_key", "text").mapInArrow(_sets(words), "set_key bigint, shingles binary").dropDuplicates(["set_key"])
     links = sets.join(_meetings(clusters), "set_key").repartition("meeting").sortWithinPartitions(
         "meeting").mapInArrow(_confirm(percent), "a bigint, b bigint")

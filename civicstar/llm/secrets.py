@@ -16,7 +16,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicstar.llm.spans import bind, find_spans, name_spans, redact
+from civicstar.llm.near_copies import wanted_rows
+from civicstar.llm.spans import SPAN, bind, find_spans, name_spans, redact
 from civicstar.llm.stored import store
 
 
@@ -127,10 +128,15 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     # Stored first, so that Spark knows its size when it chooses the join.
     candidates = store(_candidates(source, queries), "secret-candidates")
-    found = {rule.kind: _rule_spans(rule, F.coalesce(F.array_contains("rules", rule.kind), F.lit(False))
-                                    if rule.kind in queries else None) for rule in rules}
-    return source.join(candidates, "row_key", "left").select(
-        "doc_id", "row_key", name_spans(found).alias("spans"))
+    # Only listed texts are matched with the rules that list them, and only they may move.
+    listed = wanted_rows(source.select("row_key", "text"), candidates).dropDuplicates(["row_key"]).select(
+        "row_key", *(_rule_spans(rule, F.array_contains("rules", rule.kind)).alias(rule.kind)
+                     for rule in rules if rule.kind in queries))
+    everywhere = source.select("doc_id", "row_key", *(
+        _rule_spans(rule, None).alias(rule.kind) for rule in rules if rule.kind not in queries))
+    none = F.array().cast(f"array<{SPAN}>")
+    return everywhere.join(listed, "row_key", "left").select(
+        "doc_id", "row_key", name_spans({rule.kind: F.coalesce(F.col(rule.kind), none) for rule in rules}).alias("spans"))
 
 
 def without_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -141,9 +147,9 @@ def without_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     key = F.xxhash64(F.col(id_column), F.coalesce(F.col(text_column).cast("string"), F.lit("")))
     found = find_secrets(docs, id_column, text_column, rules).filter(F.size("spans") > 0)
-    spans = store(found.select(F.col("row_key").alias("_secret_row"), F.col("spans").alias("_secret_spans")
-                               ).dropDuplicates(["_secret_row"]), "secret-spans")
-    cleaned = F.when(F.col("_secret_spans").isNotNull(), redact(F.col(text_column), F.col("_secret_spans"))
-                     ).otherwise(F.col(text_column))
-    return docs.withColumn("_secret_row", key).join(spans, "_secret_row", "left").withColumn(
-        text_column, cleaned).select(*docs.columns)
+    # No column of the documents has these names.
+    row, spans = (f"{name}_{'_'.join(docs.columns)}" for name in ("row", "spans"))
+    secrets = store(found.select(F.col("row_key").alias(row), F.col("spans").alias(spans)).dropDuplicates([row]),
+                    "secret-spans")
+    cleaned = F.when(F.col(spans).isNotNull(), redact(F.col(text_column), F.col(spans))).otherwise(F.col(text_column))
+    return docs.withColumn(row, key).join(secrets, row, "left").withColumn(text_column, cleaned).select(*docs.columns)
