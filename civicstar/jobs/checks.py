@@ -43,20 +43,20 @@ def check_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failure count, severity and status of each check; offending rows are kept
     under the shared folder for inspection."""
     rows, seed = _rows(spark, root), tables.read_seed_table(spark, root)
-    keep_offending_rows(rows, seed, new_run_dir(spark, "check_failures"))
-    return checks.check_summary(rows, seed)
+    failures = keep_offending_rows(rows, seed, new_run_dir(spark, "check_failures"))
+    return checks.summary_from_counts([checks.counted(df, name) for name, df in failures.items()])
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The six checks per load date; a load with an error-severity failure is blocked."""
     rows, seed = _rows(spark, root), tables.read_seed_table(spark, root)
-    keep_offending_rows(rows, seed, new_run_dir(spark, "gate_failures"), by_load=True)
-    return checks.quality_gate(rows, seed)
+    failures = keep_offending_rows(rows, seed, new_run_dir(spark, "gate_failures"), by_load=True)
+    return checks.gate_from_failures(rows.select("load_date").distinct(), failures)
 
 
 def keep_offending_rows(rows: DataFrame, seed: DataFrame, folder: str,
-                        by_load: bool = False) -> None:
-    """Write each check's offending rows to ``folder/<check name>``."""
+                        by_load: bool = False) -> dict[str, DataFrame]:
+    """Write each check's offending rows to ``folder/<check name>``; returns them read back."""
     keys = ["load_date"] if by_load else []
     outputs = {
         "unique_case_id": checks.check_unique(rows, keys),
@@ -68,6 +68,7 @@ def keep_offending_rows(rows: DataFrame, seed: DataFrame, folder: str,
     }
     in_parallel([lambda n=n, df=df: df.write.mode("errorifexists").parquet(f"{folder}/{n}")
                  for n, df in outputs.items()])
+    return {n: rows.sparkSession.read.schema(df.schema).parquet(f"{folder}/{n}") for n, df in outputs.items()}
 
 
 # ----------------------------------------------------------------------------

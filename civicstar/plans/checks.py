@@ -168,6 +168,16 @@ def blocking() -> Column:
     return out
 
 
+def gate_from_failures(loads: DataFrame, failures: dict[str, DataFrame]) -> DataFrame:
+    """The gate for each ``load_date`` of ``loads``, from the offending rows of each check."""
+    counts = loads
+    for name, rows in failures.items():
+        counts = counts.join(rows.groupBy("load_date").agg(F.count(F.lit(1)).alias(name)), "load_date", "left")
+    counts = counts.fillna(0, list(failures)).withColumn("blocked", blocking())
+    return summary_rows(counts, ["load_date", "blocked"]).select(
+        "load_date", "check_name", "severity", "failures", "status", "blocked")
+
+
 def quality_gate(rows: DataFrame, seed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The checks per load date; ``blocked`` marks every row of a load with an error."""
     keys = keys or ["load_date"]
