@@ -7,23 +7,21 @@ shares ``m - q + 1 - q * e`` q-grams with the piece, on diagonals (position in t
 position in the piece) at most ``e`` apart. So shared q-grams are counted in overlapping
 bands of diagonals, and only bands that reach the bound are verified by a banded alignment.
 
-Case and the kind of white space don't count. Benchmark text is taken in blocks of bounded
-size; each block travels with the code to where the documents are, and what it finds is
-stored before the next block is read.
+Case and the kind of white space don't count. Benchmark text is indexed in blocks of bounded
+size, which lie in the shared folder. Documents are read once, whatever the number of blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicstar.llm.blocks import read_block, stretches, write_blocks
 from civicstar.llm.bpe import gather
-from civicstar.llm.stored import store
 from civicstar.llm.words import BASE, mix, text_slices
 
 GRAM = 8
@@ -221,17 +219,15 @@ def find_passages(column: pa.Array, passages: Passages) -> Iterator[tuple[int, o
                 yield copy
 
 
-def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[list[tuple[object, str]]]:
-    """Read the benchmark in blocks of at most ``BLOCK_CHARACTERS`` characters, or one item."""
-    held, size = [], 0
-    for item, text in benchmark.select(id_column, F.col(text_column).cast("string")).distinct().toLocalIterator():
-        if text:
-            if held and size + len(text) > BLOCK_CHARACTERS:
-                yield held
-                held, size = [], 0
-            held.append((item, text))
-            size += len(text)
-    yield held
+def index_benchmark(benchmark: DataFrame, edits: float, item_column: str = "item_id",
+                    item_text: str = "text") -> list[str]:
+    """Files with the `Passages` of blocks of at most ``BLOCK_CHARACTERS`` characters, or of one item."""
+    items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text).cast("string").alias("text"))
+
+    def build(block: pa.Table) -> Passages:
+        return Passages(list(zip(block["item_id"].to_pylist(), block["text"].to_pylist())), edits)
+
+    return write_blocks(items.filter("text != ''").distinct(), F.length("text"), BLOCK_CHARACTERS, build)
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -248,25 +244,20 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     types = [source.schema["doc_id"].dataType.simpleString(),
              benchmark.schema[item_column].dataType.simpleString()]
-
     item_type = benchmark.select(item_column).limit(0).toArrow().schema.field(0).type
 
-    def copies(items: list[tuple[object, str]]) -> DataFrame:
-        passages = Passages(items, edits)
+    blocks = index_benchmark(benchmark, edits, item_column, item_text)
 
-        def run(batches):
-            for batch in batches:
-                found = list(find_passages(batch["text"], passages))
+    def run(batches):
+        for docs in stretches(batches):
+            for path in blocks:
+                found = list(find_passages(docs["text"], read_block(path)))
                 if found:
                     rows, items, *numbers = zip(*found)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array(rows)), pa.array(items, item_type), *map(pa.array, numbers)],
-                        names=["doc_id", "item_id", "start", "end", "edits"])
-
-        return store(source.mapInArrow(run, f"doc_id {types[0]}, item_id {types[1]}, start bigint, end bigint, "
-                                            "edits bigint"), "benchmark-copies")
+                    yield from pa.table([docs["doc_id"].take(pa.array(rows)), pa.array(items, item_type), *map(pa.array, numbers)],
+                                        names=["doc_id", "item_id", "start", "end", "edits"]).combine_chunks().to_batches()
 
-    return reduce(DataFrame.union, map(copies, benchmark_blocks(benchmark, item_column, item_text)))
+    return source.mapInArrow(run, f"doc_id {types[0]}, item_id {types[1]}, start bigint, end bigint, edits bigint")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",

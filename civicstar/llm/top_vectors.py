@@ -6,7 +6,8 @@ the query and of a candidate bound what the candidate can still gain or lose. Ca
 whose best case is below the k-th best worst case are dropped, and the rest move together
 for the next block. Nothing that could be among the k best is ever dropped.
 
-Queries are taken in blocks of bounded size, and each block travels to the candidates.
+Queries lie in the shared folder in blocks of bounded size. Candidates are read once: each task
+holds a stretch of them and searches it for all blocks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicstar.llm.stored import store
+from civicstar.llm.blocks import read_block, stretches, write_blocks
 
 QUERY_ROWS = 4096
 CANDIDATE_ROWS = 8192
@@ -73,61 +74,37 @@ def best_products(query: np.ndarray, left: np.ndarray, columns: np.ndarray, mass
     return np.arange(columns.shape[1]) if alive is None else alive, total
 
 
-def _search(queries: dict[int, tuple[np.ndarray, np.ndarray]], scale: int, count: int):
-    remaining = {length: _remaining(vectors) for length, (_, vectors) in queries.items()}
-
-    def run(batches):
-        best: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for length, rows, vectors in whole_vectors(batch["vector"], scale):
-                if length not in queries:
-                    continue
-                ids = batch["vec_id"].take(pa.array(rows)).to_numpy(zero_copy_only=False)
-                query_ids, wanted = queries[length]
-                exact = np.abs(vectors).max(initial=0) * np.abs(wanted).max(initial=0) * length < EXACT
-                kind = np.float64 if exact else object
-                for first in range(0, len(ids), CANDIDATE_ROWS):
-                    part, own = vectors[first:first + CANDIDATE_ROWS], ids[first:first + CANDIDATE_ROWS]
-                    masses = np.ascontiguousarray(_remaining(part).T)
-                    columns = np.ascontiguousarray(part.T)
-                    for k, query in enumerate(wanted):
-                        known_ids, known = best.get((length, k), (own[:0], np.zeros(0, kind)))
-                        # Rows with the query's own id are left out first, so that they can't displace others.
-                        other = own != query_ids[k]
-                        others = slice(None) if other.all() else np.flatnonzero(other)
-                        if exact:
-                            least = known[-1] if len(known) == count else -np.inf
-                            places, products = best_products(query, remaining[length][k], columns[:, others],
-                                                             masses[:, others], count, least)
-                        else:
-                            products = np.array([sum(int(a) * int(b) for a, b in zip(query, row)) for row in part[others]],
-                                                object)
-                            places = np.arange(len(products))
-                        all_ids = np.concatenate([known_ids, own[others][places]])
-                        all_products = np.concatenate([known, products])
-                        order = np.lexsort((all_ids, -all_products))[:count]
-                        best[length, k] = all_ids[order], all_products[order]
-        for (length, k), (ids, products) in best.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), queries[length][0][k])), pa.array(ids),
-                 pa.array([Decimal(int(p)) for p in products], pa.decimal128(38, 0))], names=["query_id", "vec_id", "score"])
-    return run
-
-
-def _query_blocks(queries: DataFrame, scale: int) -> Iterator[dict]:
-    def block(rows):
-        table = pa.table({"vec_id": pa.array([r[0] for r in rows], pa.int64()),
-                          "vector": pa.array([r[1] for r in rows], pa.list_(pa.float64()))}).combine_chunks()
-        ids = table["vec_id"].to_numpy()
-        return {length: (ids[places], vectors) for length, places, vectors in whole_vectors(table["vector"], scale)}
-
-    held = []
-    for row in queries.toLocalIterator():
-        held.append(row)
-        if len(held) == QUERY_ROWS:
-            yield block(held)
-            held = []
-    yield block(held)
+def vectors_by_length(rows: pa.Table, scale: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and whole vectors of the usable rows, for each length."""
+    ids = rows["vec_id"].to_numpy()
+    return {length: (ids[places], vectors) for length, places, vectors in whole_vectors(rows["vector"], scale)}
+
+
+def _best_of(query_ids: np.ndarray, wanted: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+             count: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(query id, ids, products) of the ``count`` best candidates of every query."""
+    exact = np.abs(vectors).max(initial=0) * np.abs(wanted).max(initial=0) * wanted.shape[1] < EXACT
+    best = [(ids[:0], np.zeros(0, np.float64 if exact else object))] * len(wanted)
+    remaining = _remaining(wanted)
+    for first in range(0, len(ids), CANDIDATE_ROWS):
+        part, own = vectors[first:first + CANDIDATE_ROWS], ids[first:first + CANDIDATE_ROWS]
+        masses, columns = np.ascontiguousarray(_remaining(part).T), np.ascontiguousarray(part.T)
+        for k, query in enumerate(wanted):
+            known_ids, known = best[k]
+            # Rows with the query's own id are left out first, so that they can't displace others.
+            other = own != query_ids[k]
+            others = slice(None) if other.all() else np.flatnonzero(other)
+            if exact:
+                places, products = best_products(query, remaining[k], columns[:, others], masses[:, others], count,
+                                                 known[-1] if len(known) == count else -np.inf)
+            else:
+                products = np.array([sum(int(a) * int(b) for a, b in zip(query, row)) for row in part[others]], object)
+                places = np.arange(len(products))
+            all_ids, all_products = np.concatenate([known_ids, own[others][places]]), np.concatenate([known, products])
+            order = np.lexsort((all_ids, -all_products))[:count]
+            best[k] = all_ids[order], all_products[order]
+    for query_id, (found, products) in zip(query_ids, best):
+        yield query_id, found, products
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, count: int = 5, scale: int = 256,
@@ -137,18 +114,30 @@ def top_products(vectors: DataFrame, queries: DataFrame, count: int = 5, scale:
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller
     id. Rows with the query's own id are no candidates for it. Vectors that are NULL or empty,
     hold a component that is NULL, not finite or 2^52 or more after scaling, or have a NULL id take
-    no part; vectors of different lengths don't meet. ``score`` has up to 38 digits. Of query rows that repeat an id, the smallest vector counts. Other
-    columns are not read.
+    no part; vectors of different lengths don't meet. ``score`` has up to 38 digits. Of query
+    rows that repeat an id, the smallest vector counts. Other columns are not read.
     """
     def named(df):
         return df.select(F.col(id_column).cast("bigint").alias("vec_id"),
                          F.col(vector_column).cast("array<double>").alias("vector")).dropna()
 
+    wanted = named(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    blocks = write_blocks(wanted, F.lit(1), QUERY_ROWS, lambda block: vectors_by_length(block, scale))
+
+    def run(batches):
+        for rows in stretches(batches):
+            candidates = vectors_by_length(rows, scale)
+            for path in blocks:
+                for length, (query_ids, block) in read_block(path).items():
+                    if length not in candidates or not len(query_ids):
+                        continue
+                    owners, ids, products = zip(*_best_of(query_ids, block, *candidates[length], count))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(owners, [len(i) for i in ids])), pa.array(np.concatenate(ids)),
+                         pa.array([Decimal(int(p)) for p in np.concatenate(products)], pa.decimal128(38, 0))],
+                        names=["query_id", "vec_id", "score"])
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    result = None
-    for block in _query_blocks(named(queries).groupBy("vec_id").agg(F.min("vector")), scale):
-        found = named(vectors).mapInArrow(_search(block, scale, count), "query_id bigint, vec_id bigint, score decimal(38,0)")
-        best = store(found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).select(
-            "query_id", "rank", "vec_id", "score"), "products")
-        result = best if result is None else result.union(best)
-    return result
+    found = named(vectors).mapInArrow(run, "query_id bigint, vec_id bigint, score decimal(38,0)")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).select(
+        "query_id", "rank", "vec_id", "score")
