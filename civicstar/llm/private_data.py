@@ -2,9 +2,11 @@
 
 Fixed patterns find e-mail and IP addresses, card and phone numbers. Broad generators also
 propose everything that looks like a number to call or pay with, or like an address to write
-to. Boosted trees judge these candidates by format and context. They learn from the corpus
-itself: candidates that a fixed pattern confirms are the known cases. The threshold is the
-lowest chance at which nine in ten candidates are known cases.
+to. Boosted trees judge these candidates by format and by the character before them. They learn
+from the corpus itself: known cases are candidates that a fixed pattern confirms, and also those
+that the text itself names, as in "call 555...". So the trees learn which formats people give
+their numbers in, and find them where nothing names them. The threshold is set on a quarter of
+the documents that the trees didn't see, by candidates that no fixed pattern finds.
 """
 
 from __future__ import annotations
@@ -28,11 +30,14 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 NUMBER = r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
 CONTACT = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}\x20?(?:@|[(\[](?i:at)[)\]])\x20?[A-Za-z0-9][A-Za-z0-9.-]{0,252}"
 
-# Words before a candidate that speak for personal data, in four languages.
-CUES = r"(?i)(phone|tel|call|mobile|card|mail|contact|fax|handy|karte|tarjeta|correo|carte|courriel|llame|appel)[^\n]{0,12}$"
+# Words before a candidate that name it as personal data, in four languages.
+NAMED = (r"(?i)\b(phone|tel|call|mobile|card|e?mail|contact|fax|handy|karte|tarjeta|correo|carte|courriel|llame|appel)"
+         r"[^\n]{0,12}$")
 
-MEASURES = ("digits", "plus", "brackets", "separators", "checksum", "at", "dots", "cue")
-CLOSE_ENOUGH = 0.9
+MEASURES = ("digits", "plus", "brackets", "separators", "checksum", "at", "dots", "last_group", "joined")
+
+# Candidates of a format are selected if so many of it are named, with so many unnamed ones added as doubt.
+NAMED_SHARE, DOUBT = 0.5, 10
 
 
 def _digits(value: Column) -> Column:
@@ -66,17 +71,19 @@ def fixed_spans(text: Column) -> dict[str, Column]:
 
 
 def _measured(candidates: Column) -> Column:
-    """Candidates as (start, end, known, measures...); every measure has few values."""
+    """Candidates as (start, end, known, named, measures...); every measure has few values."""
     def one(s: Column) -> Column:
         value = s["value"]
         values = [F.least(F.length(_digits(value)), F.lit(20)), value.startswith("+"), F.contains(value, F.lit("(")),
                   F.least(F.length(F.regexp_replace(value, r"[^\x20-]", "")), F.lit(5)),
                   F.call_function("luhn_check", _digits(value)), F.contains(value, F.lit("@")),
-                  F.least(F.length(F.regexp_replace(value, r"[^.]", "")), F.lit(4)), s["before"].rlike(CUES)]
+                  F.least(F.length(F.regexp_replace(value, r"[^.]", "")), F.lit(4)),
+                  F.least(F.length(F.regexp_extract(value, "[0-9]*$", 0)), F.lit(9)), s["before"].rlike(r"[^\s(:,;]$")]
         known = value.rlike(EMAIL)
         for pattern, test in ((IP, _is_address), (CARD, _is_card), (PHONE, _is_phone)):
             known |= value.rlike(pattern) & test(F.regexp_extract(value, pattern, 0))
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.coalesce(known, F.lit(False)).alias("known"),
+                        F.coalesce(s["before"].rlike(NAMED), F.lit(False)).alias("named"),
                         *(F.coalesce(v.cast("int"), F.lit(0)).alias(n) for n, v in zip(MEASURES, values)))
     return F.transform(candidates, one)
 
@@ -93,7 +100,7 @@ class BoostedTrees:
                               np.ones(len(inputs), bool), 2, rate)
             self.trees.append(tree)
             total += self._apply(tree, inputs)
-        self.threshold = self._calibrate(1 / (1 + np.exp(-total)), known, others)
+        self.threshold = 2.0
 
     def _grow(self, inputs, gradient, weight, rows, depth, rate):
         best = None
@@ -115,13 +122,22 @@ class BoostedTrees:
         k, cut, low, high = tree
         return np.where(inputs[:, k] <= cut, self._apply(low, inputs), self._apply(high, inputs))
 
-    @staticmethod
-    def _calibrate(chance, known, others):
-        order = np.argsort(-chance, kind="stable")
-        right, all_ = np.cumsum(known[order]), np.cumsum((known + others)[order])
-        last = np.append(np.diff(chance[order]) != 0, True) if len(order) else np.zeros(0, bool)
-        good = np.flatnonzero(last & (right >= CLOSE_ENOUGH * all_) & (right > 0))
-        return float(chance[order][good[-1]]) if len(good) else 2.0
+    def calibrate(self, inputs: np.ndarray, named: np.ndarray, others: np.ndarray) -> None:
+        """Set the threshold to the lowest chance at which enough of these cases are named.
+
+        Their share is made to rise with the chance by pooling neighbours (isotonic regression).
+        """
+        total = sum((self._apply(tree, inputs) for tree in self.trees), np.full(len(inputs), self.base))
+        chance, pools = 1 / (1 + np.exp(-total)), []
+        for level in np.unique(chance)[::-1]:
+            at = chance == level
+            pools.append((level, named[at].sum(), (named + others)[at].sum()))
+            while len(pools) > 1 and pools[-1][1] * pools[-2][2] >= pools[-2][1] * pools[-1][2]:
+                (_, *upper), (low, *lower) = pools[-2:]
+                pools[-2:] = [(low, upper[0] + lower[0], upper[1] + lower[1])]
+        good = [low for low, hits, all_ in pools if hits >= NAMED_SHARE * (all_ + DOUBT)]
+        # A little less, as Spark may round the same chance differently.
+        self.threshold = min(good, default=2.0) - 1e-9
 
     def chance(self, measures: Column) -> Column:
         """The chance as an expression over a struct with the measures."""
@@ -151,10 +167,17 @@ def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
     judged = store(found, "private-candidates")
 
     # One row per combination of measures: some thousands at most, whatever the corpus holds.
-    counted = judged.select(F.explode(F.concat("numbers", "contacts")).alias("c")).select("c.*").groupBy(
-        *MEASURES).agg(F.sum(F.col("known").cast("int")).alias("known"), F.count("*").alias("n"))
-    rows = np.array([list(r) for r in counted.orderBy(*MEASURES).collect()], float).reshape(-1, len(MEASURES) + 2)
-    trees = BoostedTrees(rows[:, :-2], rows[:, -2], rows[:, -1] - rows[:, -2])
+    def count(cases: Column) -> Column:
+        return F.count_if(cases).cast("double")
+
+    known, named = F.col("known"), F.col("named")
+    counted = judged.select((F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("unseen"),
+                            F.explode(F.concat("numbers", "contacts")).alias("c")).select("unseen", "c.*").groupBy(
+        "unseen", *MEASURES).agg(count(known | named), count(~known & ~named), count(~known & named))
+    rows = np.array([list(r) for r in counted.orderBy("unseen", *MEASURES).collect()], float).reshape(-1, len(MEASURES) + 4)
+    unseen, inputs, (positive, negative, named_only) = rows[:, 0] == 1, rows[:, 1:-3], rows[:, -3:].T
+    trees = BoostedTrees(inputs[~unseen], positive[~unseen], negative[~unseen])
+    trees.calibrate(inputs[unseen], named_only[unseen], negative[unseen])
 
     def selected(kind: str) -> Column:
         return F.filter(kind, lambda c: ~c["known"] & (trees.chance(c) >= trees.threshold))
