@@ -24,6 +24,11 @@ def paged_scan(spark: SparkSession, root: str) -> DataFrame:
     return feed.page_inventory(tables.read_feed_pages(spark, root))
 
 
+def feed_field_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that each year's feed sends, so that a renamed one isn't silently loaded as NULL."""
+    return feed.field_audit(tables.read_feed_pages(spark, root))
+
+
 def flatten_features(spark: SparkSession, root: str) -> DataFrame:
     return feed.flatten_features(tables.read_feed_pages(spark, root)).select(*feed.FLAT_COLUMNS)
 

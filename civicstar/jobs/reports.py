@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicstar import schemas
 from civicstar.functions.calendar import utc_month, utc_year
-from civicstar.plans import cases, reports
+from civicstar.plans import cases, forecast, reports
 from civicstar.jobs.models import CATEGORY_MONTH_REPORT_INCREMENTAL_SQL as _REPORT
 from civicstar.jobs.models import CURRENT_CASES_SQL as _CURRENT
 from civicstar.jobs.models import VERSION_ORDER_SQL as _ORDER
@@ -92,6 +92,14 @@ def nearby_repeat_requests(spark: SparkSession, root: str) -> DataFrame:
     return cases.nearby_repeats(tables.read_request_rows(spark, root), tables.read_seed_table(spark, root))
 
 
+def volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next year's monthly requests per major category, and how well last year's would have been forecast."""
+    use_utc(spark)
+    rows = tables.read_request_rows(spark, root)
+    return forecast.volume_forecast(reports.incremental_report(rows, tables.read_seed_table(spark, root)),
+                                    rows.agg(F.max("load_date")).first()[0])
+
+
 # Relative standard deviation of the distinct-count sketches (well inside 5%).
 APPROX_RSD = 0.01
 

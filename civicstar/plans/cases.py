@@ -33,9 +33,10 @@ def case_history(rows: DataFrame) -> DataFrame:
 def nearby_repeats(rows: DataFrame, seed: DataFrame, metres: int = 100, days: int = 30) -> DataFrame:
     """Cases that repeat a report of the same category, close by and at most ``days`` older.
 
-    Distinct points are matched first, over a grid of ``metres``. Each point then receives the
-    reports of the points near it, cut into spans of ``days``, and one ordered pass counts
-    the earlier ones. So many reports at one place are sorted, never paired with each other.
+    Distinct points are matched first, over a grid of ``metres`` and spans of ``days``, so that
+    points of long ago don't meet. Each point then receives the reports near it of its own span
+    and the one before, and one ordered pass counts the earlier ones. So many reports at one
+    place are sorted, never paired with each other.
     """
     cases = cats.with_standard_labels(current_case_state(rows).select(
         "case_id", "open_datetime", "coord_x", "coord_y", *star.LABELS), seed).select(
@@ -48,16 +49,16 @@ def nearby_repeats(rows: DataFrame, seed: DataFrame, metres: int = 100, days: in
         # Far-off points share the outermost cells.
         return F.floor(F.greatest(F.least(F.col(column) / metres, F.lit(1e15)), F.lit(-1e15)))
 
-    points = cases.select(*category, "x", "y").distinct().withColumns({"cx": cell("x"), "cy": cell("y")})
-    around = F.array(*[F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy"))
-                       for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    centres = points.select(*category, F.col("x").alias("at_x"), F.col("y").alias("at_y"), F.inline(around))
+    cases = cases.withColumn("home", F.floor(F.col("t") / (days * DAY)))
+    points = cases.select(*category, "x", "y", "home").distinct().withColumns({"cx": cell("x"), "cy": cell("y")})
+    around = F.array(*[F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy"), (F.col("home") - k).alias("home"))
+                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (0, 1)])
+    centres = points.select(*category, F.col("x").alias("at_x"), F.col("y").alias("at_y"), F.col("home").alias("span"),
+                            F.inline(around))
     dx, dy = F.col("x") - F.col("at_x"), F.col("y") - F.col("at_y")
-    near = centres.join(points, [*category, "cx", "cy"]).where(dx * dx + dy * dy <= metres * metres).drop("cx", "cy")
+    near = centres.join(points, [*category, "cx", "cy", "home"]).where(dx * dx + dy * dy <= metres * metres).drop("cx", "cy")
 
-    span = F.floor(F.col("t") / (days * DAY))
-    events = cases.join(near, [*category, "x", "y"]).select(
-        "*", span.alias("home"), F.explode(F.array(span, span + 1)).alias("span"))
+    events = cases.join(near, [*category, "x", "y", "home"])
     place = Window.partitionBy(*category, "at_x", "at_y", "span")
     in_order = place.orderBy("t", "case_id")
     too_old = place.orderBy("t").rangeBetween(Window.unboundedPreceding, -days * DAY - 1)

@@ -139,6 +139,42 @@ def received_records(pages: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("OBJECTID").isNull(), F.col("n")).otherwise(1)).alias("received_rows"))
 
 
+def field_audit(pages: DataFrame) -> DataFrame:
+    """Fields that each dataset year's features have, against those that a load reads.
+
+    Returns per ``dataset_year`` and ``field`` (as in ``attributes.CASEID``): the year's
+    ``features``, those where the field is ``present``, those where it is null, the JSON
+    ``value_types`` of its other values, and ``status``: 'ok', 'missing' (expected, but on no
+    feature) or 'new' (not expected). A renamed field is one missing and one new.
+    """
+    valid = pages.where(feature_count(F.col("body")).isNotNull())
+    features = valid.select("dataset_year", F.explode(F.from_json("body", "features array<string>")["features"]).alias("feature"))
+    feature, none = F.try_parse_json("feature"), F.map_from_arrays(F.array(), F.array()).cast("map<string,variant>")
+
+    def members(part: str) -> Column:
+        held = F.coalesce(F.try_variant_get(feature, f"$.{part}", "map<string,variant>"), none)
+        return F.transform(F.map_entries(held), lambda e: F.struct(
+            F.concat(F.lit(f"{part}."), e["key"]).alias("field"),
+            F.coalesce(F.schema_of_variant(e["value"]), F.lit("VOID")).alias("type")))
+
+    # The nameless field stands for the feature itself.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("VOID").alias("type")))
+    kind = F.col("type")
+    name = (F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean").when(kind != "VOID", "number"))
+    counted = (features.select("dataset_year", F.inline(F.concat(itself, members("attributes"), members("geometry"))))
+               .groupBy("dataset_year", "field").agg(F.count("*").alias("present"), F.count_if(kind == "VOID").alias("nulls"),
+                                                     F.sort_array(F.collect_set(name)).alias("value_types")))
+    expected = [f"{part.name}.{field.name}" for part in schemas.FEATURE_SCHEMA for field in part.dataType]
+    years = counted.where("field IS NULL").select("dataset_year", F.col("present").alias("features"))
+    known = years.select("dataset_year", F.explode(F.lit(expected)).alias("field"), F.lit(True).alias("expected"))
+    fields = known.join(counted.where("field IS NOT NULL"), ["dataset_year", "field"], "full")
+    return fields.join(years, "dataset_year").select(
+        "dataset_year", "field", "features", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("present", "nulls")),
+        F.coalesce("value_types", F.array().cast("array<string>")).alias("value_types"),
+        F.when(F.col("expected").isNull(), "new").when(F.col("present").isNull(), "missing").otherwise("ok").alias("status"))
+
+
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body holds no ``features`` array (error responses, junk)."""
     return (pages.where(feature_count(F.col("body")).isNull())

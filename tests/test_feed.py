@@ -153,3 +153,20 @@ def test_live_pages_follow_short_responses(spark):
         (2022, 0), (2022, 2), (2022, 3), (2023, 0), (2023, 2), (2023, 4), (2023, 5)]
     assert {r.dataset_year: (r.received_rows, r.missing_pages) for r in feed.fetch_summary(found).collect()} == {
         2022: (5, 0), 2023: (5, 1)}
+
+
+def test_field_audit(spark):
+    renamed = feature(2, 2, geometry=False, TITLE=7)
+    renamed["attributes"]["Status"] = renamed["attributes"].pop("CASESTATUS")
+    bodies = [{"features": [feature(1, 1), renamed]}, {"features": [None, {"attributes": None}]}, {"error": 1}, "broken"]
+    pages = spark.createDataFrame([page(n, 2020, n, body) for n, body in enumerate(bodies)] + [page(9, 2021, 0, {"features": []})],
+                                  schemas.FEED_PAGES_SCHEMA)
+    found = {r.field: tuple(r)[2:] for r in feed.field_audit(pages).collect()}
+    assert len(found) == 15
+    assert found["attributes.CASEID"] == (4, 2, 0, ["number"], "ok")
+    assert found["attributes.TITLE"] == (4, 2, 0, ["number", "string"], "ok")
+    assert found["attributes.CLOSEDDATETIME"] == (4, 2, 2, [], "ok")
+    assert found["attributes.Status"] == (4, 1, 0, ["number"], "new")
+    assert found["geometry.x"] == (4, 1, 0, ["number"], "ok")
+    lost = feed.field_audit(pages.where("page_id = 1"))
+    assert {(r.present, r.status) for r in lost.collect()} == {(0, "missing")}
