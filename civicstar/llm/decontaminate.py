@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from civicstar.llm.blocks import read_block, stretches, write_blocks
 from civicstar.llm.bpe import gather
+from civicstar.llm.stored import store
 from civicstar.llm.words import BASE, mix, text_slices
 
 GRAM = 8
@@ -266,6 +267,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str =
     # No column of the documents has this name.
     key = "text_" + "_".join(docs.columns)
     keyed = docs.withColumn(key, F.xxhash64(F.col(text_column).cast("string")))
-    leaks = benchmark_copies(keyed, benchmark, key, text_column, item_column, item_text, edits).select(
-        F.col("doc_id").alias(key)).distinct()
+    # Stored, so that Spark knows their size and needn't move the documents.
+    leaks = store(benchmark_copies(keyed, benchmark, key, text_column, item_column, item_text, edits).select(
+        F.col("doc_id").alias(key)).distinct(), "benchmark-leaks")
     return keyed.join(leaks, key, "left_anti").select(*docs.columns)
