@@ -60,8 +60,9 @@ def joined_checksums(left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -
 
 def run_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all single words and of all pairs, each with the number of the row it is in."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.split_pattern_regex(pc.ascii_lower(texts), pattern=SEPARATORS)
+    # Lower-cased before the cast: Arrow misreads a slice that was cast first.
+    texts = pc.fill_null(pc.ascii_lower(texts).cast(pa.large_string()), "")
+    lists = pc.split_pattern_regex(texts, pattern=SEPARATORS)
     rows = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
     words = pc.list_flatten(lists)
     filled = pc.greater(pc.binary_length(words), 0)

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from civicstar.llm import main_text, resampling, whitening
@@ -112,6 +113,13 @@ def test_checksums_of_joined_texts():
     assert joined.tolist() == [zlib.crc32(a + b) for a, b in parts]
 
 
+def test_runs_of_a_slice_are_those_of_its_rows():
+    texts = pa.array([f"Word{k} of {k % 7} ships" for k in range(300)])
+    part = resampling.run_buckets(texts.slice(200, 50), 1000)
+    alone = resampling.run_buckets(pa.array(texts.slice(200, 50).to_pylist()), 1000)
+    assert [a.tolist() for a in part] == [a.tolist() for a in alone] and len(part[0]) == 200
+
+
 def test_resampling_matches_brute_force(spark):
     rng = random.Random(8)
     words = ["Sea", "ship", "ÉTÉ", "été", "naïve", "42", "x" * 300, "𝒳", "light"]
