@@ -5,6 +5,7 @@ import json
 import pytest
 
 from civicstar import schemas
+from civicstar.jobs import runs
 from civicstar.operators.latest import current_case_state
 from civicstar.plans import loads, reports
 from civicstar.sources import feed
@@ -88,6 +89,20 @@ def test_failed_page_keeps_the_mark(spark, scratch):
     assert runner.ledger().count() == 1
 
 
+@pytest.fixture
+def blocked(spark, monkeypatch):
+    """A feed with a made-up case status that no check accepts."""
+    record = {"attributes": {"CASEID": 9, "OBJECTID": 9, "OPENEDDATETIME": 1693500000000, "CASESTATUS": 2}}
+    src = _sources(spark, [(0, json.dumps({"features": [record]}))])
+    monkeypatch.setattr(loads.Sources, "from_folder", lambda spark, root: src)
+    return src
+
+
+def test_failed_check_leaves_the_warehouse_as_it_was(spark, blocked):
+    with pytest.warns(UserWarning, match="accepted_values_case_status"):
+        assert [r.case_id for r in runs.refresh_warehouse(spark, "").collect()] == [1]
+
+
 def test_missing_follow_up_page_keeps_the_mark(spark, scratch):
     runner = loads.LoadRunner(spark, scratch)
     truncated = '{"features": [], "exceededTransferLimit": true}'.replace("[]", '[{"attributes": {"OBJECTID": 1}}]')
