@@ -5,7 +5,7 @@ import json
 import pytest
 
 from civicstar import schemas
-from civicstar.jobs import runs
+from civicstar.jobs import runs, storage
 from civicstar.operators.latest import current_case_state
 from civicstar.plans import loads, reports
 from civicstar.sources import feed
@@ -103,6 +103,11 @@ def test_failed_check_leaves_the_warehouse_as_it_was(spark, blocked):
         assert [r.case_id for r in runs.refresh_warehouse(spark, "").collect()] == [1]
 
 
+def test_failed_check_records_no_load(spark, blocked):
+    with pytest.warns(UserWarning, match="accepted_values_case_status"):
+        assert storage.ledger_append(spark, "").collect() == []
+
+
 def test_missing_follow_up_page_keeps_the_mark(spark, scratch):
     runner = loads.LoadRunner(spark, scratch)
     truncated = '{"features": [], "exceededTransferLimit": true}'.replace("[]", '[{"attributes": {"OBJECTID": 1}}]')
