@@ -108,6 +108,12 @@ def test_failed_check_records_no_load(spark, blocked):
         assert storage.ledger_append(spark, "").collect() == []
 
 
+def test_failed_check_stops_a_rerun_too(spark, blocked):
+    with pytest.warns(UserWarning, match="accepted_values_case_status"):
+        tables = runs.rerun_no_changes(spark, "").collect()
+    assert len(tables) == 5 and all(t.same for t in tables)
+
+
 def test_missing_follow_up_page_keeps_the_mark(spark, scratch):
     runner = loads.LoadRunner(spark, scratch)
     truncated = '{"features": [], "exceededTransferLimit": true}'.replace("[]", '[{"attributes": {"OBJECTID": 1}}]')
