@@ -114,6 +114,11 @@ def test_failed_check_stops_a_rerun_too(spark, blocked):
     assert len(tables) == 5 and all(t.same for t in tables)
 
 
+def test_failed_check_stops_a_resumed_run_too(spark, blocked):
+    with pytest.warns(UserWarning, match="accepted_values_case_status"):
+        assert [r.case_id for r in runs.resume_after_failed_build(spark, "").collect()] == [1]
+
+
 def test_missing_follow_up_page_keeps_the_mark(spark, scratch):
     runner = loads.LoadRunner(spark, scratch)
     truncated = '{"features": [], "exceededTransferLimit": true}'.replace("[]", '[{"attributes": {"OBJECTID": 1}}]')
