@@ -336,8 +336,9 @@ def test_long_dialogues_are_cut_between_neighbouring_turns(spark):
     assert [len(p) for p in found[3]] == [256, 256, 88] and sum(found[3], []) == list(range(600))
     assert found[4] == [[7] * 256, [7] * 256, [7] * 88 + [8]] and found[None] == [list(range(256))]
     cut = perspectives.rotate_perspectives(turns, part_turns=500).filter("conv_id = 4").orderBy("part", "perspective")
-    # Cy speaks in the last part alone.
-    assert [(r.perspective, r.part, r.n_turns) for r in cut.collect()] == [("Ann", 0, 500), ("Ann", 1, 101), ("Cy", 1, 101)]
+    # Cy speaks in the last part alone, and hears the first one.
+    assert [(r.perspective, r.part, r.n_turns, len(r["mask"])) for r in cut.collect()] == [
+        ("Ann", 0, 500, 500), ("Cy", 0, 500, 0), ("Ann", 1, 101, 100), ("Cy", 1, 101, 1)]
 
 
 def test_top_products_match_brute_force(spark, monkeypatch):
