@@ -124,6 +124,14 @@ def test_run_stopped_between_tables_is_repeated(spark, src, scratch, monkeypatch
         assert loads.same_rows(again.tables[name], fresh.tables[name]), name
 
 
+def test_partitioned_writes_move_no_rows(spark, scratch):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "CAST(2023 AS BIGINT) AS open_year")
+    wh = Warehouse(spark, scratch)
+    wh.rewrite("t", rows, "open_year", [])
+    # One file from each task that had rows.
+    assert [tuple(r) for r in wh.partition_sizes("t", rows.schema, "open_year", [2023]).collect()] == [(2023, 400, 4)]
+
+
 def test_rewrite_costs(spark, scratch):
     def case(case_id, opened, load_date):
         return request(case_id, case_id, "Pothole", opened, 1, None, load_date=load_date)
