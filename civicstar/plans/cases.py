@@ -33,28 +33,31 @@ def case_history(rows: DataFrame) -> DataFrame:
 def nearby_repeats(rows: DataFrame, seed: DataFrame, metres: int = 100, days: int = 30) -> DataFrame:
     """Cases that repeat a report of the same category, close by and at most ``days`` older.
 
-    Distinct points are matched first, over a grid of ``metres`` and spans of ``days``, so that
+    Distinct points are matched first, over a grid of four times ``metres`` and spans of ``days``, so that
     points of long ago don't meet. Each point then receives the reports near it of its own span
     and the one before, and one ordered pass counts the earlier ones. So many reports at one
     place are sorted, never paired with each other.
     """
-    cases = cats.with_standard_labels(current_case_state(rows).select(
-        "case_id", "open_datetime", "coord_x", "coord_y", *star.LABELS), seed).select(
+    cases = cats.with_standard_labels(current_case_state(rows, [
+        "case_id", *star.LABELS, "open_datetime", "coord_x", "coord_y"]), seed).select(
         "case_id", "subject_name", F.col("std_type_name").alias("type_name"), F.unix_micros("open_datetime").alias("t"),
         F.col("coord_x").alias("x"), F.col("coord_y").alias("y")).dropna()
     cases = cases.where((F.abs("x") < float("inf")) & (F.abs("y") < float("inf")))
     category = ["subject_name", "type_name"]
 
-    def cell(column: str):
+    def cell(column: str, shift: int = 0):
         # Far-off points share the outermost cells.
-        return F.floor(F.greatest(F.least(F.col(column) / metres, F.lit(1e15)), F.lit(-1e15)))
+        return F.floor(F.greatest(F.least((F.col(column) + shift) / (4 * metres), F.lit(1e15)), F.lit(-1e15)))
+
+    def reached(column: str):
+        # A cell is wide, so most points reach one alone. A metre more makes up for rounding.
+        return F.explode(F.sequence(cell(column, -metres - 1), cell(column, metres + 1)))
 
     cases = cases.withColumn("home", F.floor(F.col("t") / (days * DAY)))
     points = cases.select(*category, "x", "y", "home").distinct().withColumns({"cx": cell("x"), "cy": cell("y")})
-    around = F.array(*[F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy"), (F.col("home") - k).alias("home"))
-                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (0, 1)])
-    centres = points.select(*category, F.col("x").alias("at_x"), F.col("y").alias("at_y"), F.col("home").alias("span"),
-                            F.inline(around))
+    centres = points.withColumn("cx", reached("x")).withColumn("cy", reached("y")).select(
+        *category, F.col("x").alias("at_x"), F.col("y").alias("at_y"), F.col("home").alias("span"), "cx", "cy",
+        F.explode(F.array("home", F.col("home") - 1)).alias("home"))
     dx, dy = F.col("x") - F.col("at_x"), F.col("y") - F.col("at_y")
     near = centres.join(points, [*category, "cx", "cy", "home"]).where(dx * dx + dy * dy <= metres * metres).drop("cx", "cy")
 
