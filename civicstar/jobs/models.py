@@ -187,8 +187,8 @@ def fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Upsert each load's cases into the fact. Categories are found by their key, from a case's own labels."""
     use_utc(spark)
     wh = Warehouse(spark, new_run_dir(spark, "fact"))
-    for _, load in loads.each_load(wh, tables.read_request_rows(spark, root)):
-        loads.upsert_fact(wh, loads.current_cases(wh, load))
+    for _, current in loads.cases_of_each_load(wh, tables.read_request_rows(spark, root)):
+        loads.upsert_fact(wh, current)
     return loads.read_star(wh)["fact"]
 
 

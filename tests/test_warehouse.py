@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from civicstar import schemas
+from civicstar.operators import upsert as keyed
+from civicstar.operators.latest import current_case_state
 from civicstar.operators.upsert import keyed_upsert
 from civicstar.plans import loads, star
+from civicstar.plans.parallel import in_parallel
 from civicstar.sources import lake
-from civicstar.sources.warehouse import Warehouse
+from civicstar.sources.warehouse import TIMES, Warehouse, short_times
 from tests.builders import request, rows_df
 
 
@@ -132,6 +136,51 @@ def test_partitioned_writes_move_no_rows(spark, scratch):
     assert [tuple(r) for r in wh.partition_sizes("t", rows.schema, "open_year", [2023]).collect()] == [(2023, 400, 4)]
 
 
+def moves_rows(df):
+    return "Exchange hashpartitioning" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_upsert_moves_no_stored_rows_for_few_keys(spark, scratch, monkeypatch):
+    wh, moved = Warehouse(spark, scratch), []
+    rewrite = wh.rewrite
+    monkeypatch.setattr(wh, "rewrite", lambda table, df, *rest: moved.append(moves_rows(df)) or rewrite(table, df, *rest))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        wh.upsert("t", spark.createDataFrame([(1, "a", 2020), (2, "b", 2020)], NUMBERS), "k", "y")
+        wh.upsert("t", spark.createDataFrame([(2, "B", 2020)], NUMBERS), "k", "y")
+        monkeypatch.setattr(keyed, "FEW_KEYS", 0)
+        wh.upsert("t", spark.createDataFrame([(1, "A", 2020)], NUMBERS), "k", "y")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moved[1:] == [False, True]
+    assert sorted(map(tuple, wh.read("t", NUMBERS).collect())) == [(1, "A", 2020), (2, "B", 2020)]
+
+
+def test_writes_keep_the_setting_of_the_session(spark, scratch):
+    before = spark.conf.get(TIMES)
+    wh, times = Warehouse(spark, scratch), spark.sql("SELECT timestamp'2023-05-01 10:00:00' AS t")
+    inside = []
+    in_parallel([lambda: inside.append(wh.stored(times).first().t) for _ in range(4)])
+    with short_times(spark), pytest.raises(ValueError), short_times(spark):
+        raise ValueError
+    assert spark.conf.get(TIMES) == before and inside == [times.first().t] * 4
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_newest_versions(spark, scratch, monkeypatch, few):
+    monkeypatch.setattr(loads, "FEW_KEYS", few)
+    rows = rows_df(spark, [
+        request(1, 1, "Pothole", "2023-05-01", 1, None), request(1, 1, "Pothole", "2023-05-01", 0, "2023-05-03"),
+        request(2, 2, "Pothole", "2022-05-01", 1, None), request(2, 2, "Pothole", "2022-05-02", 1, None, load_date="20230701"),
+        request(3, 3, "Light", "2023-05-01", 1, None), request(None, 4, "Light", "2023-05-01", 1, None)])
+    wh = Warehouse(spark, scratch)
+    current = loads.current_cases(wh, rows)
+    assert sorted(current.select(*schemas.CURRENT_COLUMNS).collect()) == sorted(current_case_state(rows).collect())
+    by_load = {date: sorted(map(tuple, cases.select("case_id", "case_status", "open_year").collect()))
+               for date, cases in loads.cases_of_each_load(wh, rows)}
+    assert by_load == {"20230601": [(1, 0, 2023), (2, 1, 2022), (3, 1, 2023)], "20230701": [(2, 1, 2022)]}
+
+
 def test_rewrite_costs(spark, scratch):
     def case(case_id, opened, load_date):
         return request(case_id, case_id, "Pothole", opened, 1, None, load_date=load_date)
