@@ -169,9 +169,9 @@ def dim_dates_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the dates of each load's cases, rewriting the years that cases enter or leave."""
     use_utc(spark)
     wh = Warehouse(spark, new_run_dir(spark, "dim_dates"))
-    columns = ["case_id", "object_id", "load_date", *schemas.TIMES]
-    for _, load in loads.each_load(wh, tables.read_request_rows(spark, root).select(*columns)):
-        loads.upsert_dates(wh, loads.current_cases(wh, load, ["case_id", *schemas.TIMES]))
+    rows = tables.read_request_rows(spark, root)
+    for _, current in loads.cases_of_each_load(wh, rows, ["case_id", "load_date", *schemas.TIMES]):
+        loads.upsert_dates(wh, current)
     return loads.read_star(wh)["dim_dates"]
 
 
