@@ -181,6 +181,17 @@ def test_newest_versions(spark, scratch, monkeypatch, few):
     assert by_load == {"20230601": [(1, 0, 2023), (2, 1, 2022), (3, 1, 2023)], "20230701": [(2, 1, 2022)]}
 
 
+def test_known_locations_add_no_file(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    first, second = (request(k, k, "Pothole", "2023-05-01", 1, None, coords=(k, k, k, k)) for k in (1.0, 2.0))
+    files = []
+    for rows in ([first], [first], [first, second]):
+        loads.upsert_locations(wh, rows_df(spark, [(int(r[0]), int(r[1]), *r[2:]) for r in rows]))
+        stored = wh.read("dim_geography", schemas.DIM_GEOGRAPHY_SCHEMA)
+        files.append((stored.count(), len(stored.inputFiles())))
+    assert files == [(1, 1), (1, 1), (2, 2)]
+
+
 def test_rewrite_costs(spark, scratch):
     def case(case_id, opened, load_date):
         return request(case_id, case_id, "Pothole", opened, 1, None, load_date=load_date)
