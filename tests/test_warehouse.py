@@ -181,6 +181,19 @@ def test_newest_versions(spark, scratch, monkeypatch, few):
     assert by_load == {"20230601": [(1, 0, 2023), (2, 1, 2022), (3, 1, 2023)], "20230701": [(2, 1, 2022)]}
 
 
+def test_equal_tables_are_compared_by_digest(spark, monkeypatch):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a bigint, b bigint")
+
+    one = table((1, None), (2, 2), (2, 2))
+    assert loads.table_difference(one, table((None, 1), (2, 2), (2, 2))) == (3, 3, 2)
+    assert loads.table_difference(one, table((1, None), (1, None), (2, 2))) == (3, 3, 2)
+    assert loads.table_difference(table(), table()) == (0, 0, 0)
+    # Equal tables are never brought together.
+    monkeypatch.setattr(type(one), "unionByName", None)
+    assert loads.table_difference(one, table((2, 2), (1, None), (2, 2))) == (3, 3, 0)
+
+
 def test_known_locations_add_no_file(spark, scratch):
     wh = Warehouse(spark, scratch)
     first, second = (request(k, k, "Pothole", "2023-05-01", 1, None, coords=(k, k, k, k)) for k in (1.0, 2.0))
